@@ -502,3 +502,102 @@ def end_to_end(spark, folder, run_date: dt.date | None = None):
     lake = run_folder(spark, "refresh")
     day = run_date or dt.datetime.now(dt.timezone.utc).date()
     return full_refresh(spark, _landed(spark, folder), lake, os.path.basename(lake), day)
+
+
+# --- JDBC ---------------------------------------------------------------------
+
+JDBC_URL_CONF = "spark.quayside.jdbc.url"
+JDBC_DRIVER_CONF = "spark.quayside.jdbc.driver"
+
+
+def _jdbc_options(spark, purpose: str) -> dict[str, str]:
+    """The configured database, or a fresh in-process Derby database for this run."""
+    import uuid
+
+    from quayside.sources.jdbc import in_process_derby
+
+    url = spark.conf.get(JDBC_URL_CONF, None)
+    if url:
+        opts = {"url": url}
+        driver = spark.conf.get(JDBC_DRIVER_CONF, None)
+        if driver:
+            opts["driver"] = driver
+        return opts
+    return in_process_derby(f"{purpose}_{uuid.uuid4().hex[:8]}")
+
+
+def _stage_tables(spark, folder):
+    stage_root = _out(spark, folder, "stage")
+    _stage_load(spark, raw_calls(spark, folder), raw_cargo(spark, folder), stage_root)
+    return spark.read.parquet(f"{stage_root}/atracacao"), spark.read.parquet(f"{stage_root}/carga")
+
+
+def jdbc_sink(spark, folder):
+    """Write atracacao to one database table three times (overwrite, append,
+    overwrite), counting the table after each write."""
+    from quayside.sources.jdbc import count_rows, write_table
+
+    opts = _jdbc_options(spark, "sink")
+    calls, _ = _stage_tables(spark, folder)
+    rows = []
+    for step, mode in enumerate(("overwrite", "append", "overwrite"), start=1):
+        write_table(calls, opts, "atracacao", mode)
+        rows.append((step, mode, count_rows(spark, opts, "atracacao")))
+    return spark.createDataFrame(rows, "step int, mode string, rows bigint")
+
+
+# Calls per state counted inside the database; CLOB text is cast to VARCHAR to group.
+CALLS_PER_STATE_SQL = (
+    'SELECT CAST("cod_uf" AS VARCHAR(32672)) AS "cod_uf", COUNT(*) AS "qtd" '
+    'FROM atracacao GROUP BY CAST("cod_uf" AS VARCHAR(32672))'
+)
+
+
+def jdbc_query_source(spark, folder, num_partitions: int = 4):
+    """Load atracacao into the database and count calls per state there."""
+    from quayside.sources.jdbc import read_query, write_table
+
+    opts = _jdbc_options(spark, "query")
+    calls, _ = _stage_tables(spark, folder)
+    write_table(calls, opts, "atracacao", "overwrite")
+    n = calls.count()
+    res = read_query(spark, opts, CALLS_PER_STATE_SQL, partition_column="qtd",
+                     lower=0, upper=n + 1, num_partitions=num_partitions)
+    return res.select("cod_uf", F.col("qtd").cast("long").alias("qtd"))
+
+
+def _export(spark, opts, frames: dict) -> DataFrame:
+    from quayside.sources.jdbc import count_rows, write_table
+
+    rows = []
+    for name, df in frames.items():
+        write_table(df, opts, name, "overwrite")
+        rows.append((name, count_rows(spark, opts, name)))
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def stage_export_jdbc(spark, folder):
+    """Export the stage tables atracacao and carga over JDBC, replacing the targets."""
+    calls, cargo = _stage_tables(spark, folder)
+    return _export(spark, _jdbc_options(spark, "stage"), {"atracacao": calls, "carga": cargo})
+
+
+def warehouse_export_jdbc(spark, folder):
+    """Export the six warehouse tables and the wait-time report over JDBC."""
+    from quayside.plans.warehouse import read_warehouse
+
+    calls, cargo = _stage_tables(spark, folder)
+    dw = _out(spark, folder, "dw")
+    _warehouse_build(spark, calls, cargo, dw)
+    frames = dict(read_warehouse(spark, dw))
+    frames["tempo_espera"] = R.wait_report(calls)
+    return _export(spark, _jdbc_options(spark, "warehouse"), frames)
+
+
+def year_republish_refresh(spark, folder):
+    """Build a year-partitioned atracacao from each year's earliest edition, then
+    apply later editions in publication order, replacing only their year."""
+    from quayside.plans.refresh import apply_editions
+    from quayside.session import run_folder
+
+    return apply_editions(spark, raw_calls(spark, folder), run_folder(spark, "republish") + "/atracacao")
