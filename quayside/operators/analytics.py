@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.durations import mean_minutes, minutes_between, total_minutes
+from quayside.functions.durations import mean_minutes, total_minutes
 from quayside.functions.calendar import month_index
-from quayside.operators.facts import attach_calls
+from quayside.operators.facts import FACT_BERTHING_SELECT_SQL, FACT_CARGO_CTE_SQL, attach_calls
+from quayside.operators.normalize import STAGED_CALLS_SQL, STAGED_CARGO_SQL
 
 DEFAULT_YEARS = (2021, 2022, 2023)
 
@@ -153,10 +154,6 @@ def wait_time_quantiles(calls: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
 
 # --- cargo -----------------------------------------------------------------
 
-def _sum_or_null(c: str) -> Column:
-    return F.sum(c)
-
-
 def cargo_sums_by_call(cargo: DataFrame, keys: Sequence, aggs: Sequence[Column],
                        calls: DataFrame) -> DataFrame:
     """Cargo sums per call id and ``keys``, each paired with every call row of its id
@@ -221,13 +218,124 @@ def cargo_tonnage_yoy(cargo: DataFrame, calls: DataFrame, years: Sequence[int] =
     ).agg(F.sum("l").alias("peso_liquido_total"))
     w = Window.partitionBy("cod_uf_atracacao").orderBy("_idx").rangeBetween(-12, -12)
     m = m.withColumn("_idx", month_index("ano_atracacao", "mes_atracacao")).withColumn(
-        "_has", F.count(F.lit(1)).over(w)
-    ).withColumn("prior_total", F.max("peso_liquido_total").over(w))
+        "prior_total", F.max("peso_liquido_total").over(w))
     ratio = F.when(F.col("prior_total") != 0,
                    (F.col("peso_liquido_total") - F.col("prior_total")) / F.col("prior_total"))
     return m.select("cod_uf_atracacao", "ano_atracacao", "mes_atracacao", "peso_liquido_total",
                     "prior_total", ratio.alias("change_ratio"))
 
 
-def overlap_minutes(a_start, a_end, b_start, b_end) -> Column:
-    return minutes_between(F.greatest(a_start, b_start), F.least(a_end, b_end))
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the feeds, used to test the plans.
+
+def _secs(c: str) -> str:
+    return f"CAST(round({c} * 60) AS BIGINT)"
+
+
+def _mean_sql(c: str) -> str:
+    return f"CAST(sum({_secs(c)}) AS DOUBLE) / (count({c}) * 60.0)"
+
+
+def _total_sql(c: str) -> str:
+    return f"CAST(sum({_secs(c)}) AS DOUBLE) / 60"
+
+
+_YM = "CAST(year(dt_atracacao) AS INTEGER) AS ano, CAST(month(dt_atracacao) AS INTEGER) AS mes"
+
+PORT_MONTHLY_TRAFFIC_SQL = f"""
+WITH {STAGED_CALLS_SQL}
+SELECT cod_porto_informante, {_YM}, count(*) AS calls, count(DISTINCT cod_IMO) AS vessels,
+       {_total_sql('tempo_atracado')} AS tempo_atracado_total,
+       {_mean_sql('tempo_espera_atracacao')} AS tempo_espera_media
+FROM atracacao WHERE dt_atracacao IS NOT NULL GROUP BY ALL"""
+
+DISTINCT_VESSELS_SQL = f"""
+WITH {STAGED_CALLS_SQL}
+SELECT cod_porto_informante, CAST(year(dt_atracacao) AS INTEGER) AS ano, count(*) AS calls,
+       count(DISTINCT cod_IMO) AS vessels_estimate
+FROM atracacao WHERE dt_atracacao IS NOT NULL GROUP BY ALL"""
+
+TOP_PORTS_BY_WAIT_SQL = f"""
+WITH {STAGED_CALLS_SQL},
+per AS (
+  SELECT CAST(year(dt_atracacao) AS INTEGER) AS ano, cod_porto_informante, count(*) AS calls_with_wait,
+         {_mean_sql('tempo_espera_atracacao')} AS mean_wait_minutes
+  FROM atracacao WHERE tempo_espera_atracacao IS NOT NULL AND year(dt_atracacao) IN (2021, 2022, 2023)
+  GROUP BY ALL HAVING count(*) >= 30),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY ano ORDER BY mean_wait_minutes DESC,
+                                    cod_porto_informante ASC) AS INTEGER) AS rank FROM per)
+SELECT ano, rank, cod_porto_informante, calls_with_wait, mean_wait_minutes FROM ranked WHERE rank <= 10"""
+
+BERTH_UTILISATION_SQL = f"""
+WITH {STAGED_CALLS_SQL},
+per AS (
+  SELECT id_berco, {_YM}, count(*) AS calls,
+         coalesce({_total_sql('tempo_atracado')}, 0.0) AS minutes_at_berth
+  FROM atracacao WHERE dt_atracacao IS NOT NULL GROUP BY ALL)
+SELECT *, minutes_at_berth / (day(last_day(make_date(ano, mes, 1))) * 1440.0) AS occupancy FROM per"""
+
+VESSEL_TURNAROUND_SQL = f"""
+WITH {STAGED_CALLS_SQL},
+visits AS (
+  SELECT DISTINCT cod_IMO, id_atracacao, cod_porto_informante, dt_chegada, dt_atracacao, dt_desatracacao
+  FROM atracacao WHERE cod_IMO IS NOT NULL AND dt_atracacao IS NOT NULL),
+o AS (
+  SELECT *, lag(id_atracacao) OVER w AS prev_id_atracacao, lag(cod_porto_informante) OVER w AS prev_cod_porto,
+         lag(dt_desatracacao) OVER w AS prev_end, row_number() OVER w AS rn
+  FROM visits
+  WINDOW w AS (PARTITION BY cod_IMO ORDER BY dt_atracacao ASC NULLS FIRST, id_atracacao ASC NULLS FIRST,
+               dt_chegada ASC NULLS FIRST, dt_desatracacao ASC NULLS FIRST))
+SELECT cod_IMO, id_atracacao, cod_porto_informante, prev_id_atracacao, prev_cod_porto,
+       CAST(date_diff('second', prev_end, dt_chegada) AS DOUBLE) / 3600 AS gap_hours
+FROM o WHERE rn > 1"""
+
+CALLS_BY_OPERATION_SQL = f"""
+WITH {STAGED_CALLS_SQL},
+fact AS (SELECT {FACT_BERTHING_SELECT_SQL} FROM atracacao)
+SELECT CAST(year(dt_atracacao) AS INTEGER) AS ano, tipo_operacao, tipo_navegacao, count(*) AS calls,
+       {_mean_sql('tempo_estadia')} AS mean_stay_minutes
+FROM fact WHERE dt_atracacao IS NOT NULL GROUP BY ALL"""
+
+_FACT = f"WITH {STAGED_CALLS_SQL},{STAGED_CARGO_SQL},{FACT_CARGO_CTE_SQL}"
+
+CARGO_MONTHLY_TONNAGE_SQL = f"""
+{_FACT}
+SELECT cod_uf_atracacao, ano_atracacao, mes_atracacao, sentido_operacao, count(*) AS rows,
+       sum(peso_bruto) AS peso_bruto_total, sum(peso_liquido) AS peso_liquido_total,
+       CAST(sum(qtd_TEU_movimentacao) AS BIGINT) AS teu_total
+FROM fact_cargo GROUP BY ALL"""
+
+COMMODITY_TOP_K_SQL = f"""
+{_FACT},
+t AS (
+  SELECT ano_atracacao, cod_mercadoria, sum(peso_liquido) AS peso_liquido_total FROM fact_cargo
+  WHERE ano_atracacao IS NOT NULL AND cod_mercadoria IS NOT NULL GROUP BY ALL
+  HAVING sum(peso_liquido) IS NOT NULL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY ano_atracacao ORDER BY peso_liquido_total DESC,
+                                        cod_mercadoria ASC) AS INTEGER) AS rank FROM t)
+SELECT ano_atracacao, rank, cod_mercadoria, peso_liquido_total FROM r WHERE rank <= 10"""
+
+ROUTE_FLOWS_SQL = f"""
+{_FACT}
+SELECT cod_porto_origem, cod_porto_destino, ano_atracacao, count(*) AS rows, sum(peso_bruto) AS peso_bruto_total
+FROM fact_cargo GROUP BY ALL"""
+
+CONTAINER_TEU_MONTHLY_SQL = f"""
+{_FACT}
+SELECT cod_porto_atracacao, ano_atracacao, mes_atracacao, count(*) AS rows,
+       CAST(sum(qtd_TEU_movimentacao) AS BIGINT) AS teu, CAST(sum(qtd_unidades_movimentadas) AS BIGINT) AS boxes,
+       count(*) FILTER (WHERE estado_container = 'Vazio') AS empty_rows,
+       CAST(count(*) FILTER (WHERE estado_container = 'Vazio') AS DOUBLE) / count(*) AS empty_share
+FROM fact_cargo WHERE tipo_acondicionamento = 'Conteinerizada' GROUP BY ALL"""
+
+CARGO_TONNAGE_YOY_SQL = f"""
+{_FACT},
+m AS (
+  SELECT cod_uf_atracacao, ano_atracacao, mes_atracacao, sum(peso_liquido) AS peso_liquido_total
+  FROM fact_cargo WHERE ano_atracacao IN (2021, 2022, 2023) AND cod_uf_atracacao IS NOT NULL GROUP BY ALL)
+SELECT m.cod_uf_atracacao, m.ano_atracacao, m.mes_atracacao, m.peso_liquido_total, p.peso_liquido_total AS prior_total,
+       CASE WHEN p.peso_liquido_total <> 0
+            THEN (m.peso_liquido_total - p.peso_liquido_total) / p.peso_liquido_total END AS change_ratio
+FROM m LEFT JOIN m p ON p.cod_uf_atracacao = m.cod_uf_atracacao AND p.ano_atracacao = m.ano_atracacao - 1
+  AND p.mes_atracacao = m.mes_atracacao"""

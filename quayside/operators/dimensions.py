@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.calendar import calendar_columns
+from quayside.operators.normalize import STAGED_CALLS_SQL
 
 
 def dim_port(calls: DataFrame) -> DataFrame:
@@ -48,3 +49,28 @@ def dim_calendar(calls: DataFrame) -> DataFrame:
         ).alias("data")
     )
     return days.select("data", *[c.alias(n) for n, c in calendar_columns("data").items()])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over port_calls, used to test the plans.
+
+
+DIM_PORT_SQL = f"WITH {STAGED_CALLS_SQL}\nSELECT DISTINCT cod_porto_informante, cod_uf FROM atracacao"
+DIM_LOCATION_SQL = (f"WITH {STAGED_CALLS_SQL}\nSELECT DISTINCT municipio, cod_uf, nome_uf, "
+                    "regiao_hidrografica FROM atracacao")
+DIM_BERTH_SQL = f"WITH {STAGED_CALLS_SQL}\nSELECT DISTINCT id_berco, nome_berco FROM atracacao"
+DATE_BOUNDS_SQL = (f"WITH {STAGED_CALLS_SQL}\nSELECT min(dt_atracacao) AS data_inicial, "
+                   "max(dt_atracacao) AS data_final FROM atracacao")
+
+# CTE calendar: one row per day between the earliest and latest berthing date.
+CALENDAR_CTE_SQL = """
+calendar_days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(dt_atracacao) AS DATE), CAST(max(dt_atracacao) AS DATE),
+                                     INTERVAL 1 DAY)) AS DATE) AS data
+  FROM atracacao),
+calendar AS (
+  SELECT data, strftime(data, '%Y') AS ano, strftime(data, '%m') AS mes, strftime(data, '%d') AS dia,
+         strftime(data, '%Y-%m') AS ano_mes, strftime(data, '%Y') || '-' || CAST(quarter(data) AS VARCHAR) AS trimestre
+  FROM calendar_days)"""
+
+DIM_CALENDAR_SQL = f"WITH {STAGED_CALLS_SQL},{CALENDAR_CTE_SQL}\nSELECT * FROM calendar"

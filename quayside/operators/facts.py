@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.decoding import (
+    NATIONALITY_LABELS,
+    NAVIGATION_LABELS,
+    OPERATION_LABELS,
     decode_movement_flag,
     decode_nationality,
     decode_navigation,
     decode_operation,
 )
+from quayside.operators.normalize import STAGED_CALLS_SQL, STAGED_CARGO_SQL
 from quayside.schemas import ATRACACOES_FATO, CARGA, DURATION_NAMES
 
 CALL_COLUMNS = ["dt_atracacao", "cod_porto_atracacao", "municipio", "ano_atracacao",
@@ -81,3 +85,45 @@ def join_cargo_berthing(cargo: DataFrame, calls: DataFrame) -> DataFrame:
 def durations_only(calls: DataFrame) -> DataFrame:
     """id_atracacao and the six durations."""
     return calls.select("id_atracacao", *DURATION_NAMES)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the feeds, used to test the plans.
+
+def _decode_case(col: str, labels: dict[str, str]) -> str:
+    cases = " ".join("WHEN {} = '{}' THEN '{}'".format(col, k, v.replace("'", "''")) for k, v in labels.items())
+    return f"CASE {cases} ELSE {col} END"
+
+
+FACT_BERTHING_SELECT_SQL = ", ".join(
+    {
+        "tipo_operacao": _decode_case("tipo_operacao", OPERATION_LABELS) + " AS tipo_operacao",
+        "tipo_navegacao": _decode_case("tipo_navegacao", NAVIGATION_LABELS) + " AS tipo_navegacao",
+        "nacionalidade_armador": _decode_case("nacionalidade_armador", NATIONALITY_LABELS)
+        + " AS nacionalidade_armador",
+        "contabiliza_movimentacao": "CASE WHEN contabiliza_movimentacao = '1' THEN 'S' ELSE 'N' END "
+        "AS contabiliza_movimentacao",
+    }.get(n, n)
+    for n in ATRACACOES_FATO.fieldNames()
+)
+
+# The berthing fact over the staged calls.
+FACT_BERTHING_SQL = f"WITH {STAGED_CALLS_SQL}\nSELECT {FACT_BERTHING_SELECT_SQL} FROM atracacao"
+
+_CARGO_28_SQL = ", ".join("c." + n for n in CARGA.fieldNames()[:28])
+
+# CTE fact_cargo: staged cargo left-joined to the staged calls.
+FACT_CARGO_CTE_SQL = f"""
+fact_cargo AS (
+  SELECT {_CARGO_28_SQL}, a.dt_atracacao, a.cod_porto_informante AS cod_porto_atracacao, a.municipio,
+         CAST(year(a.dt_atracacao) AS INTEGER) AS ano_atracacao,
+         CAST(month(a.dt_atracacao) AS INTEGER) AS mes_atracacao, a.cod_uf AS cod_uf_atracacao
+  FROM carga c LEFT JOIN atracacao a ON c.id_atracacao = a.id_atracacao)"""
+
+FACT_CARGO_SQL = f"WITH {STAGED_CALLS_SQL},{STAGED_CARGO_SQL},{FACT_CARGO_CTE_SQL}\nSELECT * FROM fact_cargo"
+
+JOIN_CARGO_BERTHING_SQL = f"""
+WITH {STAGED_CALLS_SQL},{STAGED_CARGO_SQL}
+SELECT c.id_carga, c.id_atracacao, a.id_atracacao IS NOT NULL AS call_found, a.dt_atracacao,
+       a.cod_porto_informante
+FROM carga c LEFT JOIN atracacao a ON c.id_atracacao = a.id_atracacao"""

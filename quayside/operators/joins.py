@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.dimensions import CALENDAR_CTE_SQL
+from quayside.operators.normalize import STAGED_CALLS_SQL
+
 
 def join_calendar(calls: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each call with the calendar row of its berthing date (NULL when undated)."""
@@ -52,3 +55,29 @@ def join_port(calls: DataFrame, ports: DataFrame) -> DataFrame:
         "id_atracacao", "cod_porto_informante", "cod_uf",
         F.coalesce(F.col("_hit"), F.lit(False)).alias("port_found"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over port_calls, used to test the plans.
+
+JOIN_CALENDAR_SQL = f"""
+WITH {STAGED_CALLS_SQL},{CALENDAR_CTE_SQL}
+SELECT a.id_atracacao, a.dt_atracacao, c.data, c.ano, c.mes
+FROM atracacao a LEFT JOIN calendar c ON CAST(a.dt_atracacao AS DATE) = c.data"""
+
+JOIN_LOCATION_SQL = f"""
+WITH {STAGED_CALLS_SQL},
+loc AS (SELECT municipio, cod_uf, min(nome_uf) AS nome_uf, min(regiao_hidrografica) AS regiao_hidrografica
+        FROM (SELECT DISTINCT municipio, cod_uf, nome_uf, regiao_hidrografica FROM atracacao) d
+        GROUP BY municipio, cod_uf)
+SELECT a.id_atracacao, a.municipio, a.cod_uf, l.nome_uf, l.regiao_hidrografica
+FROM atracacao a LEFT JOIN loc l
+  ON a.municipio IS NOT DISTINCT FROM l.municipio AND a.cod_uf IS NOT DISTINCT FROM l.cod_uf"""
+
+JOIN_PORT_SQL = f"""
+WITH {STAGED_CALLS_SQL},
+ports AS (SELECT DISTINCT cod_porto_informante, cod_uf FROM atracacao)
+SELECT a.id_atracacao, a.cod_porto_informante, a.cod_uf,
+       EXISTS (SELECT 1 FROM ports p WHERE p.cod_porto_informante IS NOT DISTINCT FROM a.cod_porto_informante
+               AND p.cod_uf IS NOT DISTINCT FROM a.cod_uf) AS port_found
+FROM atracacao a"""

@@ -122,35 +122,45 @@ def _cargo_select_sql() -> str:
     return ",\n    ".join(cols)
 
 
-# CTEs: staged_calls (latest edition per file_year) and atracacao (typed, with file_year).
-STAGED_CALLS_SQL = f"""
-latest_call_editions AS (
-  SELECT file_year, max(published_at) AS latest FROM port_calls GROUP BY file_year),
-staged_calls AS (
-  SELECT c.* FROM port_calls c JOIN latest_call_editions e
-    ON c.file_year = e.file_year AND c.published_at = e.latest),
-typed_calls AS (
+def typed_calls_cte(name: str, source: str) -> str:
+    """CTE ``name``: the typed berthing columns of ``source``, plus file_year and published_at."""
+    return f"""
+{name}_typed AS (
   SELECT
     {_berthing_select_sql()},
     file_year, published_at
-  FROM staged_calls),
-atracacao AS (
+  FROM {source}),
+{name} AS (
   SELECT *,
     {_durations_select_sql()}
-  FROM typed_calls)"""
+  FROM {name}_typed)"""
 
-# CTEs: staged_cargo and carga (typed, with file_year).
-STAGED_CARGO_SQL = f"""
-latest_cargo_editions AS (
-  SELECT file_year, max(published_at) AS latest FROM cargo_moves GROUP BY file_year),
-staged_cargo AS (
-  SELECT c.* FROM cargo_moves c JOIN latest_cargo_editions e
-    ON c.file_year = e.file_year AND c.published_at = e.latest),
-carga AS (
+
+def typed_cargo_cte(name: str, source: str) -> str:
+    """CTE ``name``: the typed cargo columns of ``source``, plus file_year."""
+    return f"""
+{name} AS (
   SELECT
     {_cargo_select_sql()},
     file_year
-  FROM staged_cargo)"""
+  FROM {source})"""
+
+
+def staged_cte(name: str, feed: str) -> str:
+    """CTE ``name``: the rows of each file_year's latest edition of ``feed``."""
+    return f"""
+{name}_latest AS (
+  SELECT file_year, max(published_at) AS latest FROM {feed} GROUP BY file_year),
+{name} AS (
+  SELECT f.* FROM {feed} f JOIN {name}_latest e
+    ON f.file_year = e.file_year AND f.published_at = e.latest)"""
+
+
+# CTEs: staged_calls (latest edition per file_year) and atracacao (typed, with file_year).
+STAGED_CALLS_SQL = staged_cte("staged_calls", "port_calls") + "," + typed_calls_cte("atracacao", "staged_calls")
+
+# CTEs: staged_cargo and carga (typed, with file_year).
+STAGED_CARGO_SQL = staged_cte("staged_cargo", "cargo_moves") + "," + typed_cargo_cte("carga", "staged_cargo")
 
 ATRACACAO_COLUMNS_SQL = ", ".join(
     [name for _, name, _ in BERTHING_COLUMNS] + [n for n, _, _ in DURATIONS]
@@ -160,3 +170,56 @@ CARGA_COLUMNS_SQL = ", ".join(
     + ["qtd_TEU_movimentacao", "qtd_unidades_movimentadas", "peso_bruto", "peso_liquido"]
     + CARGO_PLACEHOLDERS
 )
+
+# Every berthing feed row typed.
+BERTHING_NORMALIZE_SQL = f"""
+WITH {typed_calls_cte("typed", "port_calls")}
+SELECT {ATRACACAO_COLUMNS_SQL} FROM typed"""
+
+# Every cargo feed row typed.
+CARGO_NORMALIZE_SQL = f"""
+WITH {typed_cargo_cte("typed", "cargo_moves")}
+SELECT {CARGA_COLUMNS_SQL} FROM typed"""
+
+# The six durations of every berthing feed row.
+BERTHING_DURATIONS_SQL = f"""
+WITH {typed_calls_cte("typed", "port_calls")}
+SELECT id_atracacao, {", ".join(n for n, _, _ in DURATIONS)} FROM typed"""
+
+# Distinct timestamp texts of the berthing feed, parsed.
+PARSE_TIMESTAMPS_SQL = f"""
+WITH texts AS (
+  SELECT DISTINCT raw FROM (
+    SELECT data_chegada AS raw FROM port_calls UNION ALL SELECT data_atracacao FROM port_calls
+    UNION ALL SELECT data_inicio_operacao FROM port_calls
+    UNION ALL SELECT data_termino_operacao FROM port_calls
+    UNION ALL SELECT data_desatracacao FROM port_calls) t
+  WHERE raw IS NOT NULL)
+SELECT raw, {timestamp_sql("raw")} AS parsed FROM texts"""
+
+# Distinct gross-weight texts of the cargo feed, read as decimal-comma numbers.
+PARSE_DECIMAL_COMMA_SQL = f"""
+WITH texts AS (SELECT DISTINCT vl_peso_carga_bruta AS raw FROM cargo_moves WHERE vl_peso_carga_bruta IS NOT NULL)
+SELECT raw, {decimal_comma_sql("raw")} AS value FROM texts"""
+
+# Distinct count texts of the cargo feed, read as lenient integers.
+PARSE_LENIENT_INT_SQL = f"""
+WITH texts AS (
+  SELECT DISTINCT raw FROM (SELECT teu AS raw FROM cargo_moves UNION ALL SELECT qt_carga FROM cargo_moves) t
+  WHERE raw IS NOT NULL)
+SELECT raw, {lenient_int_sql("raw")} AS value FROM texts"""
+
+# Net weight of every distinct packaging, state, size and gross weight.
+CARGO_NET_WEIGHT_SQL = f"""
+WITH combos AS (
+  SELECT DISTINCT carga_geral_acondicionamento AS tipo_acondicionamento,
+         conteiner_estado AS estado_container, flag_conteiner_tamanho AS tamanho_container,
+         {decimal_comma_sql("vl_peso_carga_bruta")} AS peso_bruto
+  FROM cargo_moves)
+SELECT *, CASE WHEN tipo_acondicionamento IS NOT NULL AND tipo_acondicionamento <> 'Conteinerizada'
+               THEN peso_bruto
+               WHEN estado_container = 'Vazio' THEN 0.0
+               WHEN tamanho_container = '20' THEN peso_bruto - 2.12
+               WHEN tamanho_container = '40' THEN peso_bruto - 4.0
+               ELSE peso_bruto END AS peso_liquido
+FROM combos"""

@@ -309,3 +309,85 @@ FROM chosen m LEFT JOIN chosen p
 
 # The wait-time report for 2021-2023.
 WAIT_REPORT_SQL = wait_report_sql()
+
+WAIT_REPORT_STATE_SQL = wait_report_sql(states=["QL"])
+WAIT_REPORT_PRIOR_DIVISOR_SQL = wait_report_sql(divisor="prior")
+
+PRIOR_YEAR_MONTH_SQL = f"""
+SELECT cod_uf, regiao_hidrografica, ano_atual, mes_atual, qtd_atracacoes, ano_anterior, mes_comparacao,
+       qtd_atracacoes_periodo_anterior FROM ({WAIT_REPORT_SQL}) r"""
+
+YOY_DIFFERENCE_SQL = f"""
+SELECT cod_uf, regiao_hidrografica, ano_atual, mes_atual, diferenca FROM ({WAIT_REPORT_SQL}) r"""
+
+YOY_RATIO_SQL = f"""
+SELECT cod_uf, regiao_hidrografica, ano_atual, mes_atual, variacao_percentual FROM ({WAIT_REPORT_SQL}) r"""
+
+_ORDER_SQL = ("ano_atual ASC NULLS FIRST, mes_atual ASC NULLS FIRST, cod_uf ASC NULLS FIRST, "
+              "regiao_hidrografica ASC NULLS FIRST")
+
+REPORT_PREVIEW_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY {_ORDER_SQL}) AS INTEGER) AS position, *
+  FROM ({WAIT_REPORT_SQL}) r) p
+WHERE position <= 5"""
+
+
+def _lag_sql(base: str) -> str:
+    return f"""
+SELECT cod_uf, regiao_hidrografica, ano_atual, mes_atual, qtd_atracacoes, tempo_espera_atracacao,
+       tempo_atracado,
+       lag(ano_atual, 12) OVER w AS ano_anterior, lag(mes_atual, 12) OVER w AS mes_comparacao,
+       lag(qtd_atracacoes, 12) OVER w AS qtd_atracacoes_periodo_anterior,
+       qtd_atracacoes - lag(qtd_atracacoes, 12) OVER w AS diferenca,
+       CAST(qtd_atracacoes - lag(qtd_atracacoes, 12) OVER w AS DOUBLE) / qtd_atracacoes AS variacao_percentual
+FROM ({base}) b
+WINDOW w AS (ORDER BY {_ORDER_SQL})"""
+
+
+LAG_12_ROWS_SQL = _lag_sql(f"""
+SELECT cod_uf, regiao_hidrografica, ano_atual, mes_atual, qtd_atracacoes, tempo_espera_atracacao,
+       tempo_atracado FROM ({WAIT_REPORT_SQL}) r""")
+
+WAIT_REPORT_REFERENCE_SQL = f"""
+WITH {STAGED_CALLS_SQL},
+loc AS (SELECT DISTINCT municipio, cod_uf, nome_uf, regiao_hidrografica FROM atracacao),
+port AS (SELECT DISTINCT cod_porto_informante, cod_uf FROM atracacao),
+joined AS (
+  SELECT l.cod_uf, l.regiao_hidrografica, a.dt_atracacao, a.tempo_espera_atracacao, a.tempo_atracado
+  FROM atracacao a
+  LEFT JOIN loc l ON a.municipio = l.municipio
+  LEFT JOIN port p ON a.cod_porto_informante = p.cod_porto_informante
+  WHERE year(a.dt_atracacao) IN (2021, 2022, 2023)),
+base AS (
+  SELECT cod_uf, regiao_hidrografica, strftime(dt_atracacao, '%Y') AS ano_atual,
+         strftime(dt_atracacao, '%m') AS mes_atual, count(*) AS qtd_atracacoes,
+         CAST(sum({_SECONDS.format(c='tempo_espera_atracacao')}) AS DOUBLE) / 60 AS tempo_espera_atracacao,
+         CAST(sum({_SECONDS.format(c='tempo_atracado')}) AS DOUBLE) / 60 AS tempo_atracado
+  FROM joined GROUP BY ALL)
+{_lag_sql("SELECT * FROM base")}"""
+
+WAIT_REPORT_BY_PORT_SQL = f"""
+WITH {STAGED_CALLS_SQL},
+m AS (
+  SELECT cod_porto_informante, year(dt_atracacao) AS ano, month(dt_atracacao) AS mes, count(*) AS qtd_atracacoes,
+         CAST(sum({_SECONDS.format(c='tempo_espera_atracacao')}) AS DOUBLE) / 60 AS tempo_espera_atracacao,
+         CAST(sum({_SECONDS.format(c='tempo_atracado')}) AS DOUBLE) / 60 AS tempo_atracado
+  FROM atracacao WHERE year(dt_atracacao) IN (2021, 2022, 2023) GROUP BY ALL)
+SELECT m.cod_porto_informante, lpad(CAST(m.ano AS VARCHAR), 4, '0') AS ano_atual,
+       lpad(CAST(m.mes AS VARCHAR), 2, '0') AS mes_atual, m.qtd_atracacoes,
+       m.tempo_espera_atracacao, m.tempo_atracado,
+       lpad(CAST(p.ano AS VARCHAR), 4, '0') AS ano_anterior, lpad(CAST(p.mes AS VARCHAR), 2, '0') AS mes_comparacao,
+       p.qtd_atracacoes AS qtd_atracacoes_periodo_anterior, m.qtd_atracacoes - p.qtd_atracacoes AS diferenca,
+       CAST(m.qtd_atracacoes - p.qtd_atracacoes AS DOUBLE) / m.qtd_atracacoes AS variacao_percentual
+FROM m LEFT JOIN m p ON p.cod_porto_informante = m.cod_porto_informante AND p.ano = m.ano - 1 AND p.mes = m.mes"""
+
+FILTER_YEARS_SQL = f"""
+WITH {STAGED_CALLS_SQL}
+SELECT id_atracacao, dt_atracacao, CAST(year(dt_atracacao) AS INTEGER) AS ano
+FROM atracacao WHERE year(dt_atracacao) IN (2021, 2022, 2023)"""
+
+LATEST_YEARS_SQL = f"""
+WITH {STAGED_CALLS_SQL},
+y AS (SELECT DISTINCT CAST(year(dt_atracacao) AS INTEGER) AS ano FROM atracacao WHERE dt_atracacao IS NOT NULL)
+SELECT ano, CAST(row_number() OVER (ORDER BY ano DESC) AS INTEGER) AS rank FROM y ORDER BY ano DESC LIMIT 3"""

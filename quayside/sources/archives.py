@@ -243,3 +243,31 @@ def widest_header(lines: DataFrame) -> int:
     """Number of fields in the widest member header (one small aggregate)."""
     row = lines.where(F.col("line_number") == 0).agg(F.max(F.size(header_names(F.col("header"))))).first()
     return int(row[0] or 1)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over landed_archives and intake_ledger.
+
+_NAME_SQL = "lower(regexp_extract(path, '([^/]*)$', 1))"
+_CATALOG_CTE_SQL = f"""
+catalogued AS (
+  SELECT path, modificationTime, length, {_NAME_SQL} AS file_name,
+         CASE WHEN regexp_full_match(substr({_NAME_SQL}, 1, 4), '[0-9]{{4}}')
+              THEN CAST(substr({_NAME_SQL}, 1, 4) AS INTEGER) END AS year,
+         regexp_replace(substr({_NAME_SQL}, 5), '\\.zip$', '') AS dataset,
+         regexp_extract(path, '^(.*)/[^/]*/[^/]*$', 1) || '/processed/' || regexp_extract(path, '([^/]*)$', 1)
+           AS processed_key
+  FROM landed_archives
+  WHERE regexp_extract(path, '/([^/]*)/[^/]*$', 1) = 'downloaded' AND ends_with({_NAME_SQL}, '.zip'))"""
+
+ARCHIVE_CATALOG_SQL = f"WITH {_CATALOG_CTE_SQL}\nSELECT * FROM catalogued"
+
+DATASET_ROUTING_SQL = f"""
+WITH {_CATALOG_CTE_SQL}
+SELECT path, modificationTime, year, dataset AS target_table FROM catalogued WHERE dataset IN ('atracacao', 'carga')"""
+
+INCREMENTAL_INTAKE_SQL = f"""
+WITH {_CATALOG_CTE_SQL}
+SELECT path, modificationTime, length, year, dataset FROM catalogued c
+WHERE NOT EXISTS (SELECT 1 FROM intake_ledger l WHERE l.path = c.path
+                  AND l.modificationTime = c.modificationTime AND l.length = c.length)"""
