@@ -17,9 +17,6 @@ TIMESTAMP_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # A plain decimal number: optional sign, digits with at most one dot, at least one digit.
 DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-INT_MIN, INT_MAX = -2147483648, 2147483647
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -42,8 +39,12 @@ def parse_decimal_comma(c) -> Column:
 
     Commas become dots and surrounding white space is ignored; what remains must
     be a plain decimal number, otherwise NULL (``1.234,5`` has two dots)."""
-    t = strip_space(F.replace(_col(c), F.lit(","), F.lit(".")))
-    return F.when(t.rlike(DECIMAL_SHAPE), t.try_cast("double"))
+    return decimal_from_stripped(comma_to_dot_stripped(c))
+
+
+def comma_to_dot_stripped(c) -> Column:
+    """Text with every comma made a dot and surrounding white space removed."""
+    return strip_space(F.replace(_col(c), F.lit(","), F.lit(".")))
 
 
 def parse_lenient_int(c) -> Column:
@@ -52,10 +53,14 @@ def parse_lenient_int(c) -> Column:
     ``2.9`` gives 2, ``-2.9`` gives -2 and ``.5`` gives 0; commas, exponents and
     values outside the int range give NULL."""
     t = strip_space(_col(c))
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    whole = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    as_long = F.concat(sign, digits).try_cast("long")
-    return F.when(
-        t.rlike(DECIMAL_SHAPE) & as_long.between(INT_MIN, INT_MAX), as_long.cast("int")
-    )
+    return lenient_int_from_stripped(t)
+
+
+def lenient_int_from_stripped(t: Column) -> Column:
+    """``parse_lenient_int`` of text already stripped of surrounding white space."""
+    return F.when(t.rlike(DECIMAL_SHAPE), t.try_cast("decimal(38,18)").try_cast("int"))
+
+
+def decimal_from_stripped(t: Column) -> Column:
+    """``parse_decimal_comma`` of text whose commas are dots and spaces are stripped."""
+    return F.when(t.rlike(DECIMAL_SHAPE), t.try_cast("double"))

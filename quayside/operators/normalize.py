@@ -6,11 +6,17 @@ copied unchanged, and values that do not parse become NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.durations import minutes_between
-from quayside.functions.parsing import parse_decimal_comma, parse_lenient_int, parse_timestamp
+from quayside.functions.parsing import (
+    comma_to_dot_stripped,
+    decimal_from_stripped,
+    lenient_int_from_stripped,
+    parse_timestamp,
+    strip_space,
+)
 from quayside.functions.weights import net_weight
 from quayside.schemas import (
     BERTHING_COLUMNS,
@@ -20,45 +26,50 @@ from quayside.schemas import (
 )
 
 
-def berthing_columns(keep: list[str] | tuple[str, ...] = ()) -> list[Column]:
-    """Select list typing the berthing feed: 24 renamed columns, five parsed
-    timestamps and six durations, then any ``keep`` raw columns unchanged."""
-    typed = {}
-    for raw, name, is_ts in BERTHING_COLUMNS:
-        typed[name] = parse_timestamp(F.col(raw)) if is_ts else F.col(raw)
-    cols = [expr.alias(name) for name, expr in typed.items()]
-    cols += [minutes_between(typed[a], typed[b]).alias(n) for n, a, b in DURATIONS]
-    cols += [F.col(k) for k in keep]
-    return cols
-
-
 def normalize_berthing(calls: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """atracacao from berthing feed rows (30 columns, plus ``keep``)."""
-    return calls.select(*berthing_columns(keep))
-
-
-def cargo_columns(keep: list[str] | tuple[str, ...] = ()) -> list[Column]:
-    """Select list typing the cargo feed: 24 renamed text columns, two counts,
-    gross and net weight and four NULL placeholders, then ``keep`` columns."""
-    cols = [F.col(raw).alias(name) for raw, name in CARGO_TEXT_COLUMNS]
-    gross = parse_decimal_comma(F.col("vl_peso_carga_bruta"))
-    cols += [
-        parse_lenient_int(F.col("teu")).alias("qtd_TEU_movimentacao"),
-        parse_lenient_int(F.col("qt_carga")).alias("qtd_unidades_movimentadas"),
-        gross.alias("peso_bruto"),
-        net_weight(
-            F.col("carga_geral_acondicionamento"), F.col("conteiner_estado"),
-            F.col("flag_conteiner_tamanho"), gross,
-        ).alias("peso_liquido"),
-    ]
-    cols += [F.lit(None).cast("string").alias(n) for n in CARGO_PLACEHOLDERS]
-    cols += [F.col(k) for k in keep]
-    return cols
+    """atracacao from berthing feed rows (30 columns, plus ``keep`` raw columns).
+
+    Two projections: the first renames and parses each timestamp once, the
+    second derives the six durations from the parsed values.  Spark keeps the
+    two apart rather than repeat the parsing in every duration."""
+    parsed = calls.select(
+        *[(parse_timestamp(F.col(raw)) if is_ts else F.col(raw)).alias(name)
+          for raw, name, is_ts in BERTHING_COLUMNS],
+        *[F.col(k) for k in keep],
+    )
+    typed = [name for _, name, _ in BERTHING_COLUMNS]
+    return parsed.select(
+        *typed, *[minutes_between(a, b).alias(n) for n, a, b in DURATIONS], *keep
+    )
 
 
 def normalize_cargo(cargo: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """carga from cargo feed rows (32 columns, plus ``keep``)."""
-    return cargo.select(*cargo_columns(keep))
+    """carga from cargo feed rows (32 columns, plus ``keep`` raw columns).
+
+    The count and weight texts are cleaned once in a first projection; the
+    second parses them and derives the net weight from the parsed gross."""
+    text = [name for _, name in CARGO_TEXT_COLUMNS]
+    cleaned = cargo.select(
+        *[F.col(raw).alias(name) for raw, name in CARGO_TEXT_COLUMNS],
+        strip_space(F.col("teu")).alias("_teu"),
+        strip_space(F.col("qt_carga")).alias("_qt"),
+        comma_to_dot_stripped(F.col("vl_peso_carga_bruta")).alias("_gross"),
+        *[F.col(k) for k in keep],
+    )
+    parsed = cleaned.select(
+        *text,
+        lenient_int_from_stripped(F.col("_teu")).alias("qtd_TEU_movimentacao"),
+        lenient_int_from_stripped(F.col("_qt")).alias("qtd_unidades_movimentadas"),
+        decimal_from_stripped(F.col("_gross")).alias("peso_bruto"),
+        *keep,
+    )
+    return parsed.select(
+        *text, "qtd_TEU_movimentacao", "qtd_unidades_movimentadas", "peso_bruto",
+        net_weight("tipo_acondicionamento", "estado_container", "tamanho_container", "peso_bruto")
+        .alias("peso_liquido"),
+        *[F.lit(None).cast("string").alias(n) for n in CARGO_PLACEHOLDERS],
+        *keep,
+    )
 
 
 # ---------------------------------------------------------------------------
