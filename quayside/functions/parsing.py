@@ -21,9 +21,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters stripped around numbers: space, tab, LF, VT, FF, CR.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_space(c) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, line breaks, form feeds)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_timestamp(c, fmt: str = TIMESTAMP_FORMAT, shape: str = TIMESTAMP_SHAPE) -> Column:
