@@ -29,6 +29,11 @@ STATUS_SCHEMA = ("path string, modificationTime timestamp, year int, dataset str
                  "status string, members int, data_lines bigint")
 
 
+def source_key(path) -> "F.Column":
+    """Stage sub-folder key of one archive: a digest of its path."""
+    return F.substring(F.sha1(F.col(path) if isinstance(path, str) else path), 1, 16)
+
+
 def source_folder(stage_root: str, year: int, dataset: str, path: str) -> str:
     """Stage folder of one archive: year=Y/<dataset>/source=<digest of its path>."""
     digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
@@ -60,17 +65,25 @@ def _member_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_stage_text(lines: DataFrame, loaded: list, stage_root: str) -> None:
-    """Write each loaded archive's rows as ``;``-separated text with a header, in its
-    own stage folder; a republished archive replaces only its folder."""
+def write_stage_text(lines: DataFrame, loaded: DataFrame, stage_root: str) -> None:
+    """Write the loaded archives' rows as ``;``-separated text with a header under
+    year=Y/<dataset>/source=<digest>, one folder per archive.
+
+    One write per year and dataset (a handful), each replacing only the
+    source folders it writes, so a republished archive replaces its own rows
+    and other archives of that year stay."""
     width = Ar.widest_header(lines)
-    data = Ar.data_lines(lines)
-    for r in loaded:
-        cols = Ar.DATASET_COLUMNS[r["dataset"]]
-        one = data.where((F.col("path") == r["path"]) & (F.col("modificationTime") == r["modificationTime"]))
-        parsed = Ar.parse_members(one, cols, width).select(*cols)
-        (parsed.write.mode("overwrite").option("header", True).option("sep", ";")
-         .csv(source_folder(stage_root, r["year"], r["dataset"], r["path"])))
+    keyed = Ar.data_lines(lines).join(
+        loaded.select("path", "modificationTime", "year", "dataset"), ["path", "modificationTime"], "left_semi"
+    ).withColumn("source", source_key("path"))
+    groups = loaded.select("year", "dataset").distinct().collect()
+    for g in groups:
+        cols = Ar.DATASET_COLUMNS[g["dataset"]]
+        part = keyed.where((Ar.path_year(F.col("path")) == g["year"]) & (Ar.path_dataset(F.col("path")) == g["dataset"]))
+        parsed = Ar.parse_members(part, cols, width).withColumn("source", source_key("path")).select(*cols, "source")
+        (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("header", True).option("sep", ";").partitionBy("source")
+         .csv(f"{stage_root.rstrip('/')}/year={g['year']}/{g['dataset']}"))
 
 
 def append_ledger(spark: SparkSession, loaded: DataFrame, ledger_path: str, run_id: str,
@@ -113,8 +126,7 @@ def archive_intake(spark: SparkSession, landed: DataFrame, ledger_path: str, sta
     status.write.mode("overwrite").parquet(status_path)
     status = spark.read.parquet(status_path)
     loaded = status.where(F.col("status") == "loaded")
-    # One row per loaded archive version: bounded by the archives in this run.
-    write_stage_text(lines, loaded.select("path", "modificationTime", "year", "dataset").collect(), stage_root)
+    write_stage_text(lines, loaded, stage_root)
     append_ledger(spark, loaded, ledger_path, run_id, processed_at)
     loaded_flag = F.col("status") == "loaded"
     return status.select(
@@ -149,9 +161,7 @@ def full_refresh(spark: SparkSession, landed: DataFrame, lake: str, run_id: str,
     lines = expand(spark, versions, work)
     report_unreadable(lines, work)
     width = Ar.widest_header(lines)
-    data = Ar.data_lines(lines).withColumn(
-        "_dataset", F.regexp_replace(F.expr("substring(lower(regexp_extract(path, '([^/]*)$', 1)), 5)"),
-                                     r"\.zip$", ""))
+    data = Ar.data_lines(lines).withColumn("_dataset", Ar.path_dataset(F.col("path")))
     calls_raw = Ar.parse_members(data.where(F.col("_dataset") == "atracacao"), Ar.DATASET_COLUMNS["atracacao"], width)
     cargo_raw = Ar.parse_members(data.where(F.col("_dataset") == "carga"), Ar.DATASET_COLUMNS["carga"], width)
     stage_root = f"{lake}/stage"

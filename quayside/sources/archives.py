@@ -40,6 +40,17 @@ def _state(path: Column) -> Column:
     return F.regexp_extract(path, r"/([^/]*)/[^/]*$", 1)
 
 
+def path_dataset(path: Column) -> Column:
+    """Dataset of an archive path: its lower-cased base name less the year and ``.zip``."""
+    return F.regexp_replace(F.substring(F.lower(_base_name(path)), 5, 1 << 20), r"\.zip$", "")
+
+
+def path_year(path: Column) -> Column:
+    """Year of an archive path: the first four characters of its base name, when digits."""
+    head = F.substring(F.lower(_base_name(path)), 1, 4)
+    return F.when(head.rlike(r"^[0-9]{4}$"), head.cast("int"))
+
+
 def catalog(landed: DataFrame, with_content: bool = False) -> DataFrame:
     """Archive versions awaiting extraction, with year, dataset, file name and processed key.
 
@@ -48,13 +59,11 @@ def catalog(landed: DataFrame, with_content: bool = False) -> DataFrame:
     ``content`` is carried along only when asked for."""
     path = F.col("path")
     name = F.lower(_base_name(path))
-    head = F.substring(name, 1, 4)
     listed = landed.select(
         "path", "modificationTime", "length",
         name.alias("file_name"),
-        F.when(head.rlike(r"^[0-9]{4}$"), head.cast("int")).alias("year"),
-        F.regexp_replace(F.expr("substring(lower(regexp_extract(path, '([^/]*)$', 1)), 5)"), r"\.zip$", "")
-        .alias("dataset"),
+        path_year(path).alias("year"),
+        path_dataset(path).alias("dataset"),
         F.concat(F.regexp_extract(path, r"^(.*)/[^/]*/[^/]*$", 1), F.lit("/processed/"), _base_name(path))
         .alias("processed_key"),
         _state(path).alias("_state"),
@@ -198,8 +207,7 @@ def header_drift(lines: DataFrame, expected: dict[str, Sequence[str]] | None = N
     expected = expected or DATASET_COLUMNS
     members = lines.where(F.col("line_number") == 0).select(
         "path", "modificationTime", "member", header_names(F.col("header")).alias("names"),
-        F.regexp_replace(F.expr("substring(lower(regexp_extract(path, '([^/]*)$', 1)), 5)"), r"\.zip$", "")
-        .alias("dataset"),
+        path_dataset(F.col("path")).alias("dataset"),
     )
     exp = F.lit(None).cast("array<string>")
     for ds, cols in expected.items():
