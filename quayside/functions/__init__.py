@@ -9,3 +9,5 @@ from quayside.functions.parsing import (
     parse_lenient_int,
     parse_timestamp,
 )
+
+__all__ = ["parse_decimal_comma", "parse_lenient_int", "parse_timestamp"]

@@ -35,7 +35,7 @@ from quayside.plans.warehouse import warehouse_build as _warehouse_build
 from quayside.schemas import BERTHING_RAW, BERTHING_TIME_RAW, DURATION_NAMES
 from quayside.session import configure, lake_root
 from quayside.sources import tables as T
-from quayside.sources.sinks import read_snapshots, write_counted, write_snapshot
+from quayside.sources.sinks import read_snapshots, write_snapshot
 
 
 # --- inputs -----------------------------------------------------------------
