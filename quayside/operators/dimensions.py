@@ -36,19 +36,25 @@ def date_bounds(calls: DataFrame) -> DataFrame:
     )
 
 
+def date_spine(calls: DataFrame) -> DataFrame:
+    """One row per date (``data``) from the earliest to the latest berthing date.
+
+    Generated from the one-row bounds table, so its size is the number of days
+    covered, independent of the call volume; empty when no call has a time."""
+    return date_bounds(calls).select(
+        F.explode(
+            F.sequence(F.to_date("data_inicial"), F.to_date("data_final"), F.expr("INTERVAL 1 DAY"))
+        ).alias("data")
+    )
+
+
 def dim_calendar(calls: DataFrame) -> DataFrame:
     """dim_tempo: one row per day from the earliest to the latest berthing date.
 
     Steps over dates, not timestamps, so the last day is included whatever
     its time of day.  The spine is generated from a one-row bounds table; its
     length is the number of days covered, independent of the call volume."""
-    bounds = date_bounds(calls)
-    days = bounds.select(
-        F.explode(
-            F.sequence(F.to_date("data_inicial"), F.to_date("data_final"), F.expr("INTERVAL 1 DAY"))
-        ).alias("data")
-    )
-    return days.select("data", *[c.alias(n) for n, c in calendar_columns("data").items()])
+    return date_spine(calls).select("data", *[c.alias(n) for n, c in calendar_columns("data").items()])
 
 
 # ---------------------------------------------------------------------------
@@ -74,3 +80,4 @@ calendar AS (
   FROM calendar_days)"""
 
 DIM_CALENDAR_SQL = f"WITH {STAGED_CALLS_SQL},{CALENDAR_CTE_SQL}\nSELECT * FROM calendar"
+DATE_SPINE_SQL = f"WITH {STAGED_CALLS_SQL},{CALENDAR_CTE_SQL}\nSELECT data FROM calendar_days"

@@ -286,6 +286,28 @@ def dim_calendar(spark, folder):
     return _write_read(spark, Dm.dim_calendar(atracacao(spark, folder)), _out(spark, folder, "dw", "dim_tempo"))
 
 
+def date_spine(spark, folder):
+    return Dm.date_spine(atracacao(spark, folder))
+
+
+def schema_conform(spark, folder):
+    """Load the stage and build the warehouse, then list every written table's
+    columns as stored: table_name, position, column_name, data_type.  Each
+    table is conformed to its declared schema before it is written."""
+    from quayside.plans.warehouse import read_warehouse
+
+    stage_root = _out(spark, folder, "stage")
+    _stage_load(spark, raw_calls(spark, folder), raw_cargo(spark, folder), stage_root)
+    calls = spark.read.parquet(f"{stage_root}/atracacao")
+    cargo = spark.read.parquet(f"{stage_root}/carga")
+    dw = _out(spark, folder, "dw")
+    _warehouse_build(spark, calls, cargo, dw)
+    tables = {"atracacao": calls, "carga": cargo, **read_warehouse(spark, dw)}
+    rows = [(name, i + 1, f.name, f.dataType.simpleString())
+            for name, df in tables.items() for i, f in enumerate(df.schema.fields)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
 def date_bounds(spark, folder):
     return Dm.date_bounds(atracacao(spark, folder))
 

@@ -63,6 +63,7 @@ CASES = {
     "dim_berth": (runs.dim_berth, Dm.DIM_BERTH_SQL),
     "dim_calendar": (runs.dim_calendar, Dm.DIM_CALENDAR_SQL),
     "date_bounds": (runs.date_bounds, Dm.DATE_BOUNDS_SQL),
+    "date_spine": (runs.date_spine, Dm.DATE_SPINE_SQL),
     "fact_berthing": (runs.fact_berthing, Fa.FACT_BERTHING_SQL),
     "fact_cargo": (runs.fact_cargo, Fa.FACT_CARGO_SQL),
     "join_cargo_berthing": (runs.join_cargo_berthing, Fa.JOIN_CARGO_BERTHING_SQL),

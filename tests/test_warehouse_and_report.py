@@ -119,3 +119,17 @@ def test_berthing_fact_decodes_and_keeps_state_last(spark):
     r = f.first()
     assert (r["tipo_operacao"], r["tipo_navegacao"], r["nacionalidade_armador"], r["contabiliza_movimentacao"]) == (
         "Apoio", "6", "Estrangeira", "N")
+
+
+def test_written_tables_have_their_declared_schemas(spark):
+    from quayside import runs
+    from quayside.schemas import DECLARED
+    from tests.conftest import data_dir
+
+    got = {}
+    for r in runs.schema_conform(spark, data_dir("sf0.001")).collect():
+        got.setdefault(r["table_name"], []).append((r["position"], r["column_name"], r["data_type"]))
+    assert set(got) == set(DECLARED) - {"tempo_espera"}
+    for name, cols in got.items():
+        want = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(DECLARED[name].fields)]
+        assert sorted(cols) == want, name
