@@ -107,23 +107,46 @@ def berth_utilisation(calls: DataFrame) -> DataFrame:
 
 def vessel_turnaround(calls: DataFrame) -> DataFrame:
     """For each vessel visit with a predecessor: the hours from leaving the previous
-    call to arriving for this one.  Visits are ordered per vessel by berthing time."""
+    call to arriving for this one.  Visits are ordered per vessel by berthing
+    time, then call id, arrival and unberthing.
+
+    A segmented lag, so no vessel's whole history meets in one task: visits
+    are ordered within (vessel, berthing day); the first visit of a day takes
+    as predecessor the last visit of the vessel's previous active day, found
+    by a window over one row per vessel and day."""
+    order = ["dt_atracacao", "id_atracacao", "dt_chegada", "dt_desatracacao"]
     visits = calls.where(F.col("cod_IMO").isNotNull() & F.col("dt_atracacao").isNotNull()).select(
         "cod_IMO", "id_atracacao", "cod_porto_informante", "dt_chegada", "dt_atracacao", "dt_desatracacao"
-    ).distinct()
-    w = Window.partitionBy("cod_IMO").orderBy(
-        *[F.col(c).asc_nulls_first() for c in ("dt_atracacao", "id_atracacao", "dt_chegada", "dt_desatracacao")]
+    ).distinct().withColumn("_day", F.to_date("dt_atracacao"))
+    in_day = Window.partitionBy("cod_IMO", "_day").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    v = visits.select(
+        "*",
+        F.row_number().over(in_day).alias("_n"),
+        F.lag("id_atracacao").over(in_day).alias("_prev_id"),
+        F.lag("cod_porto_informante").over(in_day).alias("_prev_port"),
+        F.lag("dt_desatracacao").over(in_day).alias("_prev_end"),
     )
-    prev = visits.select(
+    last = visits.groupBy("cod_IMO", "_day").agg(
+        F.max(F.struct(*order, "cod_porto_informante")).alias("_last")
+    )
+    by_day = Window.partitionBy("cod_IMO").orderBy("_day")
+    prev_day = last.select("cod_IMO", "_day", F.lag("_last").over(by_day).alias("_prev_day"))
+    firsts = v.where(F.col("_n") == 1).join(prev_day, ["cod_IMO", "_day"], "inner").select(
         "cod_IMO", "id_atracacao", "cod_porto_informante", "dt_chegada",
-        F.lag("id_atracacao").over(w).alias("prev_id_atracacao"),
-        F.lag("cod_porto_informante").over(w).alias("prev_cod_porto"),
-        F.lag("dt_desatracacao").over(w).alias("_prev_end"),
-        F.row_number().over(w).alias("_n"),
-    ).where(F.col("_n") > 1)
+        F.col("_prev_day.id_atracacao").alias("_prev_id"),
+        F.col("_prev_day.cod_porto_informante").alias("_prev_port"),
+        F.col("_prev_day.dt_desatracacao").alias("_prev_end"),
+        F.col("_prev_day").isNotNull().alias("_has"),
+    )
+    rest = v.where(F.col("_n") > 1).select(
+        "cod_IMO", "id_atracacao", "cod_porto_informante", "dt_chegada", "_prev_id", "_prev_port", "_prev_end",
+        F.lit(True).alias("_has"),
+    )
+    both = firsts.unionByName(rest).where("_has")
     gap = (F.unix_seconds("dt_chegada") - F.unix_seconds("_prev_end")) / F.lit(3600.0)
-    return prev.select("cod_IMO", "id_atracacao", "cod_porto_informante", "prev_id_atracacao",
-                       "prev_cod_porto", gap.alias("gap_hours"))
+    return both.select("cod_IMO", "id_atracacao", "cod_porto_informante",
+                       F.col("_prev_id").alias("prev_id_atracacao"), F.col("_prev_port").alias("prev_cod_porto"),
+                       gap.alias("gap_hours"))
 
 
 def calls_by_operation(facts: DataFrame) -> DataFrame:

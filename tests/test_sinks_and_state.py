@@ -169,3 +169,37 @@ def test_stream_restarts_neither_lose_nor_repeat_rows(spark, scratch_dir):
         F.year("dt_atracacao"), F.month("dt_atracacao"), "cod_uf").count().collect()}
     result = {(r["ano"], r["mes"], r["cod_uf"]): r["qtd_atracacoes"] for r in spark.read.parquet(totals).collect()}
     assert result == expect
+
+
+def test_turnaround_matches_a_per_vessel_scan(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(200):
+        vessel = "9000001" if i < 150 else f"90000{i % 5 + 10}"
+        berth = dt.datetime(2022, 5, 1) + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 12))
+        arrive = berth - dt.timedelta(minutes=rnd.randrange(0, 300))
+        leave = berth + dt.timedelta(minutes=rnd.randrange(30, 900))
+        rows.append(call_row(id_atracacao=str(1000 + i), nr_imo=vessel, cd_tup=f"ZZ{i % 3}",
+                             data_atracacao=berth.strftime("%d/%m/%Y %H:%M:%S"),
+                             data_chegada=None if i % 17 == 0 else arrive.strftime("%d/%m/%Y %H:%M:%S"),
+                             data_desatracacao=None if i % 13 == 0 else leave.strftime("%d/%m/%Y %H:%M:%S")))
+    calls = normalize_berthing(calls_df(spark, rows))
+    got = [tuple(r) for r in A.vessel_turnaround(calls).collect()]
+    by_vessel = {}
+    for r in calls.collect():
+        by_vessel.setdefault(r["cod_IMO"], []).append(r)
+    low = dt.datetime.min
+    want = []
+    for vessel, visits in by_vessel.items():
+        visits.sort(key=lambda r: (r["dt_atracacao"], r["id_atracacao"], r["dt_chegada"] or low,
+                                   r["dt_desatracacao"] or low))
+        for prev, cur in zip(visits, visits[1:]):
+            gap = None
+            if cur["dt_chegada"] is not None and prev["dt_desatracacao"] is not None:
+                gap = (cur["dt_chegada"] - prev["dt_desatracacao"]).total_seconds() / 3600
+            want.append((vessel, cur["id_atracacao"], cur["cod_porto_informante"], prev["id_atracacao"],
+                         prev["cod_porto_informante"], gap))
+    def key(t):
+        return tuple((x is None, x) for x in t)
+
+    assert sorted(got, key=key) == sorted(want, key=key)
