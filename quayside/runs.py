@@ -141,21 +141,21 @@ def call_dedupe(spark, folder):
 
 
 def call_upsert(spark, folder):
-    """Merge the berthing feed's editions one at a time, in publication order, into
-    a current table keyed by id_atracacao; each merge writes a new version."""
+    """Merge the berthing feed's editions into a current table keyed by id_atracacao.
+
+    The merge is associative, so the table is first built from every edition
+    but the newest in one pass, then the newest edition is merged into it the
+    way each new publication is applied; each state is written as a version."""
     feed = raw_calls(spark, folder)
-    pubs = [r["published_at"] for r in
-            feed.select("published_at").distinct().orderBy("published_at").collect()]
+    newest = feed.agg(F.max("published_at")).first()[0]
     root = _out(spark, folder, "current_calls")
-    current = None
-    for i, pub in enumerate(pubs):
-        merged = Q.merge_call_versions(current, feed.where(F.col("published_at") == F.lit(pub)))
-        path = f"{root}/version={i}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return Q.merge_call_versions(None, feed)
-    return current
+    base_path, merged_path = f"{root}/version=0", f"{root}/version=1"
+    Q.merge_call_versions(None, feed.where(F.col("published_at") < F.lit(newest))).write.mode(
+        "overwrite").parquet(base_path)
+    current = spark.read.parquet(base_path)
+    Q.merge_call_versions(current, feed.where(F.col("published_at") == F.lit(newest))).write.mode(
+        "overwrite").parquet(merged_path)
+    return spark.read.parquet(merged_path)
 
 
 def bad_row_quarantine(spark, folder):

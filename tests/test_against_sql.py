@@ -97,3 +97,33 @@ def test_job_matches_sql(spark, name, scale):
     job, sql = CASES[name]
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), duck(folder), sql)
+
+
+# Current version per call id: for each id, whether its newest version holds
+# more than one distinct row, and that row when it holds exactly one.
+CURRENT_VERSION_SQL = """
+WITH ranked AS (
+  SELECT *, dense_rank() OVER (PARTITION BY id_atracacao ORDER BY published_at DESC, file_year DESC) AS k
+  FROM port_calls),
+top AS (SELECT DISTINCT * EXCLUDE (k) FROM ranked WHERE k = 1),
+n AS (SELECT id_atracacao, count(*) AS versions FROM top GROUP BY id_atracacao)
+SELECT t.*, n.versions > 1 AS conflict FROM top t JOIN n USING (id_atracacao)"""
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_current_versions_match_sql(spark, scale):
+    folder = data_dir(scale)
+    got = runs.call_upsert(spark, folder).collect()
+    want = duck(folder).execute(CURRENT_VERSION_SQL).fetchall()
+    cols = [c for c in runs.call_upsert(spark, folder).columns]
+    want_by_id = {}
+    for r in want:
+        want_by_id.setdefault(r[0], []).append(r)
+    assert len(got) == len(want_by_id)
+    for r in got:
+        options = want_by_id[r["id_atracacao"]]
+        assert r["conflict"] == (len(options) > 1)
+        as_tuple = tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v
+                         for v in (r[c] for c in cols))
+        assert as_tuple in {tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v
+                                  for v in o) for o in options}
