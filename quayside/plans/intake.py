@@ -145,17 +145,19 @@ def read_stage_text(spark: SparkSession, stage_root: str, dataset: str) -> DataF
 
 
 def full_refresh(spark: SparkSession, landed: DataFrame, lake: str, run_id: str,
-                 run_date: dt.date, processed_at: dt.datetime | None = None, n_years: int = 3) -> DataFrame:
+                 run_date: dt.date, processed_at: dt.datetime | None = None, n_years: int = 3,
+                 work: str | None = None) -> DataFrame:
     """Landed archives to the report snapshot in one application.
 
     Takes each routed archive's latest version, expands and parses every member
     by its own header, writes the typed stage tables and the warehouse, writes
     the wait-time report for the n latest berthing years as the run date's
     snapshot, and appends ledger rows for the archives loaded.  Returns the
-    report read back from its snapshot."""
+    report read back from its snapshot.  Intermediate tables go to ``work``
+    (shared storage; by default under the lake)."""
     processed_at = processed_at or dt.datetime.now(dt.timezone.utc)
     lake = lake.rstrip("/")
-    work = f"{lake}/work/{run_id}"
+    work = work or f"{lake}/work/{run_id}"
     routed = Ar.catalog(landed, with_content=True).where(F.col("dataset").isin(list(Ar.DATASET_COLUMNS)))
     versions = Ar.latest_per_path(routed)
     lines = expand(spark, versions, work)

@@ -473,10 +473,10 @@ def zip_extract(spark, folder):
     """Every catalogued archive expanded into data lines; unreadable archives are
     written to a report folder and logged."""
     from quayside.plans.intake import expand, report_unreadable
-    from quayside.session import run_folder
+    from quayside.session import work_folder
     from quayside.sources import archives as Ar
 
-    work = run_folder(spark, "zip_extract")
+    work = work_folder(spark, "zip_extract")
     lines = expand(spark, Ar.catalog(_landed(spark, folder), with_content=True), work)
     report_unreadable(lines, work)
     return Ar.data_lines(lines)
@@ -484,10 +484,10 @@ def zip_extract(spark, folder):
 
 def header_drift_check(spark, folder):
     from quayside.plans.intake import expand
-    from quayside.session import run_folder
+    from quayside.session import work_folder
     from quayside.sources import archives as Ar
 
-    work = run_folder(spark, "header_drift")
+    work = work_folder(spark, "header_drift")
     lines = expand(spark, Ar.catalog(_landed(spark, folder), with_content=True), work)
     return Ar.header_drift(lines)
 
@@ -495,10 +495,10 @@ def header_drift_check(spark, folder):
 def csv_scan(spark, folder):
     """The berthing archives' text parsed into the 26 raw columns by header name."""
     from quayside.plans.intake import expand
-    from quayside.session import run_folder
+    from quayside.session import work_folder
     from quayside.sources import archives as Ar
 
-    work = run_folder(spark, "csv_scan")
+    work = work_folder(spark, "csv_scan")
     cat = Ar.catalog(_landed(spark, folder), with_content=True).where(F.col("dataset") == "atracacao")
     lines = expand(spark, cat, work)
     return Ar.parse_members(Ar.data_lines(lines), BERTHING_RAW, Ar.widest_header(lines))
@@ -507,23 +507,24 @@ def csv_scan(spark, folder):
 def archive_intake(spark, folder, run_id: str | None = None):
     """Extract pending archives into a fresh lake seeded with the given ledger."""
     from quayside.plans.intake import archive_intake as intake
-    from quayside.session import run_folder
+    from quayside.session import run_folder, work_folder
 
     lake = run_folder(spark, "intake")
     ledger_path = f"{lake}/intake_ledger"
     T.intake_ledger(spark, folder).write.mode("overwrite").parquet(ledger_path)
-    return intake(spark, _landed(spark, folder), ledger_path, f"{lake}/stage", f"{lake}/work",
+    return intake(spark, _landed(spark, folder), ledger_path, f"{lake}/stage", work_folder(spark, "intake"),
                   run_id or os.path.basename(lake))
 
 
 def end_to_end(spark, folder, run_date: dt.date | None = None):
     """Full refresh from the landed archives to the report snapshot, in a fresh lake."""
     from quayside.plans.intake import full_refresh
-    from quayside.session import run_folder
+    from quayside.session import run_folder, work_folder
 
     lake = run_folder(spark, "refresh")
     day = run_date or dt.datetime.now(dt.timezone.utc).date()
-    return full_refresh(spark, _landed(spark, folder), lake, os.path.basename(lake), day)
+    return full_refresh(spark, _landed(spark, folder), lake, os.path.basename(lake), day,
+                        work=work_folder(spark, "refresh"))
 
 
 # --- JDBC ---------------------------------------------------------------------

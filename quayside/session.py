@@ -34,13 +34,23 @@ def lake_root(spark: SparkSession, root: str | None = None) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Only when the session names none is one set, under the lake root, which
+    is shared storage as well."""
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        d = f"{lake_root(spark)}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir() or d
     return d.rstrip("/")
 
 
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the checkpoint root for intermediate tables that cut lineage."""
+    return f"{checkpoint_root(spark)}/quayside-work/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
 def run_folder(spark: SparkSession, purpose: str, root: str | None = None) -> str:
     """A fresh folder under the lake for one run of a job that must not share state."""
     return f"{lake_root(spark, root)}/{purpose}/run-{uuid.uuid4().hex[:12]}"

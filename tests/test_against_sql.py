@@ -127,3 +127,32 @@ def test_current_versions_match_sql(spark, scale):
                          for v in (r[c] for c in cols))
         assert as_tuple in {tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v
                                   for v in o) for o in options}
+
+
+WAITS_PER_GROUP_SQL = f"""
+WITH {N.STAGED_CALLS_SQL}
+SELECT cod_uf, strftime(dt_atracacao, '%Y') AS ano_atual, strftime(dt_atracacao, '%m') AS mes_atual,
+       list(tempo_espera_atracacao ORDER BY tempo_espera_atracacao) AS waits
+FROM atracacao
+WHERE tempo_espera_atracacao IS NOT NULL AND year(dt_atracacao) IN (2021, 2022, 2023)
+GROUP BY ALL"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quantiles_within_rank_bounds_on_data(spark, scale):
+    import math
+
+    folder = data_dir(scale)
+    groups = {(r[0], r[1], r[2]): r[3] for r in duck(folder).execute(WAITS_PER_GROUP_SQL).fetchall()}
+    got = runs.wait_time_quantiles(spark, folder).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r["cod_uf"], r["ano_atual"], r["mes_atual"])]
+        n = len(values)
+        assert r["n"] == n
+        for est, p in ((r["median_wait"], 0.5), (r["p90_wait"], 0.9)):
+            if n < 100:
+                assert abs(values[max(math.ceil(p * n), 1) - 1] - est) < 1e-9
+            else:
+                ranks = [i + 1 for i, v in enumerate(values) if abs(v - est) < 1e-9]
+                assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n
