@@ -7,7 +7,7 @@ current.  The stage keeps, for each ``file_year``, the rows whose
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,8 +37,6 @@ def editions(feed: DataFrame) -> DataFrame:
     """Every edition: file_year, published_at and its order within the year (1 = first).
 
     One row per publication, a handful per year."""
-    from pyspark.sql import Window
-
     eds = feed.select("file_year", "published_at").distinct()
     w = Window.partitionBy("file_year").orderBy("published_at")
     return eds.withColumn("edition", F.row_number().over(w)).withColumn(
