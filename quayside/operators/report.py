@@ -391,3 +391,10 @@ LATEST_YEARS_SQL = f"""
 WITH {STAGED_CALLS_SQL},
 y AS (SELECT DISTINCT CAST(year(dt_atracacao) AS INTEGER) AS ano FROM atracacao WHERE dt_atracacao IS NOT NULL)
 SELECT ano, CAST(row_number() OVER (ORDER BY ano DESC) AS INTEGER) AS rank FROM y ORDER BY ano DESC LIMIT 3"""
+
+
+# Snapshots of the report for 2024-01-31 (2021-2023) and 2024-02-05 (rerun with 2022-2023).
+SNAPSHOT_SINK_SQL = f"""
+SELECT *, 2024 AS year, 1 AS month, 31 AS day FROM ({wait_report_sql((2021, 2022, 2023))}) a
+UNION ALL
+SELECT *, 2024 AS year, 2 AS month, 5 AS day FROM ({wait_report_sql((2022, 2023))}) b"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans.warehouse import WAREHOUSE_TABLES
+from quayside.operators.normalize import STAGED_CALLS_SQL, STAGED_CARGO_SQL
+from quayside.operators.report import WAIT_REPORT_SQL
+from quayside.plans.warehouse import WAREHOUSE_BUILD_SQL, WAREHOUSE_TABLES
 
 STAGE_TABLES = ("atracacao", "carga")
 
@@ -24,3 +26,12 @@ def register_views(spark: SparkSession, stage_root: str, warehouse_root: str,
         report.createOrReplaceTempView("tempo_espera")
         names.append("tempo_espera")
     return names
+
+
+# Reference SQL (DuckDB dialect): the row count of every registered view.
+SQL_VIEWS_SQL = f"""
+WITH {STAGED_CALLS_SQL},{STAGED_CARGO_SQL}
+SELECT 'atracacao' AS view_name, (SELECT count(*) FROM atracacao) AS rows
+UNION ALL SELECT 'carga', (SELECT count(*) FROM carga)
+UNION ALL SELECT * FROM ({WAREHOUSE_BUILD_SQL}) w
+UNION ALL SELECT 'tempo_espera', (SELECT count(*) FROM ({WAIT_REPORT_SQL}) r)"""

@@ -259,7 +259,7 @@ def widest_header(lines: DataFrame) -> int:
 _NAME_SQL = "lower(regexp_extract(path, '([^/]*)$', 1))"
 _CATALOG_CTE_SQL = f"""
 catalogued AS (
-  SELECT path, modificationTime, length, {_NAME_SQL} AS file_name,
+  SELECT path, timezone('UTC', modificationTime) AS modificationTime, length, {_NAME_SQL} AS file_name,
          CASE WHEN regexp_full_match(substr({_NAME_SQL}, 1, 4), '[0-9]{{4}}')
               THEN CAST(substr({_NAME_SQL}, 1, 4) AS INTEGER) END AS year,
          regexp_replace(substr({_NAME_SQL}, 5), '\\.zip$', '') AS dataset,
@@ -278,4 +278,4 @@ INCREMENTAL_INTAKE_SQL = f"""
 WITH {_CATALOG_CTE_SQL}
 SELECT path, modificationTime, length, year, dataset FROM catalogued c
 WHERE NOT EXISTS (SELECT 1 FROM intake_ledger l WHERE l.path = c.path
-                  AND l.modificationTime = c.modificationTime AND l.length = c.length)"""
+                  AND timezone('UTC', l.modificationTime) = c.modificationTime AND l.length = c.length)"""

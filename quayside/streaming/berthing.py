@@ -15,7 +15,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.durations import minutes_to_seconds
-from quayside.operators.normalize import normalize_berthing
+from quayside.operators.normalize import (
+    ATRACACAO_COLUMNS_SQL,
+    STAGED_CALLS_SQL,
+    normalize_berthing,
+    typed_calls_cte,
+)
 from quayside.schemas import BERTHING_RAW
 
 RAW_CALLS_SCHEMA = T.StructType(
@@ -80,3 +85,17 @@ def start_monthly_totals(spark: SparkSession, landing: str, result: str, checkpo
 
     return (counts.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+# Reference SQL (DuckDB dialect): every feed row typed, with its file year and publication.
+STREAM_BERTHING_INTAKE_SQL = f"""
+WITH {typed_calls_cte("typed", "port_calls")}
+SELECT {ATRACACAO_COLUMNS_SQL}, file_year, timezone('UTC', published_at) AS published_at FROM typed"""
+
+# Reference SQL (DuckDB dialect): monthly calls and waiting minutes per state over the stage.
+STREAM_MONTHLY_TOTALS_SQL = f"""
+WITH {STAGED_CALLS_SQL}
+SELECT CAST(year(dt_atracacao) AS INTEGER) AS ano, CAST(month(dt_atracacao) AS INTEGER) AS mes, cod_uf,
+       count(*) AS qtd_atracacoes,
+       CAST(sum(CAST(round(tempo_espera_atracacao * 60) AS BIGINT)) AS DOUBLE) / 60 AS tempo_espera_atracacao
+FROM atracacao WHERE dt_atracacao IS NOT NULL GROUP BY ALL"""

@@ -20,7 +20,11 @@ from quayside.operators import quality as Q
 from quayside.operators import report as R
 from quayside.plans import stage_load as SL
 from quayside.plans import warehouse as W
+from quayside.plans import refresh as Rf
+from quayside.plans import views as V
 from quayside.sources import archives as Ar
+from quayside.sources import jdbc as Jd
+from quayside.streaming import berthing as St
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -86,6 +90,19 @@ CASES = {
     "incremental_intake": (runs.incremental_intake, Ar.INCREMENTAL_INTAKE_SQL),
     "stage_load": (runs.stage_load, SL.STAGE_LOAD_SQL),
     "warehouse_build": (runs.warehouse_build, W.WAREHOUSE_BUILD_SQL),
+    "load_audit": (runs.load_audit, W.LOAD_AUDIT_SQL),
+    "sql_views": (runs.sql_views, V.SQL_VIEWS_SQL),
+    "snapshot_sink": (runs.snapshot_sink, R.SNAPSHOT_SINK_SQL),
+    "year_republish_refresh": (runs.year_republish_refresh, Rf.YEAR_REPUBLISH_REFRESH_SQL),
+    "jdbc_sink": (runs.jdbc_sink, Jd.JDBC_SINK_SQL),
+    "jdbc_query_source": (runs.jdbc_query_source, Jd.JDBC_QUERY_SOURCE_SQL),
+    "stage_export_jdbc": (runs.stage_export_jdbc, Jd.STAGE_EXPORT_JDBC_SQL),
+    "warehouse_export_jdbc": (runs.warehouse_export_jdbc, Jd.WAREHOUSE_EXPORT_JDBC_SQL),
+}
+
+STREAM_CASES = {
+    "stream_berthing_intake": St.STREAM_BERTHING_INTAKE_SQL,
+    "stream_monthly_totals": St.STREAM_MONTHLY_TOTALS_SQL,
 }
 
 SCALES = ("sf0.001", "sf0.01", "odd")
@@ -156,3 +173,25 @@ def test_quantiles_within_rank_bounds_on_data(spark, scale):
             else:
                 ranks = [i + 1 for i, v in enumerate(values) if abs(v - est) < 1e-9]
                 assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streams_match_sql(spark, scale, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from quayside.sources.tables import port_calls
+
+    folder = data_dir(scale)
+    feed = port_calls(spark, folder)
+    landing = os.path.join(scratch_dir, "landing")
+    sink, totals = os.path.join(scratch_dir, "typed"), os.path.join(scratch_dir, "totals")
+    pubs = [r[0] for r in feed.select("published_at").distinct().orderBy("published_at").collect()]
+    for i, pub in enumerate(pubs):
+        feed.where(F.col("published_at") == pub).write.parquet(os.path.join(landing, f"arrival={i}"))
+        St.start_typed_intake(spark, landing + "/*", sink, os.path.join(scratch_dir, "c1")).awaitTermination()
+        St.start_monthly_totals(spark, landing + "/*", totals, os.path.join(scratch_dir, "c2")).awaitTermination()
+    con = duck(folder)
+    assert_same_rows(spark.read.parquet(sink), con, STREAM_CASES["stream_berthing_intake"])
+    assert_same_rows(spark.read.parquet(totals), con, STREAM_CASES["stream_monthly_totals"])
