@@ -46,36 +46,24 @@ def latest_years(calls: DataFrame, n: int = 3) -> DataFrame:
 def port_monthly_traffic(calls: DataFrame) -> DataFrame:
     """Per port and berthing month: calls, distinct vessels, total berth minutes, mean wait.
 
-    Vessels are counted exactly in two steps (distinct vessel per port-month,
-    then a count), so a busy port never gathers its vessel list in one task."""
-    dated = _dated(calls)
-    keys = ["cod_porto_informante", "ano", "mes"]
-    base = dated.select("cod_porto_informante", *_year_month(), "cod_IMO",
-                        "tempo_atracado", "tempo_espera_atracacao")
-    totals = base.groupBy(*keys).agg(
+    The exact distinct count runs as Spark's two-phase distinct aggregate
+    (first by port, month and vessel, then by port and month), so a busy port
+    never gathers its vessel list in one task."""
+    return _dated(calls).groupBy("cod_porto_informante", *_year_month()).agg(
         F.count(F.lit(1)).alias("calls"),
+        F.count_distinct("cod_IMO").alias("vessels"),
         total_minutes("tempo_atracado").alias("tempo_atracado_total"),
         mean_minutes("tempo_espera_atracacao").alias("tempo_espera_media"),
     )
-    vessels = (base.where(F.col("cod_IMO").isNotNull()).select(*keys, "cod_IMO").distinct()
-               .groupBy(*keys).agg(F.count(F.lit(1)).alias("vessels")))
-    out = totals.join(vessels, keys, "left")
-    return out.select(*keys, "calls", F.coalesce("vessels", F.lit(0)).cast("long").alias("vessels"),
-                      "tempo_atracado_total", "tempo_espera_media")
 
 
 def distinct_vessels(calls: DataFrame) -> DataFrame:
     """Per port and berthing year: calls and the number of distinct vessels.
 
-    The count is exact, by a two-step distinct, which meets any accuracy bound;
-    Spark's HyperLogLog sketch has no exact mode for small groups."""
-    dated = _dated(calls).select("cod_porto_informante", F.year("dt_atracacao").alias("ano"), "cod_IMO")
-    keys = ["cod_porto_informante", "ano"]
-    calls_n = dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("calls"))
-    vessels = (dated.where(F.col("cod_IMO").isNotNull()).distinct()
-               .groupBy(*keys).agg(F.count(F.lit(1)).alias("vessels_estimate")))
-    return calls_n.join(vessels, keys, "left").select(
-        *keys, "calls", F.coalesce("vessels_estimate", F.lit(0)).cast("long").alias("vessels_estimate")
+    The count is exact (a two-phase distinct aggregate), which meets any
+    accuracy bound; Spark's HyperLogLog sketch has no exact mode for small groups."""
+    return _dated(calls).groupBy("cod_porto_informante", F.year("dt_atracacao").alias("ano")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_distinct("cod_IMO").alias("vessels_estimate")
     )
 
 
