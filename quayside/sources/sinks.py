@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,3 +59,16 @@ def write_snapshot(df: DataFrame, root: str, run_date: dt.date, files: int | Non
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """All snapshots under ``root`` with year, month and day as int partition columns."""
     return spark.read.option("basePath", root).parquet(root)
+
+
+def run_together(actions: dict[str, Callable[[], object]], max_parallel: int = 8) -> dict[str, object]:
+    """Run independent Spark actions (such as table writes) as concurrent jobs.
+
+    Jobs submitted from several threads share the executors, so small writes
+    that cannot fill the cluster on their own overlap instead of queueing.
+    Results come back by name; the first failure is raised."""
+    if len(actions) <= 1:
+        return {name: fn() for name, fn in actions.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in actions.items()}
+        return {name: f.result() for name, f in futures.items()}
