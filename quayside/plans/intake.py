@@ -21,7 +21,7 @@ from quayside.operators.normalize import normalize_berthing, normalize_cargo
 from quayside.plans.warehouse import warehouse_build
 from quayside.schemas import ATRACACAO, CARGA
 from quayside.sources import archives as Ar
-from quayside.sources.sinks import conform, write_snapshot
+from quayside.sources.sinks import conform, run_together, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -167,13 +167,22 @@ def full_refresh(spark: SparkSession, landed: DataFrame, lake: str, run_id: str,
     calls_raw = Ar.parse_members(data.where(F.col("_dataset") == "atracacao"), Ar.DATASET_COLUMNS["atracacao"], width)
     cargo_raw = Ar.parse_members(data.where(F.col("_dataset") == "carga"), Ar.DATASET_COLUMNS["carga"], width)
     stage_root = f"{lake}/stage"
-    conform(normalize_berthing(calls_raw), ATRACACAO).write.mode("overwrite").parquet(f"{stage_root}/atracacao")
-    conform(normalize_cargo(cargo_raw), CARGA).write.mode("overwrite").parquet(f"{stage_root}/carga")
+    run_together({
+        "atracacao": lambda: conform(normalize_berthing(calls_raw), ATRACACAO).write.mode("overwrite")
+        .parquet(f"{stage_root}/atracacao"),
+        "carga": lambda: conform(normalize_cargo(cargo_raw), CARGA).write.mode("overwrite")
+        .parquet(f"{stage_root}/carga"),
+    })
     calls = spark.read.parquet(f"{stage_root}/atracacao")
     cargo = spark.read.parquet(f"{stage_root}/carga")
-    warehouse_build(spark, calls, cargo, f"{lake}/dw")
-    years = [r["ano"] for r in latest_years(calls, n_years).collect()]
-    snapshot = write_snapshot(R.wait_report(calls, years=years), f"{lake}/analytics/tempo_espera", run_date)
+
+    def report() -> str:
+        years = [r["ano"] for r in latest_years(calls, n_years).collect()]
+        return write_snapshot(R.wait_report(calls, years=years), f"{lake}/analytics/tempo_espera", run_date)
+
+    done = run_together({"warehouse": lambda: warehouse_build(spark, calls, cargo, f"{lake}/dw"),
+                         "report": report})
+    snapshot = done["report"]
     loaded = versions.join(_member_counts(lines), ["path", "modificationTime"], "left_semi")
     append_ledger(spark, loaded, f"{lake}/intake_ledger", run_id, processed_at)
     return spark.read.parquet(snapshot)
