@@ -46,11 +46,13 @@ def _out(spark: SparkSession, folder: str, *parts: str) -> str:
 
 
 def raw_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The berthing feed, all editions, with the session pinned to UTC."""
     configure(spark)
     return T.port_calls(spark, folder)
 
 
 def raw_cargo(spark: SparkSession, folder: str) -> DataFrame:
+    """The cargo feed, all editions, with the session pinned to UTC."""
     configure(spark)
     return T.cargo_moves(spark, folder)
 
@@ -89,25 +91,30 @@ def cargo_normalize(spark, folder):
 
 
 def parse_timestamps(spark, folder):
+    """Each distinct timestamp text of the berthing feed with its strict day-first parse."""
     texts = _distinct_texts(raw_calls(spark, folder), BERTHING_TIME_RAW)
     return texts.select("raw", parse_timestamp(F.col("raw")).alias("parsed"))
 
 
 def parse_decimal_comma_values(spark, folder):
+    """Each distinct gross-weight text with its decimal-comma reading."""
     texts = _distinct_texts(raw_cargo(spark, folder), ["vl_peso_carga_bruta"])
     return texts.select("raw", parse_decimal_comma(F.col("raw")).alias("value"))
 
 
 def parse_lenient_int_values(spark, folder):
+    """Each distinct TEU or unit-count text with its truncated integer reading."""
     texts = _distinct_texts(raw_cargo(spark, folder), ["teu", "qt_carga"])
     return texts.select("raw", parse_lenient_int(F.col("raw")).alias("value"))
 
 
 def berthing_durations(spark, folder):
+    """The six call durations in minutes for every berthing feed row."""
     return berthing_normalize(spark, folder).select("id_atracacao", *DURATION_NAMES)
 
 
 def cargo_net_weight(spark, folder):
+    """Net weight for each distinct packaging, box state, box size and gross weight."""
     combos = raw_cargo(spark, folder).select(
         F.col("carga_geral_acondicionamento").alias("tipo_acondicionamento"),
         F.col("conteiner_estado").alias("estado_container"),
@@ -119,24 +126,29 @@ def cargo_net_weight(spark, folder):
 
 
 def decode_operation_codes(spark, folder):
+    """Each operation code in the feed with its label."""
     return _decoded(spark, folder, "tipo_operacao", decode_operation)
 
 
 def decode_navigation_codes(spark, folder):
+    """Each navigation code in the feed with its label."""
     return _decoded(spark, folder, "tipo_navegacao_atracacao", decode_navigation)
 
 
 def decode_nationality_codes(spark, folder):
+    """Each shipowner nationality code in the feed with its label."""
     return _decoded(spark, folder, "nacionalidade_armador", decode_nationality)
 
 
 def decode_movement_flags(spark, folder):
+    """Each cargo-movement flag in the feed as S or N."""
     return _decoded(spark, folder, "flag_mc_operacao_atracacao", decode_movement_flag)
 
 
 # --- quality ----------------------------------------------------------------
 
 def call_dedupe(spark, folder):
+    """The staged berthing rows with exact repeats removed."""
     return Q.dedupe_rows(stage(raw_calls(spark, folder)))
 
 
@@ -159,36 +171,44 @@ def call_upsert(spark, folder):
 
 
 def bad_row_quarantine(spark, folder):
+    """Write staged berthing rows with unusable ids or times to a quarantine table."""
     path = _out(spark, folder, "quarantine", "atracacao")
     Q.quarantine(stage(raw_calls(spark, folder))).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def column_quality_profile(spark, folder):
+    """Rows, NULLs, distinct and unparseable values of every raw column of both feeds."""
     return Q.column_quality_profile(raw_calls(spark, folder), raw_cargo(spark, folder))
 
 
 def orphan_cargo(spark, folder):
+    """Staged cargo rows whose call id is missing or matches no staged call."""
     return Q.orphan_cargo(carga(spark, folder), atracacao(spark, folder))
 
 
 def late_rows(spark, folder):
+    """Staged calls berthed in a year other than that of the file carrying them."""
     return Q.late_rows(stage(raw_calls(spark, folder)))
 
 
 def berth_overlaps(spark, folder):
+    """Pairs of calls whose stays at the same berth overlap, with the overlap in minutes."""
     return Q.berth_overlaps(atracacao(spark, folder))
 
 
 def port_state_conflicts(spark, folder):
+    """Ports and town names that the staged calls place in two or more states."""
     return Q.port_state_conflicts(atracacao(spark, folder))
 
 
 def edition_changes(spark, folder):
+    """Calls added, withdrawn or changed by each year's latest edition."""
     return Q.edition_changes(raw_calls(spark, folder))
 
 
 def negative_durations(spark, folder):
+    """Staged calls with at least one negative duration."""
     return Q.negative_durations(atracacao(spark, folder))
 
 
@@ -212,53 +232,65 @@ def wait_report(spark, folder, run_date: dt.date | None = None):
 
 
 def wait_report_by_port(spark, folder):
+    """The monthly wait-time report per reporting port, 2021-2023."""
     return R.wait_report_by_port(atracacao(spark, folder))
 
 
 def wait_report_state(spark, folder, states=("QL",)):
+    """The wait-time report kept to the given states (default QL)."""
     return R.wait_report(atracacao(spark, folder), states=list(states))
 
 
 def wait_report_prior_divisor(spark, folder):
+    """The wait-time report with the change divided by last year's count."""
     return R.wait_report(atracacao(spark, folder), divisor="prior")
 
 
 def wait_report_reference(spark, folder):
+    """The wait-time report with town-only and port-only joins and a twelve-row lag."""
     calls = atracacao(spark, folder)
     return R.wait_report_name_joins(calls, Dm.dim_location(calls), Dm.dim_port(calls))
 
 
 def lag_12_rows(spark, folder):
+    """The wait-time report compared with the row twelve places earlier in one global order."""
     return R.wait_report_twelve_rows(atracacao(spark, folder))
 
 
 def prior_year_month(spark, folder):
+    """Each monthly state-region row with the same month a year earlier."""
     return R.prior_year_month(atracacao(spark, folder))
 
 
 def yoy_difference(spark, folder):
+    """Change in monthly calls against the same month a year earlier."""
     return R.wait_report(atracacao(spark, folder)).select(
         "cod_uf", "regiao_hidrografica", "ano_atual", "mes_atual", "diferenca")
 
 
 def yoy_ratio(spark, folder):
+    """That change divided by the current month's calls."""
     return R.wait_report(atracacao(spark, folder)).select(
         "cod_uf", "regiao_hidrografica", "ano_atual", "mes_atual", "variacao_percentual")
 
 
 def report_preview(spark, folder):
+    """The first five report rows in chronological order, numbered."""
     return R.report_preview(R.wait_report(atracacao(spark, folder)))
 
 
 def monthly_totals(spark, folder):
+    """Monthly calls, waiting and berth minutes per state and region, all years."""
     return R.monthly_totals(atracacao(spark, folder))
 
 
 def filter_years(spark, folder, years=(2021, 2022, 2023)):
+    """Staged calls berthed in the given years."""
     return A.filter_years(atracacao(spark, folder), years)
 
 
 def latest_years(spark, folder, n: int = 3):
+    """The n latest berthing years present, ranked."""
     return A.latest_years(atracacao(spark, folder), n)
 
 
@@ -270,23 +302,28 @@ def _write_read(spark, df: DataFrame, path: str) -> DataFrame:
 
 
 def dim_port(spark, folder):
+    """Build and write the port dimension dim_porto."""
     return _write_read(spark, Dm.dim_port(atracacao(spark, folder)), _out(spark, folder, "dw", "dim_porto"))
 
 
 def dim_location(spark, folder):
+    """Build and write the location dimension dim_localizacao."""
     return _write_read(spark, Dm.dim_location(atracacao(spark, folder)),
                        _out(spark, folder, "dw", "dim_localizacao"))
 
 
 def dim_berth(spark, folder):
+    """Build and write the berth dimension dim_berco."""
     return _write_read(spark, Dm.dim_berth(atracacao(spark, folder)), _out(spark, folder, "dw", "dim_berco"))
 
 
 def dim_calendar(spark, folder):
+    """Build and write the calendar dimension dim_tempo."""
     return _write_read(spark, Dm.dim_calendar(atracacao(spark, folder)), _out(spark, folder, "dw", "dim_tempo"))
 
 
 def date_spine(spark, folder):
+    """One row per day between the earliest and latest berthing date."""
     return Dm.date_spine(atracacao(spark, folder))
 
 
@@ -309,32 +346,39 @@ def schema_conform(spark, folder):
 
 
 def date_bounds(spark, folder):
+    """Earliest and latest berthing time of the staged calls."""
     return Dm.date_bounds(atracacao(spark, folder))
 
 
 def fact_berthing(spark, folder):
+    """The berthing fact: staged calls with codes decoded and the state code kept."""
     return Fa.fact_berthing(atracacao(spark, folder))
 
 
 def fact_cargo(spark, folder):
+    """The cargo fact: staged cargo rows with their calls' attributes."""
     return Fa.fact_cargo(carga(spark, folder), atracacao(spark, folder))
 
 
 def join_cargo_berthing(spark, folder):
+    """Staged cargo rows paired with their calls, orphans kept."""
     return Fa.join_cargo_berthing(carga(spark, folder), atracacao(spark, folder))
 
 
 def join_calendar(spark, folder):
+    """Staged calls with the calendar day of their berthing."""
     calls = atracacao(spark, folder)
     return J.join_calendar(calls, Dm.dim_calendar(calls))
 
 
 def join_location(spark, folder):
+    """Staged calls with their location, keyed by town and state."""
     calls = atracacao(spark, folder)
     return J.join_location(calls, Dm.dim_location(calls))
 
 
 def join_port(spark, folder):
+    """Staged calls checked against the port dimension."""
     calls = atracacao(spark, folder)
     return J.join_port(calls, Dm.dim_port(calls))
 
@@ -381,50 +425,62 @@ def sql_views(spark, folder):
 # --- analytics --------------------------------------------------------------
 
 def port_monthly_traffic(spark, folder):
+    """Monthly calls, vessels, berth minutes and mean wait per port."""
     return A.port_monthly_traffic(atracacao(spark, folder))
 
 
 def distinct_vessels_approx(spark, folder):
+    """Calls and distinct vessels per port and berthing year."""
     return A.distinct_vessels(atracacao(spark, folder))
 
 
 def top_ports_by_wait(spark, folder):
+    """Per year 2021-2023, the ten ports with the longest mean wait."""
     return A.top_ports_by_wait(atracacao(spark, folder))
 
 
 def berth_utilisation(spark, folder):
+    """Monthly calls, berth minutes and occupancy per berth."""
     return A.berth_utilisation(atracacao(spark, folder))
 
 
 def vessel_turnaround(spark, folder):
+    """Hours between a vessel leaving one call and arriving for the next."""
     return A.vessel_turnaround(atracacao(spark, folder))
 
 
 def calls_by_operation(spark, folder):
+    """Yearly calls and mean stay by decoded operation and navigation type."""
     return A.calls_by_operation(Fa.fact_berthing(atracacao(spark, folder)))
 
 
 def wait_time_quantiles(spark, folder):
+    """Approximate median and 90th percentile wait per state and month, 2021-2023."""
     return A.wait_time_quantiles(atracacao(spark, folder))
 
 
 def cargo_monthly_tonnage(spark, folder):
+    """Monthly tonnage, TEU and rows per state of the call and direction."""
     return A.cargo_monthly_tonnage(carga(spark, folder), atracacao(spark, folder))
 
 
 def commodity_top_k(spark, folder):
+    """Per berthing year, the ten goods codes with the largest net tonnage."""
     return A.commodity_top_k(carga(spark, folder), atracacao(spark, folder))
 
 
 def route_flows(spark, folder):
+    """Cargo rows and gross tonnage per origin, destination and berthing year."""
     return A.route_flows(carga(spark, folder), atracacao(spark, folder))
 
 
 def container_teu_monthly(spark, folder):
+    """Monthly container TEU, boxes and empty share per port."""
     return A.container_teu_monthly(carga(spark, folder), atracacao(spark, folder))
 
 
 def cargo_tonnage_yoy(spark, folder):
+    """Monthly net tonnage per state against the same month a year earlier."""
     return A.cargo_tonnage_yoy(carga(spark, folder), atracacao(spark, folder))
 
 
@@ -451,18 +507,21 @@ def _landed(spark, folder):
 
 
 def archive_catalog(spark, folder):
+    """Landed archive versions awaiting extraction, with names derived from their paths."""
     from quayside.sources import archives as Ar
 
     return Ar.catalog(_landed(spark, folder))
 
 
 def dataset_routing(spark, folder):
+    """Archive versions of the berthing and cargo datasets with the table each loads."""
     from quayside.sources import archives as Ar
 
     return Ar.route_datasets(Ar.catalog(_landed(spark, folder)))
 
 
 def incremental_intake(spark, folder):
+    """Archive versions not yet recorded in the intake ledger."""
     from quayside.sources import archives as Ar
 
     return Ar.pending(Ar.catalog(_landed(spark, folder)), T.intake_ledger(spark, folder)).select(
@@ -483,6 +542,7 @@ def zip_extract(spark, folder):
 
 
 def header_drift_check(spark, folder):
+    """Each berthing and cargo archive member's header against the expected columns."""
     from quayside.plans.intake import expand
     from quayside.session import work_folder
     from quayside.sources import archives as Ar
