@@ -236,6 +236,38 @@ def cargo_tonnage_yoy(cargo: DataFrame, calls: DataFrame, years: Sequence[int] =
                     "prior_total", ratio.alias("change_ratio"))
 
 
+def call_cargo_summary(cargo: DataFrame, calls: DataFrame) -> DataFrame:
+    """One row per call: its cargo rows and gross, net and TEU totals (0 rows and NULL
+    totals for a call without cargo).  Cargo is summed per call id before the
+    join, so a call carrying a large share of the cargo is one row by then."""
+    sums = cargo.groupBy(F.col("id_atracacao").alias("_id")).agg(
+        F.count(F.lit(1)).alias("cargo_rows"), F.sum("peso_bruto").alias("peso_bruto_total"),
+        F.sum("peso_liquido").alias("peso_liquido_total"),
+        F.sum("qtd_TEU_movimentacao").cast("long").alias("teu_total"),
+    )
+    c = calls.select("id_atracacao", "cod_porto_informante", "dt_atracacao")
+    j = c.join(sums, c["id_atracacao"] == sums["_id"], "left")
+    return j.select("id_atracacao", "cod_porto_informante", "dt_atracacao",
+                    F.coalesce("cargo_rows", F.lit(0)).cast("long").alias("cargo_rows"),
+                    "peso_bruto_total", "peso_liquido_total", "teu_total")
+
+
+def port_rank_monthly(calls: DataFrame) -> DataFrame:
+    """Per berthing month, each port's rank by calls (1 = busiest, ties by port code)
+    and its rank in the previous calendar month (NULL when it had no calls then).
+
+    Ranking partitions by month, whose rows are ports, so no partition grows
+    with the call volume."""
+    per = _dated(calls).groupBy(*_year_month(), "cod_porto_informante").agg(F.count(F.lit(1)).alias("calls"))
+    w = Window.partitionBy("ano", "mes").orderBy(F.desc("calls"), F.asc("cod_porto_informante"))
+    ranked = per.withColumn("rank", F.row_number().over(w).cast("int"))
+    idx = month_index("ano", "mes")
+    prev = ranked.select(F.col("cod_porto_informante").alias("_p"), (idx + 1).alias("_idx"),
+                         F.col("rank").alias("prev_rank"))
+    out = ranked.join(prev, (F.col("cod_porto_informante") == F.col("_p")) & (idx == F.col("_idx")), "left")
+    return out.select("ano", "mes", "cod_porto_informante", "calls", "rank", "prev_rank")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the feeds, used to test the plans.
 
@@ -350,3 +382,25 @@ SELECT m.cod_uf_atracacao, m.ano_atracacao, m.mes_atracacao, m.peso_liquido_tota
             THEN (m.peso_liquido_total - p.peso_liquido_total) / p.peso_liquido_total END AS change_ratio
 FROM m LEFT JOIN m p ON p.cod_uf_atracacao = m.cod_uf_atracacao AND p.ano_atracacao = m.ano_atracacao - 1
   AND p.mes_atracacao = m.mes_atracacao"""
+
+CALL_CARGO_SUMMARY_SQL = f"""
+WITH {STAGED_CALLS_SQL},{STAGED_CARGO_SQL},
+sums AS (
+  SELECT id_atracacao, count(*) AS cargo_rows, sum(peso_bruto) AS peso_bruto_total,
+         sum(peso_liquido) AS peso_liquido_total, CAST(sum(qtd_TEU_movimentacao) AS BIGINT) AS teu_total
+  FROM carga GROUP BY id_atracacao)
+SELECT a.id_atracacao, a.cod_porto_informante, a.dt_atracacao, coalesce(s.cargo_rows, 0) AS cargo_rows,
+       s.peso_bruto_total, s.peso_liquido_total, s.teu_total
+FROM atracacao a LEFT JOIN sums s ON a.id_atracacao = s.id_atracacao"""
+
+PORT_RANK_MONTHLY_SQL = f"""
+WITH {STAGED_CALLS_SQL},
+per AS (
+  SELECT {_YM}, cod_porto_informante, count(*) AS calls FROM atracacao WHERE dt_atracacao IS NOT NULL
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY ano, mes ORDER BY calls DESC, cod_porto_informante ASC)
+                 AS INTEGER) AS rank FROM per)
+SELECT r.ano, r.mes, r.cod_porto_informante, r.calls, r.rank, p.rank AS prev_rank
+FROM ranked r LEFT JOIN ranked p ON p.cod_porto_informante = r.cod_porto_informante
+  AND p.ano * 12 + p.mes = r.ano * 12 + r.mes - 1"""

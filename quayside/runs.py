@@ -484,6 +484,16 @@ def cargo_tonnage_yoy(spark, folder):
     return A.cargo_tonnage_yoy(carga(spark, folder), atracacao(spark, folder))
 
 
+def call_cargo_summary(spark, folder):
+    """Per staged call: its cargo rows and gross, net and TEU totals."""
+    return A.call_cargo_summary(carga(spark, folder), atracacao(spark, folder))
+
+
+def port_rank_monthly(spark, folder):
+    """Per berthing month, each port's rank by calls and its rank the month before."""
+    return A.port_rank_monthly(atracacao(spark, folder))
+
+
 # --- snapshots ----------------------------------------------------------------
 
 def snapshot_sink(spark, folder):
