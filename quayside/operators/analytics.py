@@ -269,7 +269,7 @@ def port_rank_monthly(calls: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the feeds, used to test the plans.
+# Equivalent SQL (DuckDB dialect) over the feeds, used to test the plans.
 
 def _secs(c: str) -> str:
     return f"CAST(round({c} * 60) AS BIGINT)"

@@ -58,7 +58,7 @@ def dim_calendar(calls: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over port_calls, used to test the plans.
+# Equivalent SQL (DuckDB dialect) over port_calls, used to test the plans.
 
 
 DIM_PORT_SQL = f"WITH {STAGED_CALLS_SQL}\nSELECT DISTINCT cod_porto_informante, cod_uf FROM atracacao"

@@ -88,7 +88,7 @@ def durations_only(calls: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the feeds, used to test the plans.
+# Equivalent SQL (DuckDB dialect) over the feeds, used to test the plans.
 
 def _decode_case(col: str, labels: dict[str, str]) -> str:
     cases = " ".join("WHEN {} = '{}' THEN '{}'".format(col, k, v.replace("'", "''")) for k, v in labels.items())

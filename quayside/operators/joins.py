@@ -58,7 +58,7 @@ def join_port(calls: DataFrame, ports: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over port_calls, used to test the plans.
+# Equivalent SQL (DuckDB dialect) over port_calls, used to test the plans.
 
 JOIN_CALENDAR_SQL = f"""
 WITH {STAGED_CALLS_SQL},{CALENDAR_CTE_SQL}

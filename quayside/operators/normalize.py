@@ -73,7 +73,7 @@ def normalize_cargo(cargo: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the same typing, used to test the plans.
+# Equivalent SQL (DuckDB dialect) for the same typing, used to test the plans.
 # Each constant is a list of CTEs over the raw tables port_calls and
 # cargo_moves; queries append their own CTEs and final SELECT.
 

@@ -248,7 +248,7 @@ def report_preview(report: DataFrame, n: int = 5) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over port_calls, used to test the plans.
+# Equivalent SQL (DuckDB dialect) over port_calls, used to test the plans.
 
 
 _SECONDS = "CAST(round({c} * 60) AS BIGINT)"
@@ -349,7 +349,7 @@ LAG_12_ROWS_SQL = _lag_sql(f"""
 SELECT cod_uf, regiao_hidrografica, ano_atual, mes_atual, qtd_atracacoes, tempo_espera_atracacao,
        tempo_atracado FROM ({WAIT_REPORT_SQL}) r""")
 
-WAIT_REPORT_REFERENCE_SQL = f"""
+WAIT_REPORT_NAME_JOINS_SQL = f"""
 WITH {STAGED_CALLS_SQL},
 loc AS (SELECT DISTINCT municipio, cod_uf, nome_uf, regiao_hidrografica FROM atracacao),
 port AS (SELECT DISTINCT cod_porto_informante, cod_uf FROM atracacao),

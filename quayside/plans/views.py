@@ -28,7 +28,7 @@ def register_views(spark: SparkSession, stage_root: str, warehouse_root: str,
     return names
 
 
-# Reference SQL (DuckDB dialect): the row count of every registered view.
+# Equivalent SQL (DuckDB dialect): the row count of every registered view.
 SQL_VIEWS_SQL = f"""
 WITH {STAGED_CALLS_SQL},{STAGED_CARGO_SQL}
 SELECT 'atracacao' AS view_name, (SELECT count(*) FROM atracacao) AS rows

@@ -246,7 +246,7 @@ def wait_report_prior_divisor(spark, folder):
     return R.wait_report(atracacao(spark, folder), divisor="prior")
 
 
-def wait_report_reference(spark, folder):
+def wait_report_name_joins(spark, folder):
     """The wait-time report with town-only and port-only joins and a twelve-row lag."""
     calls = atracacao(spark, folder)
     return R.wait_report_name_joins(calls, Dm.dim_location(calls), Dm.dim_port(calls))

@@ -1,7 +1,7 @@
 """Column lists and declared schemas of the feeds and the tables built from them.
 
 Raw names are the feed headers in lower-case ASCII.  Typed names are the
-data contract of the stage, warehouse and report tables and keep the
+published names of the stage, warehouse and report tables and keep the
 Portuguese names the feeds' users know.
 """
 

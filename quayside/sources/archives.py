@@ -254,7 +254,7 @@ def widest_header(lines: DataFrame) -> int:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over landed_archives and intake_ledger.
+# Equivalent SQL (DuckDB dialect) over landed_archives and intake_ledger.
 
 _NAME_SQL = "lower(regexp_extract(path, '([^/]*)$', 1))"
 _CATALOG_CTE_SQL = f"""

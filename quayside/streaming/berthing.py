@@ -87,12 +87,12 @@ def start_monthly_totals(spark: SparkSession, landing: str, result: str, checkpo
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-# Reference SQL (DuckDB dialect): every feed row typed, with its file year and publication.
+# Equivalent SQL (DuckDB dialect): every feed row typed, with its file year and publication.
 STREAM_BERTHING_INTAKE_SQL = f"""
 WITH {typed_calls_cte("typed", "port_calls")}
 SELECT {ATRACACAO_COLUMNS_SQL}, file_year, timezone('UTC', published_at) AS published_at FROM typed"""
 
-# Reference SQL (DuckDB dialect): monthly calls and waiting minutes per state over the stage.
+# Equivalent SQL (DuckDB dialect): monthly calls and waiting minutes per state over the stage.
 STREAM_MONTHLY_TOTALS_SQL = f"""
 WITH {STAGED_CALLS_SQL}
 SELECT CAST(year(dt_atracacao) AS INTEGER) AS ano, CAST(month(dt_atracacao) AS INTEGER) AS mes, cod_uf,

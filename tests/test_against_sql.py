@@ -1,4 +1,4 @@
-"""Every job that reference SQL can state gives the same rows as that SQL.
+"""Every job that SQL can state gives the same rows as that SQL.
 
 The SQL runs in DuckDB over the same tables; rows are compared as multisets,
 doubles to six decimal places.  The odd tables add NULLs, repeated rows and
@@ -54,7 +54,7 @@ CASES = {
     "wait_report_state": (runs.wait_report_state, R.WAIT_REPORT_STATE_SQL),
     "wait_report_prior_divisor": (runs.wait_report_prior_divisor, R.WAIT_REPORT_PRIOR_DIVISOR_SQL),
     "wait_report_by_port": (runs.wait_report_by_port, R.WAIT_REPORT_BY_PORT_SQL),
-    "wait_report_reference": (runs.wait_report_reference, R.WAIT_REPORT_REFERENCE_SQL),
+    "wait_report_name_joins": (runs.wait_report_name_joins, R.WAIT_REPORT_NAME_JOINS_SQL),
     "lag_12_rows": (runs.lag_12_rows, R.LAG_12_ROWS_SQL),
     "prior_year_month": (runs.prior_year_month, R.PRIOR_YEAR_MONTH_SQL),
     "yoy_difference": (runs.yoy_difference, R.YOY_DIFFERENCE_SQL),
