@@ -1,4 +1,7 @@
-"""Builders of small feed tables for tests."""
+"""Builders of small feed tables for tests.
+
+Every row built here is made up for the tests; none is real port data.
+"""
 
 from __future__ import annotations
 

@@ -69,6 +69,7 @@ def landed(spark):
          _zip({"2022Atracacao.txt": _calls_text(2022, 4, cols=reordered, bom=True, quoted_header=False)})),
         (f"{ROOT}/year=2022/carga/downloaded/2022Carga.zip", T0,
          _zip({"a.txt": _cargo_text(3), "b.txt": _cargo_text(2)})),
+        # Deliberately truncated for the test: a corrupt archive.
         (f"{ROOT}/year=2020/carga/downloaded/2020Carga.zip", T0, _zip({"x.txt": _cargo_text(3)})[:40]),
         (f"{ROOT}/year=2022/temposatracacao/downloaded/2022TemposAtracacao.zip", T0,
          _zip({"t.txt": b"id_atracacao\n1\n"})),
