@@ -181,7 +181,10 @@ def archive_lines(versions: DataFrame, batch_rows: int = 8192) -> DataFrame:
     Output follows ``LINES_SCHEMA``: a line_number 0 row per member holding its
     header, then one row per non-empty data line numbered from 1, and one row
     with ``error`` for each unreadable archive.  ZIPs cannot be split, so an
-    archive is one unit of work; archives spread over the scan's tasks."""
+    archive is one unit of work; archives spread over the scan's tasks.  Input
+    batches reaching Python are capped in bytes by
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), and
+    output batches hold at most ``batch_rows`` lines."""
     src = versions.select("path", "modificationTime", "content")
     return src.mapInArrow(_zip_lines_fn(batch_rows), LINES_SCHEMA)
 
