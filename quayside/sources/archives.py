@@ -151,12 +151,15 @@ def _zip_lines_fn(batch_rows: int):
                     if info.is_dir():
                         continue
                     with archive.open(info) as fh:
-                        text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="")
                         header, n = None, 0
-                        for raw in text:
-                            line = raw.rstrip("\r\n")
+                        for raw in fh:
+                            if raw.endswith(b"\r\n"):
+                                raw = raw[:-2]
+                            elif raw.endswith(b"\n"):
+                                raw = raw[:-1]
+                            line = raw.decode("utf-8", errors="replace")
                             if header is None:
-                                header = line.lstrip("\ufeff")
+                                header = line[1:] if line.startswith("\ufeff") else line
                                 add(path, mtime, info.filename, header, 0, None, None)
                                 continue
                             if line == "":

@@ -157,3 +157,11 @@ def test_full_refresh_reports_on_the_latest_years(spark, landed, scratch_dir):
     assert spark.read.parquet(os.path.join(scratch_dir, "intake_ledger")).count() == 3
     # Call ids 100-103 appear in both years' files, so each cargo row pairs with two calls.
     assert spark.read.parquet(os.path.join(scratch_dir, "dw/cargas_fato")).count() == 10
+
+
+def test_lines_lose_exactly_one_line_ending(spark):
+    text = b"\xef\xbb\xbfa;b\r\nx\r;1\r\n\r\ny;2\n\nz;3"
+    landed = _landed(spark, [(f"{ROOT}/year=2021/atracacao/downloaded/2021Atracacao.zip", T0, _zip({"m.txt": text}))])
+    lines = Ar.archive_lines(Ar.catalog(landed, with_content=True)).orderBy("line_number").collect()
+    assert lines[0]["header"] == "a;b" and lines[0]["line_number"] == 0
+    assert [(r["line_number"], r["line"]) for r in lines[1:]] == [(1, "x\r;1"), (2, "y;2"), (3, "z;3")]
