@@ -77,13 +77,17 @@ def write_stage_text(lines: DataFrame, loaded: DataFrame, stage_root: str) -> No
         loaded.select("path", "modificationTime", "year", "dataset"), ["path", "modificationTime"], "left_semi"
     ).withColumn("source", source_key("path"))
     groups = loaded.select("year", "dataset").distinct().collect()
-    for g in groups:
-        cols = Ar.DATASET_COLUMNS[g["dataset"]]
-        part = keyed.where((Ar.path_year(F.col("path")) == g["year"]) & (Ar.path_dataset(F.col("path")) == g["dataset"]))
+
+    def write_group(year: int, dataset: str) -> None:
+        cols = Ar.DATASET_COLUMNS[dataset]
+        part = keyed.where((Ar.path_year(F.col("path")) == year) & (Ar.path_dataset(F.col("path")) == dataset))
         parsed = Ar.parse_members(part, cols, width).withColumn("source", source_key("path")).select(*cols, "source")
         (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("header", True).option("sep", ";").partitionBy("source")
-         .csv(f"{stage_root.rstrip('/')}/year={g['year']}/{g['dataset']}"))
+         .csv(f"{stage_root.rstrip('/')}/year={year}/{dataset}"))
+
+    run_together({f"{g['year']}/{g['dataset']}": (lambda y=g["year"], d=g["dataset"]: write_group(y, d))
+                  for g in groups})
 
 
 def append_ledger(spark: SparkSession, loaded: DataFrame, ledger_path: str, run_id: str,
