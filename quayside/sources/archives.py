@@ -97,12 +97,13 @@ def pending(catalogued: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def latest_per_path(versions: DataFrame) -> DataFrame:
-    """The latest modificationTime of each path (one row per path).  Versions per
-    path are a handful, so the max is a small aggregate joined back."""
+    """The latest version of each path (one row per path; listed copies of a version
+    count once).  Versions per path are a handful, so the max is a small
+    aggregate joined back."""
     latest = versions.groupBy(F.col("path").alias("_p")).agg(F.max("modificationTime").alias("_t"))
     return versions.join(
         latest, (F.col("path") == F.col("_p")) & (F.col("modificationTime") == F.col("_t")), "left_semi"
-    )
+    ).dropDuplicates(["path", "modificationTime"])
 
 
 def _zip_lines_fn(batch_rows: int):
