@@ -96,13 +96,14 @@ def berth_utilisation(calls: DataFrame) -> DataFrame:
 def vessel_turnaround(calls: DataFrame) -> DataFrame:
     """For each vessel visit with a predecessor: the hours from leaving the previous
     call to arriving for this one.  Visits are ordered per vessel by berthing
-    time, then call id, arrival and unberthing.
+    time, then call id, arrival, unberthing and port.
 
     A segmented lag, so no vessel's whole history meets in one task: visits
     are ordered within (vessel, berthing day); the first visit of a day takes
     as predecessor the last visit of the vessel's previous active day, found
     by a window over one row per vessel and day."""
-    order = ["dt_atracacao", "id_atracacao", "dt_chegada", "dt_desatracacao"]
+    # The port breaks ties between otherwise equal visits, so the order is total.
+    order = ["dt_atracacao", "id_atracacao", "dt_chegada", "dt_desatracacao", "cod_porto_informante"]
     visits = calls.where(F.col("cod_IMO").isNotNull() & F.col("dt_atracacao").isNotNull()).select(
         "cod_IMO", "id_atracacao", "cod_porto_informante", "dt_chegada", "dt_atracacao", "dt_desatracacao"
     ).distinct().withColumn("_day", F.to_date("dt_atracacao"))
@@ -115,7 +116,7 @@ def vessel_turnaround(calls: DataFrame) -> DataFrame:
         F.lag("dt_desatracacao").over(in_day).alias("_prev_end"),
     )
     last = visits.groupBy("cod_IMO", "_day").agg(
-        F.max(F.struct(*order, "cod_porto_informante")).alias("_last")
+        F.max(F.struct(*order)).alias("_last")
     )
     by_day = Window.partitionBy("cod_IMO").orderBy("_day")
     prev_day = last.select("cod_IMO", "_day", F.lag("_last").over(by_day).alias("_prev_day"))
@@ -328,7 +329,7 @@ o AS (
          lag(dt_desatracacao) OVER w AS prev_end, row_number() OVER w AS rn
   FROM visits
   WINDOW w AS (PARTITION BY cod_IMO ORDER BY dt_atracacao ASC NULLS FIRST, id_atracacao ASC NULLS FIRST,
-               dt_chegada ASC NULLS FIRST, dt_desatracacao ASC NULLS FIRST))
+               dt_chegada ASC NULLS FIRST, dt_desatracacao ASC NULLS FIRST, cod_porto_informante ASC NULLS FIRST))
 SELECT cod_IMO, id_atracacao, cod_porto_informante, prev_id_atracacao, prev_cod_porto,
        CAST(date_diff('second', prev_end, dt_chegada) AS DOUBLE) / 3600 AS gap_hours
 FROM o WHERE rn > 1"""

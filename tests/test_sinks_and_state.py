@@ -192,7 +192,7 @@ def test_turnaround_matches_a_per_vessel_scan(spark):
     want = []
     for vessel, visits in by_vessel.items():
         visits.sort(key=lambda r: (r["dt_atracacao"], r["id_atracacao"], r["dt_chegada"] or low,
-                                   r["dt_desatracacao"] or low))
+                                   r["dt_desatracacao"] or low, r["cod_porto_informante"] or ""))
         for prev, cur in zip(visits, visits[1:]):
             gap = None
             if cur["dt_chegada"] is not None and prev["dt_desatracacao"] is not None:
