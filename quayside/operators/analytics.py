@@ -253,6 +253,22 @@ def call_cargo_summary(cargo: DataFrame, calls: DataFrame) -> DataFrame:
                     "peso_bruto_total", "peso_liquido_total", "teu_total")
 
 
+def commodity_berth_time(cargo: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per berthing year and goods code: the calls carrying that code and their mean
+    time at berth in minutes (non-NULL values, NULL if none).
+
+    Cargo is reduced to distinct (call id, goods code) pairs before the join,
+    so a call with many cargo rows of one code counts once and a hot call
+    is a handful of rows by the time it meets the calls."""
+    pairs = cargo.where(F.col("cod_mercadoria").isNotNull()).select(
+        F.col("id_atracacao").alias("_id"), "cod_mercadoria").distinct()
+    c = _dated(calls).select("id_atracacao", F.year("dt_atracacao").alias("ano"), "tempo_atracado")
+    j = pairs.join(c, pairs["_id"] == c["id_atracacao"], "inner")
+    return j.groupBy("ano", "cod_mercadoria").agg(
+        F.count(F.lit(1)).alias("calls"), mean_minutes("tempo_atracado").alias("mean_berth_minutes")
+    )
+
+
 def port_rank_monthly(calls: DataFrame) -> DataFrame:
     """Per berthing month, each port's rank by calls (1 = busiest, ties by port code)
     and its rank in the previous calendar month (NULL when it had no calls then).
@@ -405,3 +421,12 @@ ranked AS (
 SELECT r.ano, r.mes, r.cod_porto_informante, r.calls, r.rank, p.rank AS prev_rank
 FROM ranked r LEFT JOIN ranked p ON p.cod_porto_informante = r.cod_porto_informante
   AND p.ano * 12 + p.mes = r.ano * 12 + r.mes - 1"""
+
+COMMODITY_BERTH_TIME_SQL = f"""
+WITH {STAGED_CALLS_SQL},{STAGED_CARGO_SQL},
+pairs AS (SELECT DISTINCT id_atracacao, cod_mercadoria FROM carga WHERE cod_mercadoria IS NOT NULL)
+SELECT CAST(year(a.dt_atracacao) AS INTEGER) AS ano, p.cod_mercadoria, count(*) AS calls,
+       {_mean_sql('a.tempo_atracado')} AS mean_berth_minutes
+FROM pairs p JOIN atracacao a ON p.id_atracacao = a.id_atracacao
+WHERE a.dt_atracacao IS NOT NULL
+GROUP BY ALL"""

@@ -489,6 +489,11 @@ def call_cargo_summary(spark, folder):
     return A.call_cargo_summary(carga(spark, folder), atracacao(spark, folder))
 
 
+def commodity_berth_time(spark, folder):
+    """Per berthing year and goods code: calls carrying it and their mean time at berth."""
+    return A.commodity_berth_time(carga(spark, folder), atracacao(spark, folder))
+
+
 def port_rank_monthly(spark, folder):
     """Per berthing month, each port's rank by calls and its rank the month before."""
     return A.port_rank_monthly(atracacao(spark, folder))

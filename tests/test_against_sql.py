@@ -86,6 +86,7 @@ CASES = {
     "container_teu_monthly": (runs.container_teu_monthly, A.CONTAINER_TEU_MONTHLY_SQL),
     "cargo_tonnage_yoy": (runs.cargo_tonnage_yoy, A.CARGO_TONNAGE_YOY_SQL),
     "call_cargo_summary": (runs.call_cargo_summary, A.CALL_CARGO_SUMMARY_SQL),
+    "commodity_berth_time": (runs.commodity_berth_time, A.COMMODITY_BERTH_TIME_SQL),
     "port_rank_monthly": (runs.port_rank_monthly, A.PORT_RANK_MONTHLY_SQL),
     "archive_catalog": (runs.archive_catalog, Ar.ARCHIVE_CATALOG_SQL),
     "dataset_routing": (runs.dataset_routing, Ar.DATASET_ROUTING_SQL),
