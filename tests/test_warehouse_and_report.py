@@ -133,3 +133,51 @@ def test_written_tables_have_their_declared_schemas(spark):
     for name, cols in got.items():
         want = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(DECLARED[name].fields)]
         assert sorted(cols) == want, name
+
+
+def test_edition_changes_compare_the_two_latest_editions(spark):
+    from quayside.operators.quality import edition_changes
+
+    first, second, third = (PUBLISHED - dt.timedelta(days=d) for d in (300, 200, 0))
+    rows = [
+        call_row(id_atracacao="gone", file_year=2023, published_at=second),
+        call_row(id_atracacao="same", file_year=2023, published_at=second, berco="A"),
+        call_row(id_atracacao="same", file_year=2023, published_at=third, berco="A"),
+        call_row(id_atracacao="same", file_year=2023, published_at=third, berco="A"),
+        call_row(id_atracacao="edit", file_year=2023, published_at=second, berco="A"),
+        call_row(id_atracacao="edit", file_year=2023, published_at=third, berco="B"),
+        call_row(id_atracacao="new", file_year=2023, published_at=third),
+        call_row(id_atracacao="old", file_year=2023, published_at=first),
+        call_row(id_atracacao="solo", file_year=2022, published_at=first),
+    ]
+    got = {(r["file_year"], r["id_atracacao"]): r["change"] for r in edition_changes(calls_df(spark, rows)).collect()}
+    assert got == {(2023, "gone"): "withdrawn", (2023, "edit"): "changed", (2023, "new"): "added"}
+
+
+def test_quarantine_takes_the_first_reason_that_applies(spark):
+    from quayside.operators.quality import quarantine
+
+    good = "10/03/2022 10:00:00"
+    rows = [
+        call_row(id_atracacao="12a", data_atracacao="bad"),
+        call_row(id_atracacao="１２", data_atracacao=good),
+        call_row(id_atracacao="7", data_atracacao="31/02/2022 10:00:00"),
+        call_row(id_atracacao="8", data_atracacao=good, data_chegada="2022-03-10 08:00:00"),
+        call_row(id_atracacao="9", data_atracacao=good, data_desatracacao="n/a"),
+        call_row(id_atracacao="10", data_atracacao=good, data_chegada=None, data_desatracacao=None),
+    ]
+    got = {r["id_atracacao"]: r["reason"] for r in quarantine(calls_df(spark, rows)).collect()}
+    assert got == {"12a": "bad_id", "１２": "bad_id", "7": "bad_berthing_time", "8": "bad_timestamp",
+                   "9": "bad_timestamp"}
+
+
+def test_state_conflicts_compare_text_exactly(spark):
+    from quayside.operators.quality import port_state_conflicts
+
+    rows = [call_row(id_atracacao="1", cd_tup="ZZAAA", municipio="Itamo", sg_uf="QA"),
+            call_row(id_atracacao="2", cd_tup="ZZAAA", municipio="ITAMO", sg_uf="QB"),
+            call_row(id_atracacao="3", cd_tup="ZZAAA", municipio="Itamo", sg_uf=None),
+            call_row(id_atracacao="4", cd_tup="ZZBBB", municipio="Itamo", sg_uf="QC")]
+    got = {(r["kind"], r["value"]): (r["states"], r["calls"])
+           for r in port_state_conflicts(_calls(spark, rows)).collect()}
+    assert got == {("port", "ZZAAA"): (["QA", "QB"], 3), ("municipio", "Itamo"): (["QA", "QC"], 3)}
