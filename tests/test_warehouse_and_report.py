@@ -194,3 +194,25 @@ def test_explicit_hot_id_split_gives_the_same_cargo_fact(spark):
     split = Fa.fact_cargo(cargo, calls, hot_rows=200)
     assert split.columns == plain.columns
     assert rows_of(split) == rows_of(plain)
+
+
+def test_loads_append_their_counts_to_an_audit_table(spark, scratch_dir):
+    import os
+
+    from quayside import runs
+    from quayside.plans.stage_load import stage_load
+    from quayside.plans.warehouse import warehouse_build
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    calls_feed, cargo_feed = runs.raw_calls(spark, folder), runs.raw_cargo(spark, folder)
+    stage_root, dw = os.path.join(scratch_dir, "stage"), os.path.join(scratch_dir, "dw")
+    first = {(r[0], r[1]): r[2] for r in stage_load(spark, calls_feed, cargo_feed, stage_root).collect()}
+    stage_load(spark, calls_feed, cargo_feed, stage_root)
+    audit = spark.read.parquet(os.path.join(stage_root, "_load_audit"))
+    assert audit.count() == 2 * len(first)
+    assert spark.read.parquet(os.path.join(stage_root, "atracacao")).count() == sum(
+        n for (t, _), n in first.items() if t == "atracacao")
+    built = warehouse_build(spark, spark.read.parquet(os.path.join(stage_root, "atracacao")),
+                            spark.read.parquet(os.path.join(stage_root, "carga")), dw)
+    assert spark.read.parquet(os.path.join(dw, "_load_audit")).count() == built.count() == 6
