@@ -9,10 +9,12 @@ threshold ``t``.  The exact search goes through four narrowing steps:
    links with nothing; most texts end here.
 3. Shingles that occur in exactly the same sets become one weighted term, which
    shortens the inverted lists without losing an overlap.
-4. Sets meet at the terms of their rarest ``1 - t`` part, one of which every linked
-   pair shares.  There DivideSkip finds each set's partners: short inverted lists
-   are heap-merged, the long ones are only probed by binary search for the
-   candidates, and those that reach the required overlap are linked.
+4. Every linked pair shares one of the terms that make up the rarest ``1 - t`` part
+   of either set.  Sets meet at the home of these terms, which is the smallest set
+   that has the term, so that copies of one text meet in few places.  There
+   DivideSkip finds each set's partners: short inverted lists are heap-merged, the
+   long ones are only probed by binary search for the candidates, and those that
+   reach the required overlap are linked.
 
 Each meeting place returns a spanning forest of its links, never all pairs;
 connected components of these links are the groups.
@@ -22,8 +24,10 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +40,15 @@ from quayside.llm.membership import bit_map, may_hold
 from quayside.session import work_folder
 
 #: Bytes of text whose shingles make up one hash range of the index, on average.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 10 << 20
 #: Bytes kept of a shingle hash within its range; enough to tell apart all shingles of a range.
 KEPT = 5
 #: Sets of one term that a single task compares; longer lists are compared block by block.
 BLOCK = 20_000
+#: Sets that all others are compared with before the search proper.
+LEADING = 16
+#: Bytes of set contents that leave a task at a time.
+CHUNK = 4 << 20
 
 
 def set_ids(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -156,11 +164,13 @@ def _required(n: int, m: int, t: float) -> float:
 
 
 def link_group(sets: list[tuple[int, int, np.ndarray, np.ndarray]], t: float) -> list[tuple[int, int]]:
-    """A spanning forest of the links among some sets: pairs of set ids.
+    """Links that connect all linked sets of some sets: a spanning forest, as pairs of set ids.
 
-    Each set is its id, its size, its terms and their weights.  Every set in turn
-    searches those before it, from small to large."""
-    sets = sorted(sets, key=lambda s: (s[1], s[0]))
+    Each set is its id, its size, its terms and their weights.  Comparing with a
+    few leading sets joins most copies of one text; only sets outside the largest
+    group so far then search all others, so no link is missed."""
+    sizes = [size for _, size, _, _ in sets]
+    terms = [dict(zip(a.tolist(), w.tolist())) for _, _, a, w in sets]
     root = list(range(len(sets)))
 
     def top(i: int) -> int:
@@ -169,37 +179,54 @@ def link_group(sets: list[tuple[int, int, np.ndarray, np.ndarray]], t: float) ->
             i = root[i]
         return i
 
-    lists: dict[int, list[int]] = defaultdict(list)
-    for i, (_, size, terms, weights) in enumerate(sets):
-        terms, weights = terms.tolist(), weights.tolist()
-        found = sorted(((len(lists[a]), a, w) for a, w in zip(terms, weights) if a in lists), reverse=True)
-        least = t * size - 1e-9  # of any partner, whose size is at least t * size
-        if found and sum(w for _, _, w in found) >= least:
-            # Long lists are set aside as long as a partner must still appear in a short one.
-            aside, n_long = 0, 0
-            while n_long < len(found) and aside + found[n_long][2] < least:
-                aside += found[n_long][2]
-                n_long += 1
-            short = [[(j, w) for j in lists[a]] for _, a, w in found[n_long:]]
-            overlap, last = 0, -1
-            for j, w in heapq.merge(*short, [(len(sets), 0)]):
-                if j != last:
-                    if last >= 0 and overlap + aside >= least and top(last) != top(i):
-                        need = _required(size, sets[last][1], t)
-                        for _, a, more in found[:n_long]:
-                            at = bisect_left(lists[a], last)
-                            if at < len(lists[a]) and lists[a][at] == last:
-                                overlap += more
-                        if overlap >= need:
-                            low, high = sorted((top(last), top(i)))
-                            root[high] = low
-                    overlap, last = 0, j
-                overlap += w
-        for a in terms:
-            lists[a].append(i)
+    leading: list[int] = []
+    for i, own in enumerate(terms):
+        for j in leading:
+            need = _required(sizes[i], sizes[j], t)
+            if min(sizes[i], sizes[j]) >= need and top(i) != top(j) and sum(
+                    w for a, w in own.items() if a in terms[j]) >= need:
+                root[top(i)] = top(j)
+        if top(i) == i and len(leading) < LEADING:
+            leading.append(i)
+
+    groups = Counter(map(top, range(len(sets))))
+    largest, n = groups.most_common(1)[0]
+    if n < len(sets):
+        lists: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for i, own in enumerate(terms):
+            for a, w in own.items():
+                lists[a].append((i, w))
+        for i in [i for i in range(len(sets)) if top(i) != top(largest)]:
+            for j in _partners(i, sizes, terms[i], lists, t, lambda j, i=i: top(i) != top(j)):
+                root[top(i)] = top(j)
     return [(sets[i][0], sets[top(i)][0]) for i in range(len(sets)) if top(i) != i]
 
 
+def _partners(i: int, sizes: list[int], own: dict[int, int], lists: dict[int, list[tuple[int, int]]], t: float,
+              wanted: Callable[[int], bool]) -> Iterator[int]:
+    """The wanted sets that reach the required overlap with set ``i`` (DivideSkip)."""
+    least = t * sizes[i] - 1e-9  # of any partner, whose size is at least t times this one's
+    found = sorted(((len(lists[a]), a, w) for a, w in own.items() if len(lists[a]) > 1), reverse=True)
+    if sum(w for _, _, w in found) < least:
+        return
+    # Long lists are set aside as long as a partner must still appear in a short one.
+    aside, n_long = 0, 0
+    while n_long < len(found) and aside + found[n_long][2] < least:
+        aside += found[n_long][2]
+        n_long += 1
+    for j, same in groupby(heapq.merge(*(lists[a] for _, a, _ in found[n_long:])), itemgetter(0)):
+        overlap = sum(w for _, w in same)
+        need = _required(sizes[i], sizes[j], t)
+        if j == i or overlap + aside < need or not wanted(j):
+            continue
+        for _, a, w in found[:n_long]:
+            at = bisect_left(lists[a], (j,))
+            if at < len(lists[a]) and lists[a][at][0] == j:
+                overlap += w
+        if overlap >= need:
+            yield j
+
+
 def meeting_terms(size: int, counts: np.ndarray, terms: np.ndarray, weights: np.ndarray, t: float) -> np.ndarray:
     """Places of the rarest terms, of which every partner of the set has at least one."""
     order = np.lexsort((terms, counts))
@@ -211,35 +238,42 @@ def _links(spark: SparkSession, sets: DataFrame, t: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all linked sets; ``sets`` has ``set_id``, ``size`` and ``hashes``."""
     entries = sets.select("set_id", "size", F.explode("hashes").alias("hash"))
     term = F.bit_xor(F.xxhash64("set_id"))
-    terms = entries.groupBy("hash").agg(term.alias("term"), F.count("*").alias("sets")).where("sets > 1")
+    terms = entries.groupBy("hash").agg(
+        term.alias("term"), F.count("*").alias("sets"), F.min("set_id").alias("home")).where("sets > 1")
     vectors = (
-        entries.join(terms, "hash").groupBy("set_id", "size", "term", "sets").agg(F.count("*").alias("weight"))
-        .groupBy("set_id", "size").agg(F.collect_list(F.struct("term", "sets", "weight")).alias("terms"))
+        entries.join(terms, "hash").groupBy("set_id", "size", "term", "sets", "home").agg(F.count("*").cast("int").alias("weight"))
+        .groupBy("set_id", "size").agg(F.collect_list(F.struct("term", "sets", "weight", "home")).alias("terms"))
     )
     kinds = "meet long, block int, other int, set_id long, size long, terms binary, weights binary"
     names = ["meet", "block", "other", "set_id", "size", "terms", "weights"]
+    schema = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+
+    def places(own: int, counts: np.ndarray, terms: np.ndarray, homes: np.ndarray) -> set[tuple[int, int, int]]:
+        found = {(home, 0, 0) for home in homes[counts <= BLOCK].tolist()}
+        for term, n in zip(terms[counts > BLOCK].tolist(), counts[counts > BLOCK].tolist()):
+            blocks = -(-n // BLOCK)
+            found |= {(term, *sorted((own % blocks, other))) for other in range(blocks)}
+        return found
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, held = [], 0
         for batch in batches:
-            out: dict[str, list] = {n: [] for n in names}
             lists = batch.column("terms")
-            flat = lists.flatten()
-            term, sets_of, weight = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+            term, sets_of, weight, home = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(4))
             ends = np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
             for i, (own, size) in enumerate(zip(batch.column("set_id").to_pylist(), batch.column("size").to_pylist())):
-                a, b = ends[i], ends[i + 1]
-                if weight[a:b].sum() < t * size - 1e-9:
+                mine = slice(ends[i], ends[i + 1])
+                if weight[mine].sum() < t * size - 1e-9:
                     continue
-                packed = (own, size, term[a:b].tobytes(), weight[a:b].tobytes())
-                for j in meeting_terms(size, sets_of[a:b], term[a:b], weight[a:b], t).tolist():
-                    blocks = -(-int(sets_of[a + j]) // BLOCK)
-                    mine = own % blocks
-                    for other in range(blocks):
-                        for n, v in zip(names, (int(term[a + j]), min(mine, other), max(mine, other), *packed)):
-                            out[n].append(v)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out[n], kind) for n, kind in zip(
-                    names, [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()])], names)
+                at = meeting_terms(size, sets_of[mine], term[mine], weight[mine], t)
+                packed = (own, size, term[mine].tobytes(), weight[mine].tobytes())
+                for place in places(own, sets_of[mine][at], term[mine][at], home[mine][at]):
+                    out.append((*place, *packed))
+                    held += len(packed[2]) + len(packed[3])
+                    if held > CHUNK:
+                        yield _rows(out, names, schema)
+                        out, held = [], 0
+        yield _rows(out, names, schema)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, group = None, []
@@ -250,17 +284,17 @@ def _links(spark: SparkSession, sets: DataFrame, t: float) -> DataFrame:
                 if (meet, block, other) != place:
                     found += link_group(group, t) if len(group) > 1 else []
                     place, group = (meet, block, other), []
-                group.append((own, size, np.frombuffer(terms_of, np.int64), np.frombuffer(weights, np.int64)))
-            yield _edges(found)
-        yield _edges(link_group(group, t) if len(group) > 1 else [])
+                group.append((own, size, np.frombuffer(terms_of, np.int64), np.frombuffer(weights, np.int32)))
+            yield _rows(found, ["a", "b"], [pa.int64()] * 2)
+        yield _rows(link_group(group, t) if len(group) > 1 else [], ["a", "b"], [pa.int64()] * 2)
 
     where = ["meet", "block", "other"]
     rows = vectors.mapInArrow(placed, kinds)
     return rows.repartition(*where).sortWithinPartitions(*where).mapInArrow(linked, "a long, b long").distinct()
 
 
-def _edges(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+def _rows(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
 
 
 def near_copy_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text",
