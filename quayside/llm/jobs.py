@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, decontamination, near_copies, quality, repeated_lines, sharding, toxicity, urls
+from quayside.llm import (
+    bpe, decontamination, language_model, near_copies, quality, repeated_lines, sharding, toxicity, urls, word_baseline,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,6 +40,16 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, and that of its words by frequency alone; fold 2 of 7 is held out from training."""
+    docs = _table(spark, folder, "documents")
+    held_out = fold("doc_id", 7) == 2
+    training = docs.where(~held_out)
+    scored = language_model.score(docs, language_model.train(training), keep=("doc_id", "text"))
+    return word_baseline.score(spark, scored, training, keep=("doc_id", "score")).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-copy group of every document, named by its smallest id."""
     return near_copies.near_copy_groups(spark, _table(spark, folder, "documents"))
