@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import (
-    bpe, decontamination, language_model, near_copies, quality, repeated_lines, sharding, toxicity, urls, word_baseline,
+    bpe, decontamination, language_model, near_copies, passages, quality, repeated_lines, sharding, toxicity, urls,
+    word_baseline,
 )
 
 
@@ -55,6 +56,11 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.near_copy_groups(spark, _table(spark, folder, "documents"))
 
 
+def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that stand in another document too, exactly or with few changes."""
+    return passages.shared_passages(spark, _table(spark, folder, "documents"))
+
+
 def tokenize(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Token count and digests of the token ids and of the decoded text of every document.
 
