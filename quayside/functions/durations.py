@@ -20,11 +20,6 @@ def minutes_between(start, end) -> Column:
     return seconds_between(start, end) / F.lit(60.0)
 
 
-def duration_columns() -> dict[str, Column]:
-    """The six port-call durations in minutes, keyed by column name."""
-    return {name: minutes_between(a, b) for name, a, b in DURATIONS}
-
-
 def minutes_to_seconds(c) -> Column:
     """Turn a duration in minutes back into whole seconds.
 

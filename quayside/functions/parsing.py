@@ -62,7 +62,9 @@ def parse_lenient_int(c) -> Column:
 
 def lenient_int_from_stripped(t: Column) -> Column:
     """``parse_lenient_int`` of text already stripped of surrounding white space."""
-    return F.when(t.rlike(DECIMAL_SHAPE), t.try_cast("decimal(38,18)").try_cast("int"))
+    return F.when(
+        t.rlike(DECIMAL_SHAPE),
+        F.when(t.rlike(r"^[+-]?\."), F.lit(0)).otherwise(F.regexp_replace(t, r"\..*$", "").try_cast("int")))
 
 
 def decimal_from_stripped(t: Column) -> Column:

@@ -187,15 +187,17 @@ def cargo_monthly_tonnage(cargo: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def commodity_top_k(cargo: DataFrame, calls: DataFrame, k: int = 10) -> DataFrame:
-    """Per berthing year, the k goods codes with the largest net tonnage."""
+    """Per berthing year, the k goods codes with the largest net tonnage.
+
+    Tonnage is summed as decimals, so equal totals tie whatever the order of the rows."""
     j = cargo_sums_by_call(cargo.where(F.col("cod_mercadoria").isNotNull()), ["cod_mercadoria"],
-                           [F.sum("peso_liquido").alias("l")], calls)
+                           [F.sum(F.col("peso_liquido").cast("decimal(28,6)")).alias("l")], calls)
     totals = j.where(F.col("ano_atracacao").isNotNull()).groupBy("ano_atracacao", "cod_mercadoria").agg(
         F.sum("l").alias("peso_liquido_total")
     ).where(F.col("peso_liquido_total").isNotNull())
     w = Window.partitionBy("ano_atracacao").orderBy(F.desc("peso_liquido_total"), F.asc("cod_mercadoria"))
     ranked = totals.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.select("ano_atracacao", "rank", "cod_mercadoria", "peso_liquido_total")
+    return ranked.select("ano_atracacao", "rank", "cod_mercadoria", F.col("peso_liquido_total").cast("double").alias("peso_liquido_total"))
 
 
 def route_flows(cargo: DataFrame, calls: DataFrame) -> DataFrame:

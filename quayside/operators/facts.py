@@ -15,7 +15,7 @@ from quayside.functions.decoding import (
     decode_operation,
 )
 from quayside.operators.normalize import STAGED_CALLS_SQL, STAGED_CARGO_SQL
-from quayside.schemas import ATRACACOES_FATO, CARGA, DURATION_NAMES
+from quayside.schemas import ATRACACOES_FATO, CARGA
 
 CALL_COLUMNS = ["dt_atracacao", "cod_porto_atracacao", "municipio", "ano_atracacao",
                 "mes_atracacao", "cod_uf_atracacao"]
@@ -47,46 +47,23 @@ def call_attributes(calls: DataFrame) -> DataFrame:
     )
 
 
-def attach_calls(rows: DataFrame, calls: DataFrame, how: str = "left",
-                 hot_rows: int | None = None, salts: int = 64) -> DataFrame:
+def attach_calls(rows: DataFrame, calls: DataFrame, how: str = "left") -> DataFrame:
     """Pair each row with every call row of exactly the same id_atracacao.
 
-    Rows with a NULL or unknown id keep NULL call columns.  By default this is
-    one shuffled equi-join: adaptive execution splits a hot call id (one call
-    may carry a large share of the cargo) across tasks and broadcasts the call
-    side when it turns out small at run time.
-
-    With ``hot_rows`` the split is explicit: ids with at least that many rows
-    are found by one count per id, their rows are spread over ``salts`` tasks
-    by a hash of the whole row, and only those ids' call rows are copied once
-    per salt; every other id takes the plain join.  The result is the same."""
+    Rows with a NULL or unknown id keep NULL call columns.  One shuffled
+    equi-join: adaptive execution splits a hot call id (one call may carry a
+    large share of the cargo) across tasks and broadcasts the call side when it
+    turns out small at run time."""
     attrs = call_attributes(calls)
-    if hot_rows is None:
-        return rows.join(attrs, rows["id_atracacao"] == attrs["call_id"], how).drop("call_id")
-    hot = (rows.groupBy(F.col("id_atracacao").alias("_hot_id")).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") >= hot_rows).select("_hot_id"))
-    is_hot = rows["id_atracacao"] == hot["_hot_id"]
-    cold_rows = rows.join(hot, is_hot, "left_anti")
-    hot_part = rows.join(hot, is_hot, "left_semi").withColumn(
-        "_row_salt", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)))
-    hot_attrs = attrs.join(hot, attrs["call_id"] == hot["_hot_id"], "left_semi").withColumn(
-        "_call_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-    cold = cold_rows.join(attrs, cold_rows["id_atracacao"] == attrs["call_id"], how).drop("call_id")
-    spread = hot_part.join(
-        hot_attrs,
-        (hot_part["id_atracacao"] == hot_attrs["call_id"]) & (hot_part["_row_salt"] == hot_attrs["_call_salt"]),
-        how,
-    ).drop("call_id", "_row_salt", "_call_salt")
-    return cold.unionByName(spread)
-
-
-def fact_cargo(cargo: DataFrame, calls: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    return rows.join(attrs, rows["id_atracacao"] == attrs["call_id"], how).drop("call_id")
+
+
+def fact_cargo(cargo: DataFrame, calls: DataFrame) -> DataFrame:
     """cargas_fato: each cargo row with its call's berthing time, port, town, year,
     month and state; orphans once with NULL call columns, repeated call ids
-    multiplying their cargo rows.  ``hot_rows`` turns on the explicit split of
-    hot call ids (see ``attach_calls``)."""
+    multiplying their cargo rows."""
     first28 = CARGA.fieldNames()[:28]
-    return attach_calls(cargo.select(*first28), calls, hot_rows=hot_rows).select(*first28, *CALL_COLUMNS)
+    return attach_calls(cargo.select(*first28), calls).select(*first28, *CALL_COLUMNS)
 
 
 def join_cargo_berthing(cargo: DataFrame, calls: DataFrame) -> DataFrame:
@@ -104,11 +81,6 @@ def join_cargo_berthing(cargo: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def durations_only(calls: DataFrame) -> DataFrame:
-    """id_atracacao and the six durations."""
-    return calls.select("id_atracacao", *DURATION_NAMES)
-
-
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB dialect) over the feeds, used to test the plans.
 

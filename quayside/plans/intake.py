@@ -9,7 +9,6 @@ archive.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +24,19 @@ from quayside.sources.sinks import conform, run_together, write_snapshot
 
 log = logging.getLogger(__name__)
 
+#: How staged text is written and read: every value stays exactly as it was.
+STAGE_TEXT = {"header": "true", "sep": ";", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+              "ignoreTrailingWhiteSpace": "false"}
+#: Year folder of archives whose name has no year.
+NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
+
 STATUS_SCHEMA = ("path string, modificationTime timestamp, year int, dataset string, "
                  "status string, members int, data_lines bigint")
 
 
 def source_key(path) -> "F.Column":
     """Stage sub-folder key of one archive: a digest of its path."""
-    return F.substring(F.sha1(F.col(path) if isinstance(path, str) else path), 1, 16)
-
-
-def source_folder(stage_root: str, year: int, dataset: str, path: str) -> str:
-    """Stage folder of one archive: year=Y/<dataset>/source=<digest of its path>."""
-    digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
-    return f"{stage_root.rstrip('/')}/year={year}/{dataset}/source={digest}"
+    return F.sha1(F.col(path) if isinstance(path, str) else path)
 
 
 def expand(spark: SparkSession, versions: DataFrame, work: str) -> DataFrame:
@@ -53,8 +52,9 @@ def report_unreadable(lines: DataFrame, work: str) -> DataFrame:
     path = f"{work.rstrip('/')}/unreadable"
     Ar.unreadable(lines).write.mode("overwrite").parquet(path)
     bad = lines.sparkSession.read.parquet(path)
-    for r in bad.select("path", "error").limit(1000).collect():
-        log.warning("unreadable archive %s: %s", r["path"], r["error"])
+    n = bad.count()
+    if n:
+        log.warning("%d unreadable archives, listed in %s", n, path)
     return bad
 
 
@@ -78,13 +78,13 @@ def write_stage_text(lines: DataFrame, loaded: DataFrame, stage_root: str) -> No
     ).withColumn("source", source_key("path"))
     groups = loaded.select("year", "dataset").distinct().collect()
 
-    def write_group(year: int, dataset: str) -> None:
+    def write_group(year: int | None, dataset: str) -> None:
         cols = Ar.DATASET_COLUMNS[dataset]
-        part = keyed.where((Ar.path_year(F.col("path")) == year) & (Ar.path_dataset(F.col("path")) == dataset))
+        part = keyed.where(Ar.path_year(F.col("path")).eqNullSafe(F.lit(year)) & (Ar.path_dataset(F.col("path")) == dataset))
         parsed = Ar.parse_members(part, cols, width).withColumn("source", source_key("path")).select(*cols, "source")
         (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("header", True).option("sep", ";").partitionBy("source")
-         .csv(f"{stage_root.rstrip('/')}/year={year}/{dataset}"))
+         .options(**STAGE_TEXT).partitionBy("source")
+         .csv(f"{stage_root.rstrip('/')}/year={NO_YEAR if year is None else year}/{dataset}"))
 
     run_together({f"{g['year']}/{g['dataset']}": (lambda y=g["year"], d=g["dataset"]: write_group(y, d))
                   for g in groups})
@@ -115,7 +115,7 @@ def archive_intake(spark: SparkSession, landed: DataFrame, ledger_path: str, sta
     waiting = Ar.pending(routed, ledger)
     latest = Ar.latest_per_path(waiting)
     lines = expand(spark, latest, work)
-    report_unreadable(lines, work)
+    unreadable = report_unreadable(lines, work).select("path", "modificationTime", F.lit(True).alias("_failed")).distinct()
     counts = _member_counts(lines)
     latest_keys = latest.select("path", "modificationTime", "length", "year", "dataset")
     status = (
@@ -123,8 +123,9 @@ def archive_intake(spark: SparkSession, landed: DataFrame, ledger_path: str, sta
         .join(latest_keys.select("path", "modificationTime", F.lit(True).alias("_latest")),
               ["path", "modificationTime"], "left")
         .join(counts, ["path", "modificationTime"], "left")
+        .join(unreadable, ["path", "modificationTime"], "left")
         .withColumn("status", F.when(F.col("_latest").isNull(), F.lit("superseded"))
-                    .when(F.col("members").isNull(), F.lit("failed")).otherwise(F.lit("loaded")))
+                    .when(F.col("_failed"), F.lit("failed")).otherwise(F.lit("loaded")))
     )
     status_path = f"{work.rstrip('/')}/status"
     status.write.mode("overwrite").parquet(status_path)
@@ -135,8 +136,8 @@ def archive_intake(spark: SparkSession, landed: DataFrame, ledger_path: str, sta
     loaded_flag = F.col("status") == "loaded"
     return status.select(
         "path", "modificationTime", "year", "dataset", "status",
-        F.when(loaded_flag, F.col("members")).otherwise(0).cast("int").alias("members"),
-        F.when(loaded_flag, F.col("data_lines")).otherwise(0).cast("long").alias("data_lines"),
+        F.when(loaded_flag, F.coalesce("members", F.lit(0))).otherwise(0).cast("int").alias("members"),
+        F.when(loaded_flag, F.coalesce("data_lines", F.lit(0))).otherwise(0).cast("long").alias("data_lines"),
     )
 
 
@@ -144,7 +145,7 @@ def read_stage_text(spark: SparkSession, stage_root: str, dataset: str) -> DataF
     """All staged text of one dataset, every year, as raw string columns."""
     cols = Ar.DATASET_COLUMNS[dataset]
     schema = ", ".join(f"{c} string" for c in cols)
-    return (spark.read.option("header", True).option("sep", ";").option("enforceSchema", False)
+    return (spark.read.options(**STAGE_TEXT).option("enforceSchema", False)
             .schema(schema).csv(f"{stage_root.rstrip('/')}/year=*/{dataset}/source=*"))
 
 
@@ -165,7 +166,7 @@ def full_refresh(spark: SparkSession, landed: DataFrame, lake: str, run_id: str,
     routed = Ar.catalog(landed, with_content=True).where(F.col("dataset").isin(list(Ar.DATASET_COLUMNS)))
     versions = Ar.latest_per_path(routed)
     lines = expand(spark, versions, work)
-    report_unreadable(lines, work)
+    unreadable = report_unreadable(lines, work)
     width = Ar.widest_header(lines)
     data = Ar.data_lines(lines).withColumn("_dataset", Ar.path_dataset(F.col("path")))
     calls_raw = Ar.parse_members(data.where(F.col("_dataset") == "atracacao"), Ar.DATASET_COLUMNS["atracacao"], width)
@@ -187,6 +188,6 @@ def full_refresh(spark: SparkSession, landed: DataFrame, lake: str, run_id: str,
     done = run_together({"warehouse": lambda: warehouse_build(spark, calls, cargo, f"{lake}/dw"),
                          "report": report})
     snapshot = done["report"]
-    loaded = versions.join(_member_counts(lines), ["path", "modificationTime"], "left_semi")
+    loaded = versions.join(unreadable, ["path", "modificationTime"], "left_anti")
     append_ledger(spark, loaded, f"{lake}/intake_ledger", run_id, processed_at)
     return spark.read.parquet(snapshot)

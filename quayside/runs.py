@@ -33,7 +33,7 @@ from quayside.operators.stage import editions, stage
 from quayside.plans.stage_load import stage_load as _stage_load
 from quayside.plans.warehouse import warehouse_build as _warehouse_build
 from quayside.schemas import BERTHING_RAW, BERTHING_TIME_RAW, DURATION_NAMES
-from quayside.session import configure, lake_root
+from quayside.session import configure, run_folder
 from quayside.sources import tables as T
 from quayside.sources.sinks import read_snapshots, write_snapshot
 
@@ -41,8 +41,11 @@ from quayside.sources.sinks import read_snapshots, write_snapshot
 # --- inputs -----------------------------------------------------------------
 
 def _out(spark: SparkSession, folder: str, *parts: str) -> str:
-    name = os.path.basename(folder.rstrip("/")) or "default"
-    return "/".join([lake_root(spark), "quayside", name, *parts])
+    """A folder of this run's own for a table or group of tables made from ``folder``.
+
+    Jobs that run at the same time, or over inputs of the same name, never write to
+    one another's tables."""
+    return run_folder(spark, "/".join(["quayside", os.path.basename(folder.rstrip("/")) or "default", *parts]))
 
 
 def raw_calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,12 +216,8 @@ def negative_durations(spark, folder):
 
 
 def union_years(spark, folder):
-    """Union the staged rows of each file year, matched by column name."""
-    staged = stage(raw_calls(spark, folder)).select(*BERTHING_RAW, "file_year")
-    years = [r["file_year"] for r in
-             editions(raw_calls(spark, folder)).select("file_year").distinct().orderBy("file_year").collect()]
-    frames = [staged.where(F.col("file_year") == y) for y in years]
-    return Q.union_by_name(frames) if frames else staged
+    """The staged rows of all file years: the feed is already their union, so one scan gives it."""
+    return stage(raw_calls(spark, folder)).select(*BERTHING_RAW, "file_year")
 
 
 # --- report -----------------------------------------------------------------
@@ -416,8 +415,9 @@ def sql_views(spark, folder):
     _stage_load(spark, raw_calls(spark, folder), raw_cargo(spark, folder), stage_root)
     calls = spark.read.parquet(f"{stage_root}/atracacao")
     cargo = spark.read.parquet(f"{stage_root}/carga")
-    _warehouse_build(spark, calls, cargo, _out(spark, folder, "dw"))
-    names = register_views(spark, stage_root, _out(spark, folder, "dw"), R.wait_report(calls))
+    dw = _out(spark, folder, "dw")
+    _warehouse_build(spark, calls, cargo, dw)
+    names = register_views(spark, stage_root, dw, R.wait_report(calls))
     rows = [(n, spark.sql(f"SELECT COUNT(*) AS n FROM {n}").first()["n"]) for n in names]
     return spark.createDataFrame(rows, "view_name string, rows bigint")
 
@@ -504,7 +504,6 @@ def port_rank_monthly(spark, folder):
 def snapshot_sink(spark, folder):
     """Write dated report snapshots for two run dates, rerun the second with other
     years, and read the folder back with its year, month and day partitions."""
-    from quayside.session import run_folder
 
     root = run_folder(spark, "snapshots")
     calls = atracacao(spark, folder)
@@ -582,7 +581,7 @@ def csv_scan(spark, folder):
 def archive_intake(spark, folder, run_id: str | None = None):
     """Extract pending archives into a fresh lake seeded with the given ledger."""
     from quayside.plans.intake import archive_intake as intake
-    from quayside.session import run_folder, work_folder
+    from quayside.session import work_folder
 
     lake = run_folder(spark, "intake")
     ledger_path = f"{lake}/intake_ledger"
@@ -594,7 +593,7 @@ def archive_intake(spark, folder, run_id: str | None = None):
 def end_to_end(spark, folder, run_date: dt.date | None = None):
     """Full refresh from the landed archives to the report snapshot, in a fresh lake."""
     from quayside.plans.intake import full_refresh
-    from quayside.session import run_folder, work_folder
+    from quayside.session import work_folder
 
     lake = run_folder(spark, "refresh")
     day = run_date or dt.datetime.now(dt.timezone.utc).date()
@@ -606,6 +605,8 @@ def end_to_end(spark, folder, run_date: dt.date | None = None):
 
 JDBC_URL_CONF = "spark.quayside.jdbc.url"
 JDBC_DRIVER_CONF = "spark.quayside.jdbc.driver"
+#: Connections that write to the database at the same time.
+JDBC_CONNECTIONS = 16
 
 
 def _jdbc_options(spark, purpose: str) -> dict[str, str]:
@@ -639,28 +640,25 @@ def jdbc_sink(spark, folder):
     calls, _ = _stage_tables(spark, folder)
     rows = []
     for step, mode in enumerate(("overwrite", "append", "overwrite"), start=1):
-        write_table(calls, opts, "atracacao", mode)
+        write_table(calls, opts, "atracacao", mode, max_connections=JDBC_CONNECTIONS)
         rows.append((step, mode, count_rows(spark, opts, "atracacao")))
     return spark.createDataFrame(rows, "step int, mode string, rows bigint")
 
 
-# Calls per state counted inside the database; CLOB text is cast to VARCHAR to group.
-CALLS_PER_STATE_SQL = (
-    'SELECT CAST("cod_uf" AS VARCHAR(32672)) AS "cod_uf", COUNT(*) AS "qtd" '
-    'FROM atracacao GROUP BY CAST("cod_uf" AS VARCHAR(32672))'
-)
+def calls_per_state_sql(url: str) -> str:
+    """Calls per state, counted inside the database; Derby stores text as CLOB, which it groups only as VARCHAR."""
+    state = 'CAST("cod_uf" AS VARCHAR(32672))' if url.startswith("jdbc:derby:") else '"cod_uf"'
+    return f'SELECT {state} AS "cod_uf", COUNT(*) AS "qtd" FROM atracacao GROUP BY {state}'
 
 
-def jdbc_query_source(spark, folder, num_partitions: int = 4):
-    """Load atracacao into the database and count calls per state there."""
+def jdbc_query_source(spark, folder):
+    """Load atracacao into the database and count calls per state there, in one query."""
     from quayside.sources.jdbc import read_query, write_table
 
     opts = _jdbc_options(spark, "query")
     calls, _ = _stage_tables(spark, folder)
-    write_table(calls, opts, "atracacao", "overwrite")
-    n = calls.count()
-    res = read_query(spark, opts, CALLS_PER_STATE_SQL, partition_column="qtd",
-                     lower=0, upper=n + 1, num_partitions=num_partitions)
+    write_table(calls, opts, "atracacao", "overwrite", max_connections=JDBC_CONNECTIONS)
+    res = read_query(spark, opts, calls_per_state_sql(opts["url"]))
     return res.select("cod_uf", F.col("qtd").cast("long").alias("qtd"))
 
 
@@ -669,7 +667,7 @@ def _export(spark, opts, frames: dict) -> DataFrame:
 
     rows = []
     for name, df in frames.items():
-        write_table(df, opts, name, "overwrite")
+        write_table(df, opts, name, "overwrite", max_connections=JDBC_CONNECTIONS)
         rows.append((name, count_rows(spark, opts, name)))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
@@ -696,6 +694,5 @@ def year_republish_refresh(spark, folder):
     """Build a year-partitioned atracacao from each year's earliest edition, then
     apply later editions in publication order, replacing only their year."""
     from quayside.plans.refresh import apply_editions
-    from quayside.session import run_folder
 
     return apply_editions(spark, raw_calls(spark, folder), run_folder(spark, "republish") + "/atracacao")

@@ -157,7 +157,6 @@ TEMPO_ESPERA = _struct([
     ("diferenca", L), ("variacao_percentual", D),
 ])
 
-TEMPO_ESPERA_COLUMNS = TEMPO_ESPERA.fieldNames()
 
 # Declared schema of every table the warehouse writes, by table name.
 DECLARED = {

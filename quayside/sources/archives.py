@@ -42,7 +42,7 @@ def _state(path: Column) -> Column:
 
 def path_dataset(path: Column) -> Column:
     """Dataset of an archive path: its lower-cased base name less the year and ``.zip``."""
-    return F.regexp_replace(F.substring(F.lower(_base_name(path)), 5, 1 << 20), r"\.zip$", "")
+    return F.regexp_replace(F.regexp_replace(F.lower(_base_name(path)), r"^.{0,4}", ""), r"\.zip$", "")
 
 
 def path_year(path: Column) -> Column:
@@ -239,7 +239,7 @@ def parse_members(lines: DataFrame, columns: Sequence[str], width: int) -> DataF
     columns are ignored; a member lacking a wanted column fails the job with
     an error naming the column.  ``width`` is at least the widest header."""
     schema = ", ".join(f"c{i} string" for i in range(width))
-    fields = F.from_csv(F.col("line"), schema, {"sep": ";", "quote": '"', "mode": "PERMISSIVE"})
+    fields = F.from_csv(F.col("line"), schema, {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
     values = F.array(*[fields[f"c{i}"] for i in range(width)])
     parsed = lines.select("*", header_names(F.col("header")).alias("_names"), values.alias("_values"))
     out = []

@@ -87,3 +87,16 @@ def test_decodings_pass_unknown_codes_through(spark):
     assert nat == ["3", "9", None, "Brasileira", " 1"]
     flags = [r[0] for r in df.select(decode_movement_flag("c")).collect()]
     assert flags == ["N", "N", "N", "S", "N"]
+
+
+def test_lenient_ints_are_cut_at_the_dot_and_never_rounded(spark):
+    values = ["2.9999999999999999999", "-2.9999999999999999999", ".9", "-.5", "7.", "3000000000", "3000000000.5"]
+    assert _one_column(spark, values, parse_lenient_int) == [2, -2, 0, 0, 7, None, None]
+
+
+def test_an_id_that_ends_in_a_line_feed_is_bad(spark):
+    from quayside.operators.quality import quarantine_reason
+
+    time = "05/03/2022 10:00:00"
+    rows = calls_df(spark, [call_row(id_atracacao=i, data_atracacao=time) for i in ("12", "12\n")])
+    assert [r[0] for r in rows.select(quarantine_reason()).collect()] == [None, "bad_id"]

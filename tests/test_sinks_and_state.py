@@ -203,3 +203,17 @@ def test_turnaround_matches_a_per_vessel_scan(spark):
         return tuple((x is None, x) for x in t)
 
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_jobs_that_write_tables_run_side_by_side(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from quayside import runs
+    from tests.conftest import data_dir, rows_of
+
+    folder = data_dir("sf0.001")
+    jobs = [runs.schema_conform, runs.sql_views, runs.stage_load, runs.warehouse_build, runs.load_audit,
+            runs.stage_export_jdbc, runs.warehouse_export_jdbc]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        together = [f.result() for f in [pool.submit(lambda job=job: rows_of(job(spark, folder))) for job in jobs]]
+    assert together == [rows_of(job(spark, folder)) for job in jobs]

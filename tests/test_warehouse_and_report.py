@@ -183,19 +183,6 @@ def test_state_conflicts_compare_text_exactly(spark):
     assert got == {("port", "ZZAAA"): (["QA", "QB"], 3), ("municipio", "Itamo"): (["QA", "QC"], 3)}
 
 
-def test_explicit_hot_id_split_gives_the_same_cargo_fact(spark):
-    from quayside import runs
-    from tests.conftest import data_dir, rows_of
-
-    folder = data_dir("sf0.01")
-    cargo, calls = runs.carga(spark, folder), runs.atracacao(spark, folder)
-    assert cargo.groupBy("id_atracacao").count().where("count >= 200").count() >= 1
-    plain = Fa.fact_cargo(cargo, calls)
-    split = Fa.fact_cargo(cargo, calls, hot_rows=200)
-    assert split.columns == plain.columns
-    assert rows_of(split) == rows_of(plain)
-
-
 def test_loads_append_their_counts_to_an_audit_table(spark, scratch_dir):
     import os
 
