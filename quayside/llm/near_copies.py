@@ -40,7 +40,7 @@ from quayside.llm.membership import bit_map, may_hold
 from quayside.session import work_folder
 
 #: Bytes of text whose shingles make up one hash range of the index, on average.
-RANGE_BYTES = 10 << 20
+RANGE_BYTES = 16 << 20
 #: Bytes kept of a shingle hash within its range; enough to tell apart all shingles of a range.
 KEPT = 5
 #: Sets of one term that a single task compares; longer lists are compared block by block.
@@ -112,7 +112,7 @@ def index_rows(texts: pa.Array, k: int, ranges: int) -> Iterator[dict]:
 
 
 def count_shared(rows: dict[str, list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sets of one hash range, their sizes and how many of their shingles here are shared."""
+    """Sets with shared shingles in one hash range, their sizes and how many such shingles."""
     read = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
     sets, sizes, known, singles = read("sets", np.uint64), read("sizes", np.int32), read("known", np.int32), read("singles", np.int32)
     common = _unpack(rows["common"])
@@ -131,6 +131,7 @@ def count_shared(rows: dict[str, list[bytes]]) -> tuple[np.ndarray, np.ndarray,
         met[order] = np.repeat((low != high) | (low < 0), np.diff(np.append(start, len(ordered))))
         known = known + np.bincount(entry[met[: len(entry)]], minlength=len(sets))
     once = np.unique(sets, return_index=True)[1]
+    once = once[known[once] > 0]
     return sets[once], sizes[once], known[once]
 
 
