@@ -14,6 +14,7 @@ the trie is a few sorted arrays and a shorter context is a mask.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -131,27 +132,38 @@ class Trie:
         return np.add.reduceat(self.log10(distinct)[which], at[:-1]) if len(texts) else np.zeros(0)
 
 
-def train(texts: DataFrame, most: int = 4_000_000) -> Trie:
-    """A trie of all training texts.
+class Grams:
+    """Counted grams; the trie, which is several times larger, is built from them where it is first used."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.keys, self.counts = keys, counts
+
+    @cached_property
+    def trie(self) -> Trie:
+        return Trie(self.keys, self.counts)
+
+
+def train(texts: DataFrame, most: int = 2_000_000) -> Grams:
+    """The grams of all training texts, from which their trie is built.
 
     All grams are counted; the trie that every executor gets holds at most ``most``
     of them, the most frequent ones, which bounds its size for any corpus.  What
     only rare grams would have told is predicted from shorter contexts."""
     counts = count_grams(texts)
     kept = counts.orderBy(F.desc("count"), "gram").limit(most).toArrow()
-    return Trie(kept["gram"].to_numpy().view(np.uint64), kept["count"].to_numpy())
+    return Grams(kept["gram"].to_numpy().view(np.uint64), kept["count"].to_numpy())
 
 
-def score(docs: DataFrame, trie: Trie, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def score(docs: DataFrame, grams_of: Grams, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Each document's ``keep`` columns with ``score``, the log10 probability of its text.
 
     An empty or NULL text has the probability of ending at once."""
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
+    shared = docs.sparkSession.sparkContext.broadcast(grams_of)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches, "_text"):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_row"), pa.array(shared.value.score(batch.column("_text")))], ["_row", "_score"])
+                [batch.column("_row"), pa.array(shared.value.trie.score(batch.column("_text")))], ["_row", "_score"])
 
     rows = docs.select(F.struct(*keep).alias("_row"), F.col(text).alias("_text"))
     kind = rows.schema["_row"].dataType.simpleString()

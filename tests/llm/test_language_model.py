@@ -49,11 +49,11 @@ def test_scores_match_a_plain_implementation(spark):
 
 
 def test_probabilities_of_a_position_add_up_to_one(spark):
-    trie = language_model.train(documents(spark, corpus(40)))
+    trie = language_model.train(documents(spark, corpus(40))).trie
     for context in (b"kalomi", b"zzzzzz", b"zzzzka", b"\xff" * 6):
         keys = (int.from_bytes(context) << 8) + np.arange(256, dtype=np.uint64)
         assert math.isclose((10 ** trie.log10(keys)).sum(), 1)
-    assert np.isfinite(language_model.train(documents(spark, [])).score(pa.array(["a", None]))).all()
+    assert np.isfinite(language_model.train(documents(spark, [])).trie.score(pa.array(["a", None]))).all()
 
 
 def test_word_scores_match_plain_python_for_any_number_of_frequent_words(spark):
