@@ -2,8 +2,8 @@
 tables, runs one job over the whole tables and returns its result.
 
 Jobs that store tables write them under the lake root (see
-``quayside.session.lake_root``), in a folder named after the input folder, and
-return what they wrote read back from storage.
+``quayside.session.lake_root``), in a folder of each run's own, and return what
+they wrote read back from storage.
 """
 
 from __future__ import annotations
