@@ -129,7 +129,7 @@ def count_shared(rows: dict[str, list[bytes]]) -> tuple[np.ndarray, np.ndarray,
         low, high = np.minimum.reduceat(who, start), np.maximum.reduceat(who, start)
         met = np.zeros(len(hashes), bool)
         met[order] = np.repeat((low != high) | (low < 0), np.diff(np.append(start, len(ordered))))
-        known = known + np.bincount(entry[met[: len(entry)]], minlength=len(sets))
+        known = known + np.bincount(entry[met[: len(entry)]], minlength=len(sets)).astype(np.int32)
     once = np.unique(sets, return_index=True)[1]
     once = once[known[once] > 0]
     return sets[once], sizes[once], known[once]
@@ -147,16 +147,26 @@ def _survivors(docs: DataFrame, text: str, k: int, t: float) -> DataFrame:
             yield pa.RecordBatch.from_pylist(list(index_rows(batch.column("text"), k, ranges)), schema)
 
     def counted(table: pa.Table) -> pa.Table:
-        sets, sizes, shared = count_shared({n: table[n].to_pylist() for n in names[1:]})
-        return pa.table({"set_id": sets.view(np.int64), "size": sizes.astype(np.int64), "shared": shared.astype(np.int64)})
+        """One packed row for each share of the sets, not one for every set in every range."""
+        found = count_shared({n: table[n].to_pylist() for n in names[1:]})
+        share = found[0] % np.uint64(ranges)
+        order = np.argsort(share, kind="stable")
+        shares, start = np.unique(share[order], return_index=True)
+        packed = [[part.tobytes() for part in np.split(column[order], start[1:])] if len(start) else [] for column in found]
+        return pa.table([pa.array(shares.view(np.int64)), *(pa.array(column, pa.binary()) for column in packed)],
+                        ["share", "sets", "sizes", "shared"])
+
+    def chosen(table: pa.Table) -> pa.Table:
+        sets, sizes, shared = (np.frombuffer(b"".join(table[n].to_pylist()), kind) for n, kind in (
+            ("sets", np.uint64), ("sizes", np.int32), ("shared", np.int32)))
+        ids, first, which = np.unique(sets, return_index=True, return_inverse=True)
+        enough = np.bincount(which, shared, len(ids)) >= t * sizes[first]
+        return pa.table({"set_id": ids[enough].view(np.int64), "size": sizes[first][enough].astype(np.int64)})
 
     index = docs.select(F.col(text).alias("text")).mapInArrow(
         indexed, "part long, " + ", ".join(f"{n} binary" for n in names[1:]))
-    counts = index.groupBy("part").applyInArrow(counted, "set_id long, size long, shared long")
-    return (
-        counts.groupBy("set_id").agg(F.max("size").alias("size"), F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= t * F.col("size")).select("set_id", "size")
-    )
+    counts = index.groupBy("part").applyInArrow(counted, "share long, sets binary, sizes binary, shared binary")
+    return counts.groupBy("share").applyInArrow(chosen, "set_id long, size long")
 
 
 def _required(n: int, m: int, t: float) -> float:
