@@ -145,23 +145,50 @@ def calls_by_operation(facts: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("calls"), mean_minutes("tempo_estadia").alias("mean_stay_minutes"))
 
 
-def wait_time_quantiles(calls: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
-                        accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of waiting minutes per state and month.
+def wait_time_quantiles(calls: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """Median and 90th percentile of waiting minutes per state and month, by nearest rank.
 
-    ``percentile_approx`` keeps a mergeable quantile sketch per group (partial
-    aggregation, no group gathered in one task) with rank error at most n/accuracy."""
-    w = calls.where(F.col("tempo_espera_atracacao").isNotNull()).where(
-        F.year("dt_atracacao").isin(list(years))
-    )
-    return w.groupBy(
+    Equal waits are counted first, so ranks come from running counts over
+    distinct waits and no group's calls are gathered."""
+    keys = ["cod_uf", "ano_atual", "mes_atual"]
+    waits = calls.where(F.col("tempo_espera_atracacao").isNotNull() & F.year("dt_atracacao").isin(list(years))).groupBy(
         "cod_uf", F.date_format("dt_atracacao", "yyyy").alias("ano_atual"),
-        F.date_format("dt_atracacao", "MM").alias("mes_atual"),
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("tempo_espera_atracacao", 0.5, accuracy).alias("median_wait"),
-        F.percentile_approx("tempo_espera_atracacao", 0.9, accuracy).alias("p90_wait"),
-    )
+        F.date_format("dt_atracacao", "MM").alias("mes_atual"), F.col("tempo_espera_atracacao").alias("wait"),
+    ).agg(F.count("*").alias("n"))
+    group = Window.partitionBy(*keys)
+    ranked = waits.select("*", F.sum("n").over(group.orderBy("wait")).alias("upto"), F.sum("n").over(group).alias("total"))
+    at = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("total") * percent, F.col("wait")))
+    return ranked.groupBy(*keys).agg(F.sum("n").alias("n"), at(50).alias("median_wait"), at(90).alias("p90_wait"))
+
+
+def port_congestion_index(calls: DataFrame, months: int = 12) -> DataFrame:
+    """Per port and month, the median wait relative to that of the ``months`` months that end with it.
+
+    Equal waits are counted per month and each count is passed on to the months
+    whose window holds it.  Both medians come from running counts over distinct
+    waits, so no port's calls are gathered.  The index is NULL where the longer
+    median is not above 0."""
+    month = F.year("dt_atracacao") * 12 + F.month("dt_atracacao") - 1
+    waits = calls.where(F.col("tempo_espera_atracacao").isNotNull()).groupBy(
+        "cod_porto_informante", month.alias("own"), F.col("tempo_espera_atracacao").alias("wait")).agg(F.count("*").alias("n"))
+    spread = waits.withColumn("month", F.explode(F.sequence("own", F.col("own") + months - 1))).groupBy(
+        "cod_porto_informante", "month", "wait").agg(
+        F.sum(F.when(F.col("month") == F.col("own"), F.col("n")).otherwise(0)).alias("own"), F.sum("n").alias("trailing"))
+    group = Window.partitionBy("cod_porto_informante", "month")
+    ranked = spread.select("*", *(
+        F.sum(c).over(window).alias(f"{c}_{name}")
+        for c in ("own", "trailing") for name, window in (("upto", group.orderBy("wait")), ("total", group))))
+
+    def median(c: str) -> Column:
+        twice, total = F.col(f"{c}_upto") * 2, F.col(f"{c}_total")
+        return (F.min(F.when(twice >= total, F.col("wait"))) + F.min(F.when(twice > total, F.col("wait")))) / 2
+
+    return ranked.where("own_total > 0").groupBy("cod_porto_informante", "month").agg(
+        F.sum("own").alias("calls"), median("own").alias("median_wait"), median("trailing").alias("trailing_median"),
+    ).select(
+        "cod_porto_informante", F.floor(F.col("month") / 12).cast("int").alias("ano"),
+        (F.col("month") % 12 + 1).cast("int").alias("mes"), "calls", "median_wait", "trailing_median",
+        F.when(F.col("trailing_median") > 0, F.col("median_wait") / F.col("trailing_median")).alias("congestion_index"))
 
 
 # --- cargo -----------------------------------------------------------------
@@ -200,6 +227,19 @@ def commodity_top_k(cargo: DataFrame, calls: DataFrame, k: int = 10) -> DataFram
     return ranked.select("ano_atracacao", "rank", "cod_mercadoria", F.col("peso_liquido_total").cast("double").alias("peso_liquido_total"))
 
 
+def cargo_handling_rate(cargo: DataFrame, calls: DataFrame) -> DataFrame:
+    """Gross tonnes moved per hour of operation, per port and berthing month.
+
+    Cargo is summed per call id first, so a call's hours count once, and as
+    decimals, so totals do not depend on the order of the rows.  Calls
+    without an operation time above 0 or without weighed cargo are left out."""
+    weights = cargo.groupBy("id_atracacao").agg(F.sum(F.col("peso_bruto").cast("decimal(28,6)")).alias("weight")).where("weight IS NOT NULL")
+    tonnes, hours = F.sum("weight").cast("double"), total_minutes("tempo_operacao") / 60
+    return _dated(calls).where("tempo_operacao > 0").join(weights, "id_atracacao").groupBy(
+        "cod_porto_informante", *_year_month()).agg(
+        F.count("*").alias("calls"), tonnes.alias("tonnes"), hours.alias("hours"), (tonnes / hours).alias("tonnes_per_hour"))
+
+
 def route_flows(cargo: DataFrame, calls: DataFrame) -> DataFrame:
     """Cargo rows and gross tonnage per origin, destination and berthing year."""
     j = cargo_sums_by_call(cargo, ["cod_porto_origem", "cod_porto_destino"],
@@ -432,3 +472,25 @@ SELECT CAST(year(a.dt_atracacao) AS INTEGER) AS ano, p.cod_mercadoria, count(*)
 FROM pairs p JOIN atracacao a ON p.id_atracacao = a.id_atracacao
 WHERE a.dt_atracacao IS NOT NULL
 GROUP BY ALL"""
+
+PORT_CONGESTION_INDEX_SQL = f"""
+WITH {STAGED_CALLS_SQL},
+waits AS (SELECT cod_porto_informante, year(dt_atracacao) * 12 + month(dt_atracacao) - 1 AS m, tempo_espera_atracacao AS wait
+          FROM atracacao WHERE tempo_espera_atracacao IS NOT NULL),
+own AS (SELECT cod_porto_informante, m, count(*) AS calls, median(wait) AS median_wait FROM waits GROUP BY ALL),
+both_medians AS (
+  SELECT o.cod_porto_informante, o.m, o.calls, o.median_wait, median(w.wait) AS trailing_median
+  FROM own o JOIN waits w ON w.cod_porto_informante = o.cod_porto_informante AND w.m BETWEEN o.m - 11 AND o.m GROUP BY ALL)
+SELECT cod_porto_informante, CAST(m // 12 AS INTEGER) AS ano, CAST(m % 12 + 1 AS INTEGER) AS mes, calls, median_wait,
+       trailing_median, CASE WHEN trailing_median > 0 THEN median_wait / trailing_median END AS congestion_index
+FROM both_medians"""
+
+CARGO_HANDLING_RATE_SQL = f"""
+WITH {STAGED_CALLS_SQL},{STAGED_CARGO_SQL},
+weights AS (SELECT id_atracacao, sum(CAST(peso_bruto AS DECIMAL(28, 6))) AS weight FROM carga GROUP BY id_atracacao)
+SELECT cod_porto_informante, CAST(year(dt_atracacao) AS INTEGER) AS ano, CAST(month(dt_atracacao) AS INTEGER) AS mes,
+       count(*) AS calls, CAST(sum(weight) AS DOUBLE) AS tonnes, sum(round(tempo_operacao * 60)) / 60 / 60 AS hours,
+       CAST(sum(weight) AS DOUBLE) / (sum(round(tempo_operacao * 60)) / 60 / 60) AS tonnes_per_hour
+FROM atracacao JOIN weights USING (id_atracacao)
+WHERE dt_atracacao IS NOT NULL AND tempo_operacao > 0 AND weight IS NOT NULL
+GROUP BY ALL"""

@@ -2,8 +2,8 @@
 
 Both follow the same safe order: expand archives into a run folder, write the
 stage, and only then append ledger rows, so a failed run can simply be
-retried: nothing it loaded was recorded, and stage folders are replaced per
-archive.
+retried: nothing it loaded was recorded.  Staged text lies in a folder per
+archive and run, and the ledger tells which run's text of an archive is current.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import report as R
@@ -34,17 +34,23 @@ STATUS_SCHEMA = ("path string, modificationTime timestamp, year int, dataset str
                  "status string, members int, data_lines bigint")
 
 
-def source_key(path) -> "F.Column":
-    """Stage sub-folder key of one archive: a digest of its path."""
-    return F.sha1(F.col(path) if isinstance(path, str) else path)
+def source_key(path: Column, run_id: Column) -> Column:
+    """Stage sub-folder key of what one run loaded from one archive."""
+    return F.sha1(F.concat_ws("\n", path, run_id))
 
 
-def expand(spark: SparkSession, versions: DataFrame, work: str) -> DataFrame:
-    """Expand archive versions into lines written under ``work`` and read back,
-    so archives are decompressed once however often the lines are used."""
+def _stored(table: DataFrame, folder: str) -> DataFrame:
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def expand(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
+    """Archive lines written under ``work`` by dataset and year and read back, so
+    archives are decompressed once and each load reads only its own lines."""
     path = f"{work.rstrip('/')}/lines"
-    Ar.archive_lines(versions).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    named = lines.withColumn("dataset", Ar.path_dataset(F.col("path"))).withColumn("year", Ar.path_year(F.col("path")))
+    named.write.partitionBy("dataset", "year").parquet(path)
+    return spark.read.schema(named.schema).parquet(path)
 
 
 def report_unreadable(lines: DataFrame, work: str) -> DataFrame:
@@ -65,25 +71,21 @@ def _member_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_stage_text(lines: DataFrame, loaded: DataFrame, stage_root: str) -> None:
+def write_stage_text(lines: DataFrame, loaded: DataFrame, stage_root: str, run_id: str) -> None:
     """Write the loaded archives' rows as ``;``-separated text with a header under
-    year=Y/<dataset>/source=<digest>, one folder per archive.
+    year=Y/<dataset>/source=<digest>, one folder per archive and run.
 
-    One write per year and dataset (a handful), each replacing only the
-    source folders it writes, so a republished archive replaces its own rows
-    and other archives of that year stay."""
+    One write per year and dataset (a handful).  Nothing is replaced: text of
+    earlier versions stays, and ``read_stage_text`` leaves it out."""
     width = Ar.widest_header(lines)
-    keyed = Ar.data_lines(lines).join(
-        loaded.select("path", "modificationTime", "year", "dataset"), ["path", "modificationTime"], "left_semi"
-    ).withColumn("source", source_key("path"))
     groups = loaded.select("year", "dataset").distinct().collect()
 
     def write_group(year: int | None, dataset: str) -> None:
         cols = Ar.DATASET_COLUMNS[dataset]
-        part = keyed.where(Ar.path_year(F.col("path")).eqNullSafe(F.lit(year)) & (Ar.path_dataset(F.col("path")) == dataset))
-        parsed = Ar.parse_members(part, cols, width).withColumn("source", source_key("path")).select(*cols, "source")
-        (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .options(**STAGE_TEXT).partitionBy("source")
+        part = lines.where(F.col("year").eqNullSafe(F.lit(year)) & (F.col("dataset") == dataset))
+        parsed = Ar.parse_members(Ar.data_lines(part), cols, width).select(
+            *cols, source_key(F.col("path"), F.lit(run_id)).alias("source"))
+        (parsed.write.mode("append").options(**STAGE_TEXT).partitionBy("source")
          .csv(f"{stage_root.rstrip('/')}/year={NO_YEAR if year is None else year}/{dataset}"))
 
     run_together({f"{g['year']}/{g['dataset']}": (lambda y=g["year"], d=g["dataset"]: write_group(y, d))
@@ -109,12 +111,10 @@ def archive_intake(spark: SparkSession, landed: DataFrame, ledger_path: str, sta
     Returns one status row per pending version."""
     processed_at = processed_at or dt.datetime.now(dt.timezone.utc)
     ledger = spark.read.parquet(ledger_path)
-    routed = Ar.catalog(landed, with_content=True).where(
-        F.col("dataset").isin(list(Ar.DATASET_COLUMNS))
-    )
-    waiting = Ar.pending(routed, ledger)
+    routed = Ar.catalog(landed).where(F.col("dataset").isin(list(Ar.DATASET_COLUMNS)))
+    waiting = _stored(Ar.listed_once(Ar.pending(routed, ledger)), f"{work.rstrip('/')}/pending")
     latest = Ar.latest_per_path(waiting)
-    lines = expand(spark, latest, work)
+    lines = expand(spark, Ar.chosen_lines(landed, latest), work)
     unreadable = report_unreadable(lines, work).select("path", "modificationTime", F.lit(True).alias("_failed")).distinct()
     counts = _member_counts(lines)
     latest_keys = latest.select("path", "modificationTime", "length", "year", "dataset")
@@ -131,7 +131,7 @@ def archive_intake(spark: SparkSession, landed: DataFrame, ledger_path: str, sta
     status.write.mode("overwrite").parquet(status_path)
     status = spark.read.parquet(status_path)
     loaded = status.where(F.col("status") == "loaded")
-    write_stage_text(lines, loaded, stage_root)
+    write_stage_text(lines, loaded, stage_root, run_id)
     append_ledger(spark, loaded, ledger_path, run_id, processed_at)
     loaded_flag = F.col("status") == "loaded"
     return status.select(
@@ -141,12 +141,20 @@ def archive_intake(spark: SparkSession, landed: DataFrame, ledger_path: str, sta
     )
 
 
-def read_stage_text(spark: SparkSession, stage_root: str, dataset: str) -> DataFrame:
-    """All staged text of one dataset, every year, as raw string columns."""
+def read_stage_text(spark: SparkSession, stage_root: str, dataset: str, ledger: DataFrame) -> DataFrame:
+    """Current staged text of one dataset, every year, as raw string columns.
+
+    Of each archive, the rows of the latest version in ``ledger`` count, also
+    where that version has no rows."""
     cols = Ar.DATASET_COLUMNS[dataset]
     schema = ", ".join(f"{c} string" for c in cols)
-    return (spark.read.options(**STAGE_TEXT).option("enforceSchema", False)
-            .schema(schema).csv(f"{stage_root.rstrip('/')}/year=*/{dataset}/source=*"))
+    current = ledger.groupBy("path").agg(
+        F.max_by("run_id", F.struct("modificationTime", "processed_at")).alias("run_id")
+    ).select(source_key(F.col("path"), F.col("run_id")).alias("_source"))
+    staged = (spark.read.options(**STAGE_TEXT).option("enforceSchema", False)
+              .schema(schema).csv(f"{stage_root.rstrip('/')}/year=*/{dataset}/source=*"))
+    source = F.regexp_extract("_metadata.file_path", "/source=([0-9a-f]+)/", 1)
+    return staged.select("*", source.alias("_source")).join(current, "_source", "left_semi").drop("_source")
 
 
 def full_refresh(spark: SparkSession, landed: DataFrame, lake: str, run_id: str,
@@ -163,14 +171,14 @@ def full_refresh(spark: SparkSession, landed: DataFrame, lake: str, run_id: str,
     processed_at = processed_at or dt.datetime.now(dt.timezone.utc)
     lake = lake.rstrip("/")
     work = work or f"{lake}/work/{run_id}"
-    routed = Ar.catalog(landed, with_content=True).where(F.col("dataset").isin(list(Ar.DATASET_COLUMNS)))
-    versions = Ar.latest_per_path(routed)
-    lines = expand(spark, versions, work)
+    routed = Ar.catalog(landed).where(F.col("dataset").isin(list(Ar.DATASET_COLUMNS)))
+    versions = Ar.latest_per_path(_stored(Ar.listed_once(routed), f"{work.rstrip('/')}/listed"))
+    lines = expand(spark, Ar.chosen_lines(landed, versions), work)
     unreadable = report_unreadable(lines, work)
     width = Ar.widest_header(lines)
-    data = Ar.data_lines(lines).withColumn("_dataset", Ar.path_dataset(F.col("path")))
-    calls_raw = Ar.parse_members(data.where(F.col("_dataset") == "atracacao"), Ar.DATASET_COLUMNS["atracacao"], width)
-    cargo_raw = Ar.parse_members(data.where(F.col("_dataset") == "carga"), Ar.DATASET_COLUMNS["carga"], width)
+    calls_raw, cargo_raw = (
+        Ar.parse_members(Ar.data_lines(lines.where(F.col("dataset") == name)), Ar.DATASET_COLUMNS[name], width)
+        for name in ("atracacao", "carga"))
     stage_root = f"{lake}/stage"
     run_together({
         "atracacao": lambda: conform(normalize_berthing(calls_raw), ATRACACAO).write.mode("overwrite")

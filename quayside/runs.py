@@ -454,6 +454,16 @@ def calls_by_operation(spark, folder):
     return A.calls_by_operation(Fa.fact_berthing(atracacao(spark, folder)))
 
 
+def port_congestion_index(spark, folder):
+    """Median wait per port and month relative to the median of the twelve months that end with it."""
+    return A.port_congestion_index(atracacao(spark, folder))
+
+
+def cargo_handling_rate(spark, folder):
+    """Gross tonnes moved per hour of operation, per port and month."""
+    return A.cargo_handling_rate(carga(spark, folder), atracacao(spark, folder))
+
+
 def wait_time_quantiles(spark, folder):
     """Approximate median and 90th percentile wait per state and month, 2021-2023."""
     return A.wait_time_quantiles(atracacao(spark, folder))
@@ -550,7 +560,7 @@ def zip_extract(spark, folder):
     from quayside.sources import archives as Ar
 
     work = work_folder(spark, "zip_extract")
-    lines = expand(spark, Ar.catalog(_landed(spark, folder), with_content=True), work)
+    lines = expand(spark, Ar.archive_lines(Ar.catalog(_landed(spark, folder), with_content=True)), work)
     report_unreadable(lines, work)
     return Ar.data_lines(lines)
 
@@ -562,7 +572,7 @@ def header_drift_check(spark, folder):
     from quayside.sources import archives as Ar
 
     work = work_folder(spark, "header_drift")
-    lines = expand(spark, Ar.catalog(_landed(spark, folder), with_content=True), work)
+    lines = expand(spark, Ar.archive_lines(Ar.catalog(_landed(spark, folder), with_content=True)), work)
     return Ar.header_drift(lines)
 
 
@@ -574,7 +584,8 @@ def csv_scan(spark, folder):
 
     work = work_folder(spark, "csv_scan")
     cat = Ar.catalog(_landed(spark, folder), with_content=True).where(F.col("dataset") == "atracacao")
-    lines = expand(spark, cat, work)
+    lines = expand(spark, Ar.archive_lines(cat), work)
+    Ar.require_columns(lines, BERTHING_RAW)
     return Ar.parse_members(Ar.data_lines(lines), BERTHING_RAW, Ar.widest_header(lines))
 
 

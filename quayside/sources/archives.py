@@ -96,14 +96,18 @@ def pending(catalogued: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def listed_once(catalogued: DataFrame) -> DataFrame:
+    """Catalogued versions without repeats, and how many ``copies`` of each are listed."""
+    return catalogued.groupBy("path", "modificationTime", "length", "year", "dataset").agg(F.count("*").alias("copies"))
+
+
 def latest_per_path(versions: DataFrame) -> DataFrame:
-    """The latest version of each path (one row per path; listed copies of a version
-    count once).  Versions per path are a handful, so the max is a small
-    aggregate joined back."""
+    """The latest version of each path.  Versions per path are a handful, so the max
+    is a small aggregate joined back."""
     latest = versions.groupBy(F.col("path").alias("_p")).agg(F.max("modificationTime").alias("_t"))
     return versions.join(
         latest, (F.col("path") == F.col("_p")) & (F.col("modificationTime") == F.col("_t")), "left_semi"
-    ).dropDuplicates(["path", "modificationTime"])
+    )
 
 
 def _zip_lines_fn(batch_rows: int):
@@ -193,9 +197,24 @@ def archive_lines(versions: DataFrame, batch_rows: int = 8192) -> DataFrame:
     return src.mapInArrow(_zip_lines_fn(batch_rows), LINES_SCHEMA)
 
 
+def chosen_lines(landed: DataFrame, versions: DataFrame) -> DataFrame:
+    """Lines of the chosen ``versions`` (as ``listed_once`` gives them) of the landed archives.
+
+    Only the versions' keys are sent to the scan, so archive bytes are expanded
+    where they are read.  A version listed several times is expanded once per
+    copy, and the equal lines are then made one."""
+    def lines_of(some: DataFrame) -> DataFrame:
+        return archive_lines(landed.join(some.select(*VERSION_KEYS), VERSION_KEYS, "left_semi"))
+
+    lines = lines_of(versions.where("copies = 1"))
+    repeated = versions.where("copies > 1")
+    return lines if repeated.isEmpty() else lines.unionByName(lines_of(repeated).distinct())
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Only the data lines: path, modificationTime, member, header, line_number, line."""
-    return lines.where(F.col("error").isNull() & (F.col("line_number") >= 1)).drop("error")
+    return lines.where(F.col("error").isNull() & (F.col("line_number") >= 1)).select(
+        "path", "modificationTime", "member", "header", "line_number", "line")
 
 
 def unreadable(lines: DataFrame) -> DataFrame:
@@ -230,6 +249,15 @@ def header_drift(lines: DataFrame, expected: dict[str, Sequence[str]] | None = N
     )
 
 
+def require_columns(lines: DataFrame, columns: Sequence[str]) -> None:
+    """Raise an error naming a column that a member's header lacks, even if the member has no data lines."""
+    lacking = F.filter(F.array(*map(F.lit, columns)), lambda c: ~F.array_contains(header_names(F.col("header")), c))
+    bad = lines.where((F.col("line_number") == 0) & (F.col("header") != "")).select(
+        "path", "member", lacking.alias("lacking")).where(F.size("lacking") > 0).first()
+    if bad:
+        raise ValueError(f"archive member lacks column {bad['lacking'][0]}: {bad['path']} {bad['member']}")
+
+
 def parse_members(lines: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
     """Parse ``;``-separated data lines into string columns matched by header name.
 

@@ -47,6 +47,8 @@ CASES = {
     "negative_durations": (runs.negative_durations, Q.NEGATIVE_DURATIONS_SQL),
     "port_state_conflicts": (runs.port_state_conflicts, Q.PORT_STATE_CONFLICTS_SQL),
     "edition_changes": (runs.edition_changes, Q.EDITION_CHANGES_SQL),
+    "port_congestion_index": (runs.port_congestion_index, A.PORT_CONGESTION_INDEX_SQL),
+    "cargo_handling_rate": (runs.cargo_handling_rate, A.CARGO_HANDLING_RATE_SQL),
     "berth_overlaps": (runs.berth_overlaps, Q.BERTH_OVERLAPS_SQL),
     "column_quality_profile": (runs.column_quality_profile, Q.COLUMN_QUALITY_PROFILE_SQL),
     "monthly_totals": (runs.monthly_totals, R.MONTHLY_TOTALS_SQL),

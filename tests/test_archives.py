@@ -135,7 +135,7 @@ def test_intake_loads_once_and_reloads_a_republished_archive(spark, landed, scra
     status = {r["path"].split("/")[-1]: (r["status"], r["members"], r["data_lines"]) for r in first}
     assert status == {"2021Atracacao.zip": ("loaded", 1, 5), "2022Atracacao.zip": ("loaded", 1, 4),
                       "2022Carga.zip": ("loaded", 2, 5), "2020Carga.zip": ("failed", 0, 0)}
-    assert read_stage_text(spark, stage_root, "atracacao").count() == 9
+    assert read_stage_text(spark, stage_root, "atracacao", spark.read.parquet(ledger)).count() == 9
     assert spark.read.parquet(ledger).count() == 3
     again = archive_intake(spark, landed, ledger, stage_root, os.path.join(scratch_dir, "w2"), "run-2")
     assert [r["status"] for r in again.collect()] == ["failed"]
@@ -146,7 +146,42 @@ def test_intake_loads_once_and_reloads_a_republished_archive(spark, landed, scra
     third = archive_intake(spark, landed.unionByName(newer), ledger, stage_root,
                            os.path.join(scratch_dir, "w3"), "run-3").collect()
     assert sorted(r["status"] for r in third) == ["failed", "loaded", "superseded"]
-    assert read_stage_text(spark, stage_root, "atracacao").count() == 4 + 3
+    assert read_stage_text(spark, stage_root, "atracacao", spark.read.parquet(ledger)).count() == 4 + 3
+
+
+def test_a_republished_archive_without_data_lines_empties_its_stage(spark, scratch_dir):
+    ledger, stage_root = os.path.join(scratch_dir, "ledger"), os.path.join(scratch_dir, "stage")
+    spark.createDataFrame([], "path string, modificationTime timestamp, length bigint, processed_at timestamp, "
+                              "run_id string").write.parquet(ledger)
+    path = f"{ROOT}/year=2021/atracacao/downloaded/{{}}Atracacao.zip"
+    old = [(path.format(name), T0, _zip({"m.txt": _calls_text(2021, n)})) for name, n in (("2021", 4), ("soon", 2))]
+    new = (path.format("2021"), T0 + dt.timedelta(days=1), _zip({"m.txt": _calls_text(2021, 0)}))
+    staged = lambda: read_stage_text(spark, stage_root, "atracacao", spark.read.parquet(ledger)).count()
+    # The first archive is listed twice; its rows still count once.
+    archive_intake(spark, _landed(spark, [*old, old[0]]), ledger, stage_root, os.path.join(scratch_dir, "w1"), "run-1")
+    assert staged() == 6
+    archive_intake(spark, _landed(spark, [*old, new]), ledger, stage_root, os.path.join(scratch_dir, "w2"), "run-2")
+    assert staged() == 2
+    done = archive_intake(spark, _landed(spark, [*old, new]), ledger, stage_root, os.path.join(scratch_dir, "w3"), "run-3")
+    assert done.count() == 0
+
+
+def test_a_missing_column_is_found_without_data_lines(spark):
+    cols = [c for c in BERTHING_RAW if c != "municipio"]
+    landed = _landed(spark, [(f"{ROOT}/year=2021/atracacao/downloaded/2021Atracacao.zip", T0,
+                              _zip({"m.txt": _calls_text(2021, 0, cols=cols)}))])
+    with pytest.raises(ValueError, match="municipio"):
+        Ar.require_columns(Ar.archive_lines(Ar.catalog(landed, with_content=True)), BERTHING_RAW)
+
+
+def test_archive_bytes_are_neither_shuffled_nor_sorted(spark, landed, scratch_dir):
+    listed = os.path.join(scratch_dir, "landed")
+    landed.write.parquet(listed)
+    landed = spark.read.parquet(listed)
+    keys = os.path.join(scratch_dir, "keys")
+    Ar.listed_once(Ar.catalog(landed)).write.parquet(keys)
+    plan = Ar.chosen_lines(landed, spark.read.parquet(keys))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Sort " not in plan
 
 
 def test_full_refresh_reports_on_the_latest_years(spark, landed, scratch_dir):

@@ -217,3 +217,26 @@ def test_jobs_that_write_tables_run_side_by_side(spark):
     with ThreadPoolExecutor(len(jobs)) as pool:
         together = [f.result() for f in [pool.submit(lambda job=job: rows_of(job(spark, folder))) for job in jobs]]
     assert together == [rows_of(job(spark, folder)) for job in jobs]
+
+
+def test_a_stay_until_year_9999_overlaps_every_later_one(spark):
+    stay = lambda i, start, end: call_row(id_atracacao=i, id_berco="ZZAAA000001", data_atracacao=start, data_desatracacao=end)
+    calls = normalize_berthing(calls_df(spark, [
+        stay("9", "01/01/2022 00:00:00", "01/01/9999 00:00:00"),  # a mistyped year, made up for the test
+        stay("1", "05/01/2022 00:00:00", "05/01/2022 02:00:00"),
+        stay("2", "05/01/2022 01:00:00", "05/01/2022 03:00:00"),
+        stay("3", "05/01/2022 03:00:00", "05/03/2022 00:00:00"),
+    ]))
+    got = {(r["id_a"], r["id_b"]): r["overlap_minutes"] for r in Q.berth_overlaps(calls).collect()}
+    assert got == {("1", "9"): 120, ("2", "9"): 120, ("3", "9"): 84_780, ("1", "2"): 60}
+
+
+def test_congestion_compares_a_month_with_its_last_twelve(spark):
+    waited = lambda i, year, month, hours: call_row(
+        id_atracacao=str(i), cd_tup="ZZAAA", data_chegada=f"05/{month:02d}/{year} 00:00:00",
+        data_atracacao=f"05/{month:02d}/{year} {hours:02d}:00:00")
+    calls = normalize_berthing(calls_df(spark, [
+        waited(1, 2021, 1, 2), waited(2, 2021, 1, 4), waited(3, 2021, 12, 8), waited(4, 2022, 1, 10)]))
+    got = [(r["ano"], r["mes"], r["calls"], r["median_wait"], r["trailing_median"], r["congestion_index"])
+           for r in A.port_congestion_index(calls).orderBy("ano", "mes").collect()]
+    assert got == [(2021, 1, 2, 180, 180, 1), (2021, 12, 1, 480, 240, 2), (2022, 1, 1, 600, 540, 600 / 540)]
