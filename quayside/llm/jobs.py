@@ -43,11 +43,12 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document, and that of its words by frequency alone; fold 2 of 7 is held out from training."""
-    docs = _table(spark, folder, "documents")
+    # Rows of equal tag have equal texts and so equal scores.
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("tag"))
     held_out = fold("doc_id", 7) == 2
-    training = docs.where(~held_out)
-    scored = language_model.score(docs, language_model.train(training), keep=("doc_id", "text"))
-    return word_baseline.score(spark, scored, training, keep=("doc_id", "score")).select(
+    scores = language_model.score(spark, docs, ~held_out, keep=("tag",)).groupBy("tag").agg(F.first("score").alias("score"))
+    base = word_baseline.score(spark, docs, docs.where(~held_out), keep=("doc_id", "tag"))
+    return base.join(scores, "tag").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

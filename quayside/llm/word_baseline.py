@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import text as T
+from quayside.llm.rare_keys import add_rare
 from quayside.session import work_folder
 
 
@@ -64,20 +65,12 @@ def score(spark: SparkSession, docs: DataFrame, training: DataFrame, text: str =
 
     rows = docs.select(F.struct(*keep).alias("_row"), F.col(text).alias("_text"))
     kind = rows.schema["_row"].dataType.simpleString()
-    partial = work_folder(spark, "word-scores")
-    rows.mapInArrow(looked_up, f"_row {kind}, _words long, _known long, _logs double, _rare array<long>").write.parquet(partial)
-    # The ids are those of stored rows, so a task that runs again gives the same.
-    scored = spark.read.parquet(partial).withColumn("_id", F.monotonically_increasing_id())
-    rest = (
-        scored.select("_id", F.explode("_rare").alias("word"))
-        .join(counts, "word").groupBy("_id")
-        .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
-    )
-    zero = F.lit(0)
+    partial = rows.mapInArrow(looked_up, f"_row {kind}, _words long, _known long, _logs double, _rare array<long>")
+    values = counts.select(F.col("word").alias("key"), F.log10(F.col("count") + 1).alias("value"))
     n_tokens = F.col("_words") + 1
-    return scored.join(rest, "_id", "left").select(
+    return add_rare(spark, partial, values).select(
         "_row.*", n_tokens.alias("n_tokens"),
-        (F.col("_known") + F.coalesce("more", zero) + int(ends > 0)).alias("n_known"),
+        (F.col("_known") + F.col("_more") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("_logs") + F.coalesce("logs", zero) + float(np.log10(ends + 1))
+        (F.col("_logs") + F.col("_sum") + float(np.log10(ends + 1))
          - n_tokens * float(np.log10(total + spread + 1))).alias("base_score"))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from quayside.llm import language_model, word_baseline
 from tests.llm.helpers import ODD, documents, prose, words
@@ -40,20 +41,36 @@ def plain_log10(training: list[str], text: str) -> float:
     return out
 
 
-def test_scores_match_a_plain_implementation(spark):
-    training = corpus(60)
-    texts = ODD[:8] + ["A completely DIFFERENT text: 漢", *corpus(70)[60:]]
-    trie = language_model.train(documents(spark, training))
-    got = {r["doc_id"]: r["score"] for r in language_model.score(documents(spark, texts), trie).collect()}
-    assert np.allclose([got[i] for i in range(len(texts))], [plain_log10(training, t or "") for t in texts])
+def test_scores_match_a_plain_implementation_for_any_number_of_frequent_grams(spark):
+    training = [*corpus(60), None]
+    texts = [*training, *ODD[:8], "A completely DIFFERENT text: 漢", *corpus(70)[60:]]
+    want = [plain_log10([t or "" for t in training], t or "") for t in texts]
+    for most in (1, 10_000):
+        got = language_model.score(spark, documents(spark, texts), F.col("doc_id") < len(training), most=most)
+        scores = {r["doc_id"]: r["score"] for r in got.collect()}
+        assert np.allclose([scores[i] for i in range(len(texts))], want)
+
+
+def test_branches_of_the_trie_score_like_the_whole_trie(spark):
+    counts = language_model.count_grams(documents(spark, corpus(60)), "text", F.col("doc_id") % 3 > 0)
+    rows = counts.toArrow()
+    keys, n = rows["gram"].to_numpy().view(np.uint64), rows["count"].to_numpy()
+    want = dict(zip(keys.tolist(), language_model.Trie(keys[n > 0], n[n > 0]).log10(keys).tolist()))
+    got = {r["gram"]: r["log10"] for r in language_model.score_grams(counts, branch_size=100).collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[g], want[g]) for g in want)
 
 
-def test_probabilities_of_a_position_add_up_to_one(spark):
-    trie = language_model.train(documents(spark, corpus(40))).trie
+def test_probabilities_of_a_position_add_up_to_one():
+    keys, _ = language_model.grams(pa.array(corpus(40)))
+    trie = language_model.Trie(*np.unique(keys, return_counts=True))
     for context in (b"kalomi", b"zzzzzz", b"zzzzka", b"\xff" * 6):
         keys = (int.from_bytes(context) << 8) + np.arange(256, dtype=np.uint64)
         assert math.isclose((10 ** trie.log10(keys)).sum(), 1)
-    assert np.isfinite(language_model.train(documents(spark, [])).trie.score(pa.array(["a", None]))).all()
+
+
+def test_scores_without_training_texts_or_documents(spark):
+    score = lambda texts: language_model.score(spark, documents(spark, texts), F.lit(False)).collect()
+    assert all(math.isfinite(r["score"]) for r in score(["a", None])) and score([]) == []
 
 
 def test_word_scores_match_plain_python_for_any_number_of_frequent_words(spark):
