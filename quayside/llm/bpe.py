@@ -11,6 +11,7 @@ and takes the arcs whose labels spell it; decoding emits the labels of the arcs.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -26,6 +27,10 @@ from quayside.llm import text as T
 #: The split into words that byte-level BPE vocabularies are made for.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: White space with the text behind it.  The split into words always cuts between two of
+#: these, so each is encoded on its own.  U+001C to U+001F are no white space to that split.
+PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+
 
 def byte_letters() -> dict[str, int]:
     """The printable letter that vocabulary files write for each byte.
@@ -42,7 +47,7 @@ class Automaton:
 
     ``left`` and ``right`` hold the parts of each joined token and ``born`` the
     number of its merge (0 for bytes); ``barred`` holds the merge that took an arc
-    away.  Arcs are worked out from these on first use and then kept in a table."""
+    away.  ``shorter`` names the longest other token that a token begins with (-1: none).  Arcs are worked out from these on first use and then kept in a table."""
 
     def __init__(self, ids: dict[bytes, int], merges: list[tuple[bytes, bytes]], special: dict[str, int]):
         self.special = special
@@ -55,6 +60,7 @@ class Automaton:
             self._add_gadget(n, ids[a], ids[b], ids[a + b])
         # Every beginning of a token, with the token's id or -1 where no token ends.
         self.spelled = {t[:k]: -1 for t in ids for k in range(1, len(t))} | {t: i for t, i in ids.items() if i in self.born}
+        self.shorter: dict[int, int] = {}
         self.arcs: dict[tuple[int, int], bool] = {}
 
     def _add_gadget(self, n: int, a: int, b: int, joined: int) -> None:
@@ -98,63 +104,64 @@ class Automaton:
             else:  # the state was copied from the one behind its right part, before that merge
                 state, n = self.right[state], copied - 1
 
+    def _shorter(self, token: int) -> int:
+        label = self.labels[token]
+        found = next((i for k in range(len(label) - 1, 0, -1) if (i := self.spelled[label[:k]]) >= 0), -1)
+        self.shorter[token] = found
+        return found
+
     def encode_word(self, word: bytes) -> tuple[int, ...]:
         """The token ids of one word."""
-        size, spelled, arcs, follows = len(word), self.spelled.get, self.arcs.get, self.follows
-        at, state, seen = 0, -1, {0}
-        path: list[tuple[int, int, list[tuple[int, int]]]] = []  # start, token before it, labels not yet tried
+        size, spelled, arcs, labels, shorter = len(word), self.spelled.get, self.arcs.get, self.labels, self.shorter.get
+        at, state, token = 0, -1, -1
+        dead: set[int] = set()  # beginnings of the word that lead nowhere
         taken: list[int] = []
         while at < size:
-            labels = []
-            for end in range(at + 1, size + 1):
-                token = spelled(word[at:end])
-                if token is None:
-                    break
-                if token >= 0:
-                    labels.append((token, end))
-            while True:  # the longest label first; a beginning that led nowhere is not taken twice
-                if not labels:
-                    at, state, labels = path.pop()
-                    taken.pop()
-                    continue
-                token, end = labels.pop()
-                if end not in seen and (at == 0 or (arc := arcs((state, token))) or arc is None and follows(state, token)):
+            end = at + 1
+            while end <= size and (longer := spelled(word[at:end])) is not None:
+                if longer >= 0:
+                    token = longer
+                end += 1
+            while True:  # the longest label first
+                end = at + len(labels[token])
+                if end not in dead and (at == 0 or (arc := arcs((state, token))) or arc is None and self.follows(state, token)):
                     break
-            path.append((at, state, labels))
+                if (next_label := shorter(token)) is None:
+                    next_label = self._shorter(token)
+                while next_label < 0:  # no label is left here: take the last arc back
+                    dead.add(at)
+                    token = taken.pop()
+                    at -= len(labels[token])
+                    state = taken[-1] if taken else -1
+                    if (next_label := shorter(token)) is None:
+                        next_label = self._shorter(token)
+                token = next_label
             taken.append(token)
-            seen.add(end)
             at, state = end, token
         return tuple(taken)
 
 
 class _Known(dict):
-    """Ids of the word runs met before; emptied when it has grown large, to bound its memory.
-
-    A run is what stands between two single spaces, with the space before it.  The
-    split into words never joins two runs, so each is encoded on its own; None
-    marks runs that begin or end with white space, which may join their neighbours."""
+    """Ids of the pieces of text met before; emptied when it has grown large, to bound its memory."""
 
     def __init__(self, automaton: Automaton, most: int = 600_000):
         super().__init__()
         self.automaton, self.most, self.words = automaton, most, {}
 
-    def __missing__(self, run: str) -> tuple[int, ...] | None:
+    def __missing__(self, piece: str) -> tuple[int, ...]:
         if len(self) >= self.most:
             self.clear()
             self.words.clear()
             self.automaton.arcs.clear()
-        whole = run and not run[0].isspace() and not run[-1].isspace()
-        ids = self[run] = tuple(self.split(" " + run)) if whole else None
+        ids: tuple[int, ...] = ()
+        for word in WORDS.findall(piece):
+            known = self.words.get(word)
+            if known is None:
+                known = self.words[word] = self.automaton.encode_word(word.encode())
+            ids += known
+        self[piece] = ids
         return ids
 
-    def split(self, text: str) -> Iterator[int]:
-        """Ids of a text that is split into words first."""
-        for word in WORDS.findall(text):
-            ids = self.words.get(word)
-            if ids is None:
-                ids = self.words[word] = self.automaton.encode_word(word.encode())
-            yield from ids
-
 
 class Encoder:
     def __init__(self, automaton: Automaton):
@@ -171,13 +178,7 @@ class Encoder:
                 for i in ([special[part]] if part in special else self._encode(part))]
 
     def _encode(self, text: str) -> list[int]:
-        first, *runs = text.split(" ")
-        if not first or first[-1].isspace():
-            return list(self.known.split(text))
-        ids = list(map(self.known.__getitem__, runs))
-        if None in ids:
-            return list(self.known.split(text))
-        return [*self.known.split(first), *chain.from_iterable(ids)]
+        return list(chain.from_iterable(map(self.known.__getitem__, PIECES.findall(text))))
 
 
 _encoders: dict[str, Encoder] = {}
