@@ -58,9 +58,17 @@ class Automaton:
         self.barred: dict[tuple[int, int], int] = {}
         for n, (a, b) in enumerate(merges, 1):
             self._add_gadget(n, ids[a], ids[b], ids[a + b])
-        # Every beginning of a token, with the token's id or -1 where no token ends.
-        self.spelled = {t[:k]: -1 for t in ids for k in range(1, len(t))} | {t: i for t, i in ids.items() if i in self.born}
+        # Behind each beginning of a token: the next byte's token (-1 where none ends) and what is behind that.
+        self.spelled: dict[int, list] = {}
         self.shorter: dict[int, int] = {}
+        self.longest = max(map(len, ids), default=0)
+        for label in sorted((t for t, i in ids.items() if i in self.born), key=len):
+            step, token = [-1, self.spelled], -1
+            for byte in label:
+                token = step[0] if step[0] >= 0 else token
+                step = step[1].setdefault(byte, [-1, {}])
+            step[0] = ids[label]
+            self.shorter[ids[label]] = token
         self.arcs: dict[tuple[int, int], bool] = {}
 
     def _add_gadget(self, n: int, a: int, b: int, joined: int) -> None:
@@ -104,38 +112,31 @@ class Automaton:
             else:  # the state was copied from the one behind its right part, before that merge
                 state, n = self.right[state], copied - 1
 
-    def _shorter(self, token: int) -> int:
-        label = self.labels[token]
-        found = next((i for k in range(len(label) - 1, 0, -1) if (i := self.spelled[label[:k]]) >= 0), -1)
-        self.shorter[token] = found
-        return found
-
     def encode_word(self, word: bytes) -> tuple[int, ...]:
         """The token ids of one word."""
-        size, spelled, arcs, labels, shorter = len(word), self.spelled.get, self.arcs.get, self.labels, self.shorter.get
+        size, spelled, arcs, labels, shorter = len(word), self.spelled, self.arcs.get, self.labels, self.shorter
         at, state, token = 0, -1, -1
         dead: set[int] = set()  # beginnings of the word that lead nowhere
         taken: list[int] = []
         while at < size:
-            end = at + 1
-            while end <= size and (longer := spelled(word[at:end])) is not None:
-                if longer >= 0:
-                    token = longer
-                end += 1
+            behind = spelled
+            for byte in word[at:at + self.longest]:
+                step = behind.get(byte)
+                if step is None:
+                    break
+                ends, behind = step
+                if ends >= 0:
+                    token = ends
             while True:  # the longest label first
                 end = at + len(labels[token])
                 if end not in dead and (at == 0 or (arc := arcs((state, token))) or arc is None and self.follows(state, token)):
                     break
-                if (next_label := shorter(token)) is None:
-                    next_label = self._shorter(token)
-                while next_label < 0:  # no label is left here: take the last arc back
+                while shorter[token] < 0:  # no label is left here: take the last arc back
                     dead.add(at)
                     token = taken.pop()
                     at -= len(labels[token])
                     state = taken[-1] if taken else -1
-                    if (next_label := shorter(token)) is None:
-                        next_label = self._shorter(token)
-                token = next_label
+                token = shorter[token]
             taken.append(token)
             at, state = end, token
         return tuple(taken)
@@ -153,15 +154,19 @@ class _Known(dict):
             self.clear()
             self.words.clear()
             self.automaton.arcs.clear()
-        ids: tuple[int, ...] = ()
-        for word in WORDS.findall(piece):
-            known = self.words.get(word)
-            if known is None:
-                known = self.words[word] = self.automaton.encode_word(word.encode())
-            ids += known
+        if piece[0] == " " and piece[1:].isalpha():  # one word
+            ids = self.automaton.encode_word(piece.encode())
+        else:
+            ids = tuple(chain.from_iterable(map(self._word, WORDS.findall(piece))))
         self[piece] = ids
         return ids
 
+    def _word(self, word: str) -> tuple[int, ...]:
+        ids = self.get(word) or self.words.get(word)
+        if ids is None:
+            ids = self.words[word] = self.automaton.encode_word(word.encode())
+        return ids
+
 
 class Encoder:
     def __init__(self, automaton: Automaton):
