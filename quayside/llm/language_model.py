@@ -42,19 +42,19 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of each text, and its end, with the ``ORDER`` bytes before it; offsets of each text."""
     data, offsets = T.utf8(texts)
     n, pad = len(offsets) - 1, ORDER + 1
-    flat = np.full(len(data) + n * pad, BEFORE, np.uint8)
     begins = offsets[:-1] + np.arange(n) * pad + ORDER
-    inner = np.arange(len(data)) + np.repeat(begins - offsets[:-1], np.diff(offsets))
-    flat[inner] = _FOLD[data]
-    flat[begins + np.diff(offsets)] = END
-    keys = flat.astype(np.uint64)
-    wide = keys.copy()
-    for k in range(1, ORDER + 1):
-        wide[k:] |= keys[:-k] << np.uint64(8 * k)
-    at = offsets + np.arange(n + 1)
-    real = np.ones(len(flat), bool)
+    ends = begins + np.diff(offsets)
+    real = np.ones(len(data) + n * pad, bool)
     real[(begins[:, None] - np.arange(1, ORDER + 1)).ravel()] = False
-    return wide[real], at
+    inner = real.copy()
+    inner[ends] = False
+    padded = np.full(len(real) + 7, BEFORE, np.uint8)
+    flat = padded[7:]
+    flat[inner] = _FOLD[data]
+    flat[ends] = END
+    # The eight bytes up to each position as one number, of which a gram is the last seven.
+    wide = np.ndarray(len(real), ">u8", padded, strides=(1,))
+    return wide[real].astype(np.uint64) & np.uint64((1 << 8 * (ORDER + 1)) - 1), offsets + np.arange(n + 1)
 
 
 def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
