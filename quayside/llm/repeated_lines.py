@@ -4,9 +4,10 @@ The corpus is one long sequence of lines.  Prefix doubling ranks the suffixes by
 their first 1, 2, 4, ... lines; a suffix whose beginning is unique takes no part
 in later rounds, so the work shrinks with the repeats that are left.  Suffixes of
 equal rank form an interval of the suffix array whose longest common prefix has
-at least that many lines.  All but the first suffix of an interval begin a copy,
-and overlapping copies add up to the maximal repeated runs.  Copies are deleted;
-the first occurrence of every run stays.
+at least that many lines.  All but the first suffix of an interval begin a copy.
+Runs of other lengths are compared by the ranks of the two overlapping halves that
+cover them.  Copies that are long enough add up to the maximal repeated runs of at
+least that length.  Copies are deleted; the first occurrence of every run stays.
 """
 
 from __future__ import annotations
@@ -68,17 +69,58 @@ def copied_runs(spark: SparkSession, levels: list[DataFrame]) -> DataFrame:
     return runs.groupBy("tag", "at").agg(F.max("lines").alias("lines"))
 
 
+def least_runs(lengths: list[int], least: int) -> set[tuple[int, int]]:
+    """First line and end of the shortest runs of ``least`` characters that begin or end at each line.
+
+    A longer run is the union of those within it."""
+    sizes = np.cumsum([0, *lengths])
+    lines = np.arange(len(lengths))
+    end = np.searchsorted(sizes, sizes[:-1] + least)
+    begin = np.searchsorted(sizes, sizes[1:] - least, "right") - 1
+    fits = end <= len(lengths)
+    return {*zip(lines[fits].tolist(), end[fits].tolist()), *zip(begin[begin >= 0].tolist(), (lines[begin >= 0] + 1).tolist())}
+
+
+def copied_least_runs(spark: SparkSession, levels: list[DataFrame], docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
+    """The runs of ``least_runs`` that also start at an earlier line, without those of 1, 2, 4, ... lines: ``tag``, ``at`` and ``lines``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in T.slices(batches, "text"):
+            found = [(tag, a, b - a, (b - a).bit_length() - 1)
+                     for tag, value in zip(batch.column("tag").to_pylist(), batch.column("text").to_pylist()) if value is not None
+                     for a, b in least_runs(list(map(len, value.split("\n"))), least) if (b - a) & (b - a - 1)]
+            columns = list(zip(*found)) or [()] * 4
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["tag", "at", "lines", "level"])
+
+    if len(levels) < 2:
+        return spark.createDataFrame([], "tag long, at int, lines int")
+    ranks = None
+    for k, level in enumerate(levels[1:], 1):
+        part = level.select("doc", "tag", "at", "rank", F.lit(k).alias("level"))
+        ranks = part if ranks is None else ranks.union(part)
+    runs = docs.select(_tag(key, text).alias("tag"), F.col(text).alias("text")).mapInArrow(cut, "tag long, at int, lines int, level int")
+    half = (F.col("at") + F.col("lines") - F.expr("shiftleft(1, level)")).alias("half")
+    later = ranks.select("tag", "level", F.col("at").alias("half"), F.col("rank").alias("next"))
+    ranked = _written(spark, runs.select("*", half).join(ranks, ["tag", "level", "at"]).join(later, ["tag", "level", "half"]).select(
+        "doc", "tag", "at", "lines", "rank", "next"))
+    same = ["lines", "rank", "next"]
+    return ranked.join(_intervals(ranked, *same), same).where(
+        ~F.col("first").eqNullSafe(F.struct("doc", "tag", "at"))).select("tag", "at", "lines")
+
+
 def delete_copies(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text",
                   least: int = 40) -> DataFrame:
     """All rows with ``text`` freed of line runs copied from earlier, and the numbers of ``lines`` and ``deleted`` lines.
 
-    Earlier means a smaller key, or further up in the same text.  A run of 1,
-    2, 4, ... lines counts from ``least`` characters on, so short lines that many
+    Earlier means a smaller key, or further up in the same text.  A run counts
+    from ``least`` characters on, over all its lines, so short lines that many
     texts share by chance stay unless they are part of a longer copy.  Rows that agree in key and text
     are one document and get the same result.  A NULL text stays NULL with 0 lines;
     input columns named ``lines`` or ``deleted`` are replaced."""
-    runs = copied_runs(spark, rank_levels(spark, docs, key, text))
-    by_doc = runs.groupBy("tag").agg(F.collect_list(F.struct("at", "lines")).alias("runs"))
+    levels = rank_levels(spark, docs, key, text)
+    runs = copied_runs(spark, levels).union(copied_least_runs(spark, levels, docs, key, text, least))
+    by_doc = runs.groupBy("tag").agg(F.collect_set(F.struct("at", "lines")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.slices(batches, "_text"):

@@ -35,7 +35,7 @@ def test_contained_items_equal_those_found_by_comparing_all(spark):
 
 
 def without_copies(texts: list[str | None], least: int) -> list[tuple[str | None, int]]:
-    """Texts without runs of 1, 2, 4, ... lines that start at an earlier line too, found by trying every pair of lines."""
+    """Texts without runs of lines that start at an earlier line too, found by trying every pair of lines."""
     where = [(d, i) for d, t in enumerate(texts) if t is not None for i in range(len(t.split("\n")))]
     lines = {(d, i): x for d, t in enumerate(texts) if t is not None for i, x in enumerate(t.split("\n"))}
     gone = set()
@@ -46,16 +46,23 @@ def without_copies(texts: list[str | None], least: int) -> list[tuple[str | None
             while lines.get((d, i + k)) is not None and lines.get((d, i + k)) == lines.get((e, j + k)):
                 k += 1
             best = max(best, k)
-        best = 1 << (best.bit_length() - 1) if best else 0
         if sum(len(lines[d, i + k]) for k in range(best)) >= least:
             gone |= {(d, i + k) for k in range(best)}
     return [(t if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in gone),
              sum(d == e for e, _ in gone)) for d, t in enumerate(texts)]
 
 
+def test_short_lines_are_deleted_as_one_run(spark):
+    three, menu = "\n".join(c * 19 for c in "abc"), "\n".join(c * 9 for c in "uvwxyz")
+    texts = [f"{i} first\n{run}\n{i} last" for i, run in enumerate([three, three, menu, menu, menu])]
+    texts.append("\n".join(["own", "a" * 19, "b" * 19, "own too"]))  # 38 characters
+    got = repeated_lines.delete_copies(spark, documents(spark, texts))
+    assert [r["deleted"] for r in sorted(got.collect())] == [0, 3, 0, 6, 6, 0]
+
+
 def test_deleted_lines_equal_those_found_by_trying_all_pairs(spark):
     rng = random.Random(9)
-    lines = [prose(rng, 3).replace("\n", " ") for _ in range(12)] + [""]
+    lines = [prose(rng, 1 + i % 3).replace("\n", " ") for i in range(12)] + [""]
     texts: list[str | None] = [None, "", "\n\n", "x" * 50, "x" * 50, ("same line again\n" * 9)[:-1]]
     texts += ["\n".join(rng.choice(lines) for _ in range(rng.randint(1, 14))) for _ in range(40)]
     texts += [texts[20], "new\n" + texts[21] + "\nend"]
