@@ -12,12 +12,14 @@ threshold ``t``.  The exact search goes through four narrowing steps:
 4. Every linked pair shares one of the terms that make up the rarest ``1 - t`` part
    of either set.  Sets meet at the home of these terms, which is the smallest set
    that has the term, so that copies of one text meet in few places.  There
-   DivideSkip finds each set's partners: short inverted lists are heap-merged, the
+   each set is first compared with a few leading ones, which joins most copies.
+   DivideSkip finds the partners of sets outside the largest group: short inverted lists are heap-merged, the
    long ones are only probed by binary search for the candidates, and those that
    reach the required overlap are linked.
 
 Each meeting place returns a spanning forest of its links, never all pairs;
-connected components of these links are the groups.
+connected components of these links are the groups.  Which documents link
+directly, and with how many others, is not worked out.
 """
 
 from __future__ import annotations
