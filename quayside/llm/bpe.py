@@ -1,11 +1,12 @@
-"""Byte-level BPE as a deterministic automaton over tokens.
+"""Byte-level BPE by a test of which tokens may follow each other.
 
-The automaton accepts exactly the token sequences that BPE produces.  It starts
+The test is that of an automaton that accepts exactly the token sequences that BPE produces.  It starts
 with one arc per byte from every state, and each merge (a, b) adds a gadget:
 wherever ``a`` and then ``b`` could follow, an arc for the joined token leads to
-a copy of the state behind ``b``, and ``b`` may no longer follow ``a``.  Since every
-prefix of a word has exactly one accepted sequence, encoding walks the word once
-and takes the arcs whose labels spell it; decoding emits the labels of the arcs.
+a copy of the state behind ``b``, and ``b`` may no longer follow ``a``.  The automaton
+is not built as a table: whether it has an arc is worked out from the merges when a
+pair of tokens is first met.  Every word has exactly one accepted sequence; encoding
+tries the longest token first and takes tokens back where none may follow.
 """
 
 from __future__ import annotations
