@@ -40,15 +40,13 @@ def _berthing_month(calls: DataFrame) -> list[Column]:
 def state_region_months(
     calls: DataFrame,
     years: Sequence[int] | None = DEFAULT_YEARS,
-    region_over_dated_only: bool = False,
 ) -> DataFrame:
     """Monthly totals per state and region: cod_uf, regiao_hidrografica, ano, mes
     (ints), qtd_atracacoes, wait_s and berth_s (summed whole seconds).
 
     Calls without a berthing time form no group.  A call's region is the
-    smallest region among calls with its municipality and state (NULL equal to
-    NULL), taken over all given calls, or over dated calls only when
-    ``region_over_dated_only``.  ``years`` filters berthing years (None keeps all)."""
+    smallest region among all given calls, dated or not, with its municipality
+    and state (NULL equal to NULL).  ``years`` filters berthing years (None keeps all)."""
     # Region is a grouping key rather than a min() so the large aggregate stays
     # a hash aggregate; a town has few regions, so the output barely grows.
     pre = _month_sums(
@@ -57,10 +55,7 @@ def state_region_months(
         calls,
     )
     town = Window.partitionBy("municipio", "cod_uf")
-    region = F.col("region")
-    if region_over_dated_only:
-        region = F.when(F.col("ano").isNotNull(), region)
-    pre = pre.withColumn("regiao_hidrografica", F.min(region).over(town))
+    pre = pre.withColumn("regiao_hidrografica", F.min("region").over(town))
     dated = pre.where(F.col("ano").isNotNull())
     if years is not None:
         dated = dated.where(F.col("ano").isin(list(years)))
@@ -88,7 +83,7 @@ def _minutes(col: str) -> Column:
 
 def monthly_totals(calls: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """Monthly call count, total waiting and total berth minutes per state and region."""
-    m = state_region_months(calls, years, region_over_dated_only=True)
+    m = state_region_months(calls, years)
     return m.select(
         "cod_uf", "regiao_hidrografica",
         year_text("ano").alias("ano_atual"), month_text("mes").alias("mes_atual"),
@@ -254,11 +249,11 @@ def report_preview(report: DataFrame, n: int = 5) -> DataFrame:
 _SECONDS = "CAST(round({c} * 60) AS BIGINT)"
 
 
-def _monthly_sql(region_scope: str, year_filter: str) -> str:
+def _monthly_sql(year_filter: str) -> str:
     return f"""
 town_region AS (
   SELECT municipio, cod_uf, min(regiao_hidrografica) AS regiao_hidrografica
-  FROM atracacao {region_scope} GROUP BY municipio, cod_uf),
+  FROM atracacao GROUP BY municipio, cod_uf),
 monthly AS (
   SELECT a.cod_uf, r.regiao_hidrografica,
          year(a.dt_atracacao) AS ano, month(a.dt_atracacao) AS mes,
@@ -274,7 +269,7 @@ monthly AS (
 # Monthly totals per state and region over all berthing years.
 MONTHLY_TOTALS_SQL = f"""
 WITH {STAGED_CALLS_SQL},
-{_monthly_sql("WHERE dt_atracacao IS NOT NULL", "")}
+{_monthly_sql("")}
 SELECT cod_uf, regiao_hidrografica, lpad(CAST(ano AS VARCHAR), 4, '0') AS ano_atual,
        lpad(CAST(mes AS VARCHAR), 2, '0') AS mes_atual, qtd_atracacoes,
        tempo_espera_atracacao, tempo_atracado
@@ -290,7 +285,7 @@ def wait_report_sql(years=DEFAULT_YEARS, states=None, divisor: str = "current")
     base = "m.qtd_atracacoes" if divisor == "current" else "p.qtd_atracacoes"
     return f"""
 WITH {STAGED_CALLS_SQL},
-{_monthly_sql("", f"AND year(a.dt_atracacao) IN ({year_list})")},
+{_monthly_sql(f"AND year(a.dt_atracacao) IN ({year_list})")},
 chosen AS (SELECT * FROM monthly m {state_filter})
 SELECT m.cod_uf, m.regiao_hidrografica,
        lpad(CAST(m.ano AS VARCHAR), 4, '0') AS ano_atual,

@@ -20,6 +20,7 @@ from quayside.operators.normalize import normalize_berthing, normalize_cargo
 from quayside.plans.warehouse import warehouse_build
 from quayside.schemas import ATRACACAO, CARGA
 from quayside.sources import archives as Ar
+from quayside.sources.published import matching, replace_table
 from quayside.sources.sinks import conform, run_together, write_snapshot
 
 log = logging.getLogger(__name__)
@@ -30,8 +31,7 @@ STAGE_TEXT = {"header": "true", "sep": ";", "escape": '"', "ignoreLeadingWhiteSp
 #: Year folder of archives whose name has no year.
 NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
-STATUS_SCHEMA = ("path string, modificationTime timestamp, year int, dataset string, "
-                 "status string, members int, data_lines bigint")
+LEDGER_SCHEMA = "path string, modificationTime timestamp, length bigint, processed_at timestamp, run_id string"
 
 
 def source_key(path: Column, run_id: Column) -> Column:
@@ -92,6 +92,13 @@ def write_stage_text(lines: DataFrame, loaded: DataFrame, stage_root: str, run_i
                   for g in groups})
 
 
+def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The archive versions recorded at ``ledger_path``; none if nothing was recorded yet."""
+    if not matching(spark, ledger_path):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+
+
 def append_ledger(spark: SparkSession, loaded: DataFrame, ledger_path: str, run_id: str,
                   processed_at: dt.datetime) -> None:
     """Record loaded versions; called only after their stage writes committed."""
@@ -103,14 +110,20 @@ def append_ledger(spark: SparkSession, loaded: DataFrame, ledger_path: str, run_
 
 
 def archive_intake(spark: SparkSession, landed: DataFrame, ledger_path: str, stage_root: str,
-                   work: str, run_id: str, processed_at: dt.datetime | None = None) -> DataFrame:
+                   work: str, run_id: str, processed_at: dt.datetime | None = None,
+                   known: DataFrame | None = None) -> DataFrame:
     """Extract each pending berthing and cargo archive into staged text and record it.
 
+    A version is pending unless the ledger at ``ledger_path``, which need not exist
+    yet, or the ledger rows ``known`` from elsewhere name it.
+
     Per path, the latest pending version is ``loaded`` (or ``failed`` when it is
     not a readable ZIP) and earlier pending versions are ``superseded``.
     Returns one status row per pending version."""
     processed_at = processed_at or dt.datetime.now(dt.timezone.utc)
-    ledger = spark.read.parquet(ledger_path)
+    ledger = read_ledger(spark, ledger_path)
+    if known is not None:
+        ledger = ledger.unionByName(known.select(*ledger.columns))
     routed = Ar.catalog(landed).where(F.col("dataset").isin(list(Ar.DATASET_COLUMNS)))
     waiting = _stored(Ar.listed_once(Ar.pending(routed, ledger)), f"{work.rstrip('/')}/pending")
     latest = Ar.latest_per_path(waiting)
@@ -180,14 +193,11 @@ def full_refresh(spark: SparkSession, landed: DataFrame, lake: str, run_id: str,
         Ar.parse_members(Ar.data_lines(lines.where(F.col("dataset") == name)), Ar.DATASET_COLUMNS[name], width)
         for name in ("atracacao", "carga"))
     stage_root = f"{lake}/stage"
-    run_together({
-        "atracacao": lambda: conform(normalize_berthing(calls_raw), ATRACACAO).write.mode("overwrite")
-        .parquet(f"{stage_root}/atracacao"),
-        "carga": lambda: conform(normalize_cargo(cargo_raw), CARGA).write.mode("overwrite")
-        .parquet(f"{stage_root}/carga"),
+    staged = run_together({
+        "atracacao": lambda: replace_table(conform(normalize_berthing(calls_raw), ATRACACAO), f"{stage_root}/atracacao"),
+        "carga": lambda: replace_table(conform(normalize_cargo(cargo_raw), CARGA), f"{stage_root}/carga"),
     })
-    calls = spark.read.parquet(f"{stage_root}/atracacao")
-    cargo = spark.read.parquet(f"{stage_root}/carga")
+    calls, cargo = staged["atracacao"], staged["carga"]
 
     def report() -> str:
         years = [r["ano"] for r in latest_years(calls, n_years).collect()]

@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.normalize import STAGED_CALLS_SQL, STAGED_CARGO_SQL
 from quayside.operators.report import WAIT_REPORT_SQL
-from quayside.plans.warehouse import WAREHOUSE_BUILD_SQL, WAREHOUSE_TABLES
+from quayside.plans.warehouse import WAREHOUSE_BUILD_SQL, read_warehouse
+from quayside.sources.published import read_current
 
 STAGE_TABLES = ("atracacao", "carga")
 
 
-def register_views(spark: SparkSession, stage_root: str, warehouse_root: str,
-                   report: DataFrame | None = None) -> list[str]:
-    """Register atracacao, carga, the six warehouse tables and, when given, the
-    report as ``tempo_espera``; return the view names."""
-    names = []
-    for name in STAGE_TABLES:
-        spark.read.parquet(f"{stage_root.rstrip('/')}/{name}").createOrReplaceTempView(name)
-        names.append(name)
-    for name in WAREHOUSE_TABLES:
-        spark.read.parquet(f"{warehouse_root.rstrip('/')}/{name}").createOrReplaceTempView(name)
-        names.append(name)
-    if report is not None:
-        report.createOrReplaceTempView("tempo_espera")
-        names.append("tempo_espera")
-    return names
+def stored_tables(spark: SparkSession, stage_root: str, warehouse_root: str) -> dict[str, DataFrame]:
+    """The current contents of the two stage and six warehouse tables, by name."""
+    stage = {name: read_current(spark, f"{stage_root.rstrip('/')}/{name}") for name in STAGE_TABLES}
+    return stage | read_warehouse(spark, warehouse_root)
+
+
+def register_views(tables: dict[str, DataFrame]) -> list[str]:
+    """Register each table, such as those of ``stored_tables``, as a view of its name; return the names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return list(tables)
 
 
 # Equivalent SQL (DuckDB dialect): the row count of every registered view.

@@ -2,14 +2,13 @@
 tables, runs one job over the whole tables and returns its result.
 
 Jobs that store tables write them under the lake root (see
-``quayside.session.lake_root``), in a folder of each run's own, and return what
-they wrote read back from storage.
+``quayside.session.lake_root``) and return what they wrote read back from storage.
+A rerun replaces the tables of the run before (see ``quayside.sources.published``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,22 +29,20 @@ from quayside.operators import quality as Q
 from quayside.operators import report as R
 from quayside.operators.normalize import normalize_berthing, normalize_cargo
 from quayside.operators.stage import editions, stage
-from quayside.plans.stage_load import stage_load as _stage_load
-from quayside.plans.warehouse import warehouse_build as _warehouse_build
+from quayside.plans.stage_load import StageTables, load_stage
+from quayside.plans.warehouse import build_warehouse
 from quayside.schemas import BERTHING_RAW, BERTHING_TIME_RAW, DURATION_NAMES
-from quayside.session import configure, run_folder
+from quayside.session import configure, run_folder, tables_root
 from quayside.sources import tables as T
+from quayside.sources.published import current_run, replace_table
 from quayside.sources.sinks import read_snapshots, write_snapshot
 
 
 # --- inputs -----------------------------------------------------------------
 
-def _out(spark: SparkSession, folder: str, *parts: str) -> str:
-    """A folder of this run's own for a table or group of tables made from ``folder``.
-
-    Jobs that run at the same time, or over inputs of the same name, never write to
-    one another's tables."""
-    return run_folder(spark, "/".join(["quayside", os.path.basename(folder.rstrip("/")) or "default", *parts]))
+def _table(spark: SparkSession, folder: str, *parts: str) -> str:
+    """Place of a table, or of a group of tables, made from the feeds in ``folder``."""
+    return "/".join([tables_root(spark, folder), *parts])
 
 
 def raw_calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,28 +153,18 @@ def call_dedupe(spark, folder):
 
 
 def call_upsert(spark, folder):
-    """Merge the berthing feed's editions into a current table keyed by id_atracacao.
-
-    The merge is associative, so the table is first built from every edition
-    but the newest in one pass, then the newest edition is merged into it the
-    way each new publication is applied; each state is written as a version."""
-    feed = raw_calls(spark, folder)
-    newest = feed.agg(F.max("published_at")).first()[0]
-    root = _out(spark, folder, "current_calls")
-    base_path, merged_path = f"{root}/version=0", f"{root}/version=1"
-    Q.merge_call_versions(None, feed.where(F.col("published_at") < F.lit(newest))).write.mode(
-        "overwrite").parquet(base_path)
-    current = spark.read.parquet(base_path)
-    Q.merge_call_versions(current, feed.where(F.col("published_at") == F.lit(newest))).write.mode(
-        "overwrite").parquet(merged_path)
-    return spark.read.parquet(merged_path)
+    """Merge the berthing feed's editions into the current table keyed by id_atracacao.
+
+    The merge is associative and a version merged again changes nothing, so the
+    whole feed can be given on every run, or only what was published since."""
+    feed, table = raw_calls(spark, folder), _table(spark, folder, "current_calls")
+    run = current_run(spark, table)
+    return replace_table(Q.merge_call_versions(spark.read.parquet(run) if run else None, feed), table)
 
 
 def bad_row_quarantine(spark, folder):
     """Write staged berthing rows with unusable ids or times to a quarantine table."""
-    path = _out(spark, folder, "quarantine", "atracacao")
-    Q.quarantine(stage(raw_calls(spark, folder))).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(Q.quarantine(stage(raw_calls(spark, folder))), _table(spark, folder, "quarantine", "atracacao"))
 
 
 def column_quality_profile(spark, folder):
@@ -226,7 +213,7 @@ def wait_report(spark, folder, run_date: dt.date | None = None):
     """The wait-time report for 2021-2023, written as the run date's snapshot."""
     report = R.wait_report(atracacao(spark, folder))
     day = run_date or dt.datetime.now(dt.timezone.utc).date()
-    path = write_snapshot(report, _out(spark, folder, "analytics", "tempo_espera"), day)
+    path = write_snapshot(report, _table(spark, folder, "analytics", "tempo_espera"), day)
     return spark.read.parquet(path)
 
 
@@ -295,30 +282,24 @@ def latest_years(spark, folder, n: int = 3):
 
 # --- warehouse --------------------------------------------------------------
 
-def _write_read(spark, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def dim_port(spark, folder):
     """Build and write the port dimension dim_porto."""
-    return _write_read(spark, Dm.dim_port(atracacao(spark, folder)), _out(spark, folder, "dw", "dim_porto"))
+    return replace_table(Dm.dim_port(atracacao(spark, folder)), _table(spark, folder, "dw", "dim_porto"))
 
 
 def dim_location(spark, folder):
     """Build and write the location dimension dim_localizacao."""
-    return _write_read(spark, Dm.dim_location(atracacao(spark, folder)),
-                       _out(spark, folder, "dw", "dim_localizacao"))
+    return replace_table(Dm.dim_location(atracacao(spark, folder)), _table(spark, folder, "dw", "dim_localizacao"))
 
 
 def dim_berth(spark, folder):
     """Build and write the berth dimension dim_berco."""
-    return _write_read(spark, Dm.dim_berth(atracacao(spark, folder)), _out(spark, folder, "dw", "dim_berco"))
+    return replace_table(Dm.dim_berth(atracacao(spark, folder)), _table(spark, folder, "dw", "dim_berco"))
 
 
 def dim_calendar(spark, folder):
     """Build and write the calendar dimension dim_tempo."""
-    return _write_read(spark, Dm.dim_calendar(atracacao(spark, folder)), _out(spark, folder, "dw", "dim_tempo"))
+    return replace_table(Dm.dim_calendar(atracacao(spark, folder)), _table(spark, folder, "dw", "dim_tempo"))
 
 
 def date_spine(spark, folder):
@@ -326,19 +307,22 @@ def date_spine(spark, folder):
     return Dm.date_spine(atracacao(spark, folder))
 
 
+def _stage_tables(spark, folder) -> StageTables:
+    return load_stage(spark, raw_calls(spark, folder), raw_cargo(spark, folder), _table(spark, folder, "stage"))
+
+
+def _warehouse_tables(spark, folder) -> tuple[StageTables, DataFrame, dict[str, DataFrame]]:
+    """Load the stage and build the warehouse from it: the stage, the warehouse's counts and its tables."""
+    staged = _stage_tables(spark, folder)
+    return staged, *build_warehouse(spark, staged.calls, staged.cargo, _table(spark, folder, "dw"))
+
+
 def schema_conform(spark, folder):
     """Load the stage and build the warehouse, then list every written table's
     columns as stored: table_name, position, column_name, data_type.  Each
     table is conformed to its declared schema before it is written."""
-    from quayside.plans.warehouse import read_warehouse
-
-    stage_root = _out(spark, folder, "stage")
-    _stage_load(spark, raw_calls(spark, folder), raw_cargo(spark, folder), stage_root)
-    calls = spark.read.parquet(f"{stage_root}/atracacao")
-    cargo = spark.read.parquet(f"{stage_root}/carga")
-    dw = _out(spark, folder, "dw")
-    _warehouse_build(spark, calls, cargo, dw)
-    tables = {"atracacao": calls, "carga": cargo, **read_warehouse(spark, dw)}
+    staged, _, warehouse = _warehouse_tables(spark, folder)
+    tables = {"atracacao": staged.calls, "carga": staged.cargo, **warehouse}
     rows = [(name, i + 1, f.name, f.dataType.simpleString())
             for name, df in tables.items() for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
@@ -384,40 +368,27 @@ def join_port(spark, folder):
 
 def stage_load(spark, folder):
     """Type both feeds' latest editions into the stage tables atracacao and carga."""
-    return _stage_load(spark, raw_calls(spark, folder), raw_cargo(spark, folder), _out(spark, folder, "stage"))
+    return _stage_tables(spark, folder).audit
 
 
 def warehouse_build(spark, folder):
     """Load the stage, then build the six warehouse tables from the written stage."""
-    stage_root = _out(spark, folder, "stage")
-    _stage_load(spark, raw_calls(spark, folder), raw_cargo(spark, folder), stage_root)
-    calls = spark.read.parquet(f"{stage_root}/atracacao")
-    cargo = spark.read.parquet(f"{stage_root}/carga")
-    return _warehouse_build(spark, calls, cargo, _out(spark, folder, "dw"))
+    return _warehouse_tables(spark, folder)[1]
 
 
 def load_audit(spark, folder):
     """Rows written per table by one stage load and warehouse build, counted while writing."""
-    stage_root = _out(spark, folder, "stage")
-    loaded = _stage_load(spark, raw_calls(spark, folder), raw_cargo(spark, folder), stage_root)
-    calls = spark.read.parquet(f"{stage_root}/atracacao")
-    cargo = spark.read.parquet(f"{stage_root}/carga")
-    built = _warehouse_build(spark, calls, cargo, _out(spark, folder, "dw"))
-    per_table = loaded.groupBy("table_name").agg(F.sum("rows").alias("rows"))
-    return per_table.unionByName(built)
+    staged, built, _ = _warehouse_tables(spark, folder)
+    return staged.audit.groupBy("table_name").agg(F.sum("rows").alias("rows")).unionByName(built)
 
 
 def sql_views(spark, folder):
     """Register every stage, warehouse and report table as a view and count each by SQL."""
     from quayside.plans.views import register_views
 
-    stage_root = _out(spark, folder, "stage")
-    _stage_load(spark, raw_calls(spark, folder), raw_cargo(spark, folder), stage_root)
-    calls = spark.read.parquet(f"{stage_root}/atracacao")
-    cargo = spark.read.parquet(f"{stage_root}/carga")
-    dw = _out(spark, folder, "dw")
-    _warehouse_build(spark, calls, cargo, dw)
-    names = register_views(spark, stage_root, dw, R.wait_report(calls))
+    staged, _, warehouse = _warehouse_tables(spark, folder)
+    names = register_views({"atracacao": staged.calls, "carga": staged.cargo, **warehouse,
+                            "tempo_espera": R.wait_report(staged.calls)})
     rows = [(n, spark.sql(f"SELECT COUNT(*) AS n FROM {n}").first()["n"]) for n in names]
     return spark.createDataFrame(rows, "view_name string, rows bigint")
 
@@ -590,26 +561,26 @@ def csv_scan(spark, folder):
 
 
 def archive_intake(spark, folder, run_id: str | None = None):
-    """Extract pending archives into a fresh lake seeded with the given ledger."""
+    """Extract the archives that neither the given ledger nor an earlier run of this job has.
+
+    The stage text and this job's own ledger stay from run to run, so a rerun with
+    no new objects finds nothing pending.  One run at a time may use them."""
     from quayside.plans.intake import archive_intake as intake
     from quayside.session import work_folder
 
-    lake = run_folder(spark, "intake")
-    ledger_path = f"{lake}/intake_ledger"
-    T.intake_ledger(spark, folder).write.mode("overwrite").parquet(ledger_path)
-    return intake(spark, _landed(spark, folder), ledger_path, f"{lake}/stage", work_folder(spark, "intake"),
-                  run_id or os.path.basename(lake))
+    lake, work = _table(spark, folder, "intake"), work_folder(spark, "intake")
+    return intake(spark, _landed(spark, folder), f"{lake}/ledger", f"{lake}/stage", work,
+                  run_id or work.rsplit("/", 1)[1], known=T.intake_ledger(spark, folder))
 
 
 def end_to_end(spark, folder, run_date: dt.date | None = None):
-    """Full refresh from the landed archives to the report snapshot, in a fresh lake."""
+    """Full refresh from the landed archives to the report snapshot."""
     from quayside.plans.intake import full_refresh
     from quayside.session import work_folder
 
-    lake = run_folder(spark, "refresh")
-    day = run_date or dt.datetime.now(dt.timezone.utc).date()
-    return full_refresh(spark, _landed(spark, folder), lake, os.path.basename(lake), day,
-                        work=work_folder(spark, "refresh"))
+    day, work = run_date or dt.datetime.now(dt.timezone.utc).date(), work_folder(spark, "refresh")
+    return full_refresh(spark, _landed(spark, folder), _table(spark, folder, "refresh"), work.rsplit("/", 1)[1], day,
+                        work=work)
 
 
 # --- JDBC ---------------------------------------------------------------------
@@ -636,19 +607,13 @@ def _jdbc_options(spark, purpose: str) -> dict[str, str]:
     return in_process_derby(f"{purpose}_{uuid.uuid4().hex[:8]}")
 
 
-def _stage_tables(spark, folder):
-    stage_root = _out(spark, folder, "stage")
-    _stage_load(spark, raw_calls(spark, folder), raw_cargo(spark, folder), stage_root)
-    return spark.read.parquet(f"{stage_root}/atracacao"), spark.read.parquet(f"{stage_root}/carga")
-
-
 def jdbc_sink(spark, folder):
     """Write atracacao to one database table three times (overwrite, append,
     overwrite), counting the table after each write."""
     from quayside.sources.jdbc import count_rows, write_table
 
     opts = _jdbc_options(spark, "sink")
-    calls, _ = _stage_tables(spark, folder)
+    calls = _stage_tables(spark, folder).calls
     rows = []
     for step, mode in enumerate(("overwrite", "append", "overwrite"), start=1):
         write_table(calls, opts, "atracacao", mode, max_connections=JDBC_CONNECTIONS)
@@ -667,7 +632,7 @@ def jdbc_query_source(spark, folder):
     from quayside.sources.jdbc import read_query, write_table
 
     opts = _jdbc_options(spark, "query")
-    calls, _ = _stage_tables(spark, folder)
+    calls = _stage_tables(spark, folder).calls
     write_table(calls, opts, "atracacao", "overwrite", max_connections=JDBC_CONNECTIONS)
     res = read_query(spark, opts, calls_per_state_sql(opts["url"]))
     return res.select("cod_uf", F.col("qtd").cast("long").alias("qtd"))
@@ -685,20 +650,14 @@ def _export(spark, opts, frames: dict) -> DataFrame:
 
 def stage_export_jdbc(spark, folder):
     """Export the stage tables atracacao and carga over JDBC, replacing the targets."""
-    calls, cargo = _stage_tables(spark, folder)
-    return _export(spark, _jdbc_options(spark, "stage"), {"atracacao": calls, "carga": cargo})
+    staged = _stage_tables(spark, folder)
+    return _export(spark, _jdbc_options(spark, "stage"), {"atracacao": staged.calls, "carga": staged.cargo})
 
 
 def warehouse_export_jdbc(spark, folder):
     """Export the six warehouse tables and the wait-time report over JDBC."""
-    from quayside.plans.warehouse import read_warehouse
-
-    calls, cargo = _stage_tables(spark, folder)
-    dw = _out(spark, folder, "dw")
-    _warehouse_build(spark, calls, cargo, dw)
-    frames = dict(read_warehouse(spark, dw))
-    frames["tempo_espera"] = R.wait_report(calls)
-    return _export(spark, _jdbc_options(spark, "warehouse"), frames)
+    staged, _, warehouse = _warehouse_tables(spark, folder)
+    return _export(spark, _jdbc_options(spark, "warehouse"), {**warehouse, "tempo_espera": R.wait_report(staged.calls)})
 
 
 def year_republish_refresh(spark, folder):

@@ -7,6 +7,7 @@ their results depend on (UTC wall clock) or that keep large plans healthy
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,3 +55,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def run_folder(spark: SparkSession, purpose: str, root: str | None = None) -> str:
     """A fresh folder under the lake for one run of a job that must not share state."""
     return f"{lake_root(spark, root)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+def tables_root(spark: SparkSession, folder: str) -> str:
+    """Folder under the lake for the tables made from the feeds in ``folder``.
+
+    It stays the same from run to run; feeds in other folders, also in those of
+    the same name, have tables of their own."""
+    folder = folder.rstrip("/")
+    return f"{lake_root(spark)}/quayside/{folder.rsplit('/', 1)[-1]}-{hashlib.sha1(folder.encode()).hexdigest()[:8]}"

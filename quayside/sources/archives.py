@@ -9,9 +9,10 @@ reads the bytes, one archive at a time inside executor tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +52,15 @@ def path_year(path: Column) -> Column:
     return F.when(head.rlike(r"^[0-9]{4}$"), head.cast("int"))
 
 
+def landing_files(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """The ZIP files under a landing folder, or only those at ``paths``: path, modificationTime, length, content.
+
+    Spark opens a file only where ``content`` is used, so listing and choosing
+    archives reads none; naming the ``paths`` keeps the others closed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.[zZ][iI][pP]")
+    return files.load(folder if paths is None else [re.sub(r"([\\{}\[\]*?^])", r"\\\1", p) for p in paths])
+
+
 def catalog(landed: DataFrame, with_content: bool = False) -> DataFrame:
     """Archive versions awaiting extraction, with year, dataset, file name and processed key.
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.sources.published import current_runs, new_run, publish
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``df`` exactly the declared columns, in order and with their types."""
@@ -45,20 +47,23 @@ def snapshot_path(root: str, run_date: dt.date) -> str:
 
 
 def write_snapshot(df: DataFrame, root: str, run_date: dt.date, files: int | None = 1) -> str:
-    """Write ``df`` as the snapshot of ``run_date``, replacing only that day's folder.
+    """Write ``df`` as the snapshot of ``run_date``, replacing only that day's, and return its folder.
 
-    The leaf folder itself is overwritten, so a rerun with no rows leaves that
-    day empty (dynamic partition overwrite would keep the old files).  Reports
+    Each day's folder is a published table, so a rerun replaces the day in one
+    step, also when it has no rows, and leaves other days as they are.  Reports
     are small, so one file per day is the default."""
-    path = snapshot_path(root, run_date)
+    run = new_run(snapshot_path(root, run_date))
     out = df.coalesce(files) if files else df
-    out.write.mode("overwrite").parquet(path)
-    return path
+    out.write.parquet(run)
+    return publish(df.sparkSession, run)
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """All snapshots under ``root`` with year, month and day as int partition columns."""
-    return spark.read.option("basePath", root).parquet(root)
+    """The current snapshot of every day under ``root``, with year, month and day as int partition columns."""
+    days = current_runs(spark, f"{root.rstrip('/')}/year=*/month=*/day=*")
+    if not days:
+        raise FileNotFoundError(f"no snapshots under {root}")
+    return spark.read.option("basePath", root).parquet(*days.values())
 
 
 def run_together(actions: dict[str, Callable[[], object]], max_parallel: int = 8) -> dict[str, object]:

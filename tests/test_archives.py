@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quayside.plans.intake import archive_intake, full_refresh, read_stage_text
 from quayside.schemas import BERTHING_RAW, CARGO_RAW
 from quayside.sources import archives as Ar
+from quayside.sources.published import read_current
 
 ROOT = "s3a://lake/landing/shard=000"
 T0 = dt.datetime(2024, 1, 10, 9, 0, tzinfo=dt.timezone.utc)
@@ -188,10 +189,10 @@ def test_full_refresh_reports_on_the_latest_years(spark, landed, scratch_dir):
     report = full_refresh(spark, landed, scratch_dir, "run-1", dt.date(2024, 2, 5))
     assert report.agg(F.sum("qtd_atracacoes")).first()[0] == 9
     assert os.path.isdir(os.path.join(scratch_dir, "analytics/tempo_espera/year=2024/month=2/day=5"))
-    assert spark.read.parquet(os.path.join(scratch_dir, "stage/carga")).count() == 5
+    assert read_current(spark, os.path.join(scratch_dir, "stage/carga")).count() == 5
     assert spark.read.parquet(os.path.join(scratch_dir, "intake_ledger")).count() == 3
     # Call ids 100-103 appear in both years' files, so each cargo row pairs with two calls.
-    assert spark.read.parquet(os.path.join(scratch_dir, "dw/cargas_fato")).count() == 10
+    assert read_current(spark, os.path.join(scratch_dir, "dw/cargas_fato")).count() == 10
 
 
 def test_lines_lose_exactly_one_line_ending(spark):

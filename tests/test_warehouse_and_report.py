@@ -189,6 +189,7 @@ def test_loads_append_their_counts_to_an_audit_table(spark, scratch_dir):
     from quayside import runs
     from quayside.plans.stage_load import stage_load
     from quayside.plans.warehouse import warehouse_build
+    from quayside.sources.published import read_current
     from tests.conftest import data_dir
 
     folder = data_dir("sf0.001")
@@ -198,8 +199,15 @@ def test_loads_append_their_counts_to_an_audit_table(spark, scratch_dir):
     stage_load(spark, calls_feed, cargo_feed, stage_root)
     audit = spark.read.parquet(os.path.join(stage_root, "_load_audit"))
     assert audit.count() == 2 * len(first)
-    assert spark.read.parquet(os.path.join(stage_root, "atracacao")).count() == sum(
+    assert read_current(spark, os.path.join(stage_root, "atracacao")).count() == sum(
         n for (t, _), n in first.items() if t == "atracacao")
-    built = warehouse_build(spark, spark.read.parquet(os.path.join(stage_root, "atracacao")),
-                            spark.read.parquet(os.path.join(stage_root, "carga")), dw)
+    built = warehouse_build(spark, read_current(spark, os.path.join(stage_root, "atracacao")),
+                            read_current(spark, os.path.join(stage_root, "carga")), dw)
     assert spark.read.parquet(os.path.join(dw, "_load_audit")).count() == built.count() == 6
+
+
+def test_a_towns_region_may_come_from_a_call_without_berthing_time(spark):
+    rows = _month_calls(2, "10/01/2021 10:00:00", region="Sul") + [
+        call_row(id_atracacao="x", sg_uf="QA", municipio="Itamo", regiao_geografica="Norte", cd_tup="ZZAAA")]
+    got = [(r["regiao_hidrografica"], r["qtd_atracacoes"]) for r in R.monthly_totals(_calls(spark, rows)).collect()]
+    assert got == [("Norte", 2)]
