@@ -23,7 +23,7 @@ STATE_REGION = ("cod_uf", "regiao_hidrografica")
 REPORT_ORDER = ("ano_atual", "mes_atual", "cod_uf", "regiao_hidrografica")
 
 
-def _month_sums(group: Sequence, calls: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+def month_sums(group: Sequence, calls: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """Calls, waiting seconds and seconds at berth per group of calls."""
     return calls.groupBy(*group).agg(
         F.count(F.lit(1)).alias("calls"),
@@ -49,7 +49,7 @@ def state_region_months(
     and state (NULL equal to NULL).  ``years`` filters berthing years (None keeps all)."""
     # Region is a grouping key rather than a min() so the large aggregate stays
     # a hash aggregate; a town has few regions, so the output barely grows.
-    pre = _month_sums(
+    pre = month_sums(
         ["municipio", "cod_uf", F.col("regiao_hidrografica").alias("region"),
          *_berthing_month(calls)],
         calls,
@@ -72,7 +72,7 @@ def port_months(calls: DataFrame, years: Sequence[int] | None = DEFAULT_YEARS) -
     dated = calls.where(F.col("dt_atracacao").isNotNull())
     if years is not None:
         dated = dated.where(F.year("dt_atracacao").isin(list(years)))
-    return _month_sums(["cod_porto_informante", *_berthing_month(dated)], dated).withColumnRenamed(
+    return month_sums(["cod_porto_informante", *_berthing_month(dated)], dated).withColumnRenamed(
         "calls", "qtd_atracacoes"
     )
 
@@ -117,7 +117,7 @@ def with_prior_year(monthly: DataFrame, keys: Sequence[str], divisor: str = "cur
     )
 
 
-def _report_columns(keys: Sequence[str]) -> list[Column]:
+def report_columns(keys: Sequence[str]) -> list[Column]:
     return [
         *[F.col(k) for k in keys],
         year_text("ano").alias("ano_atual"),
@@ -146,14 +146,14 @@ def wait_report(
     m = state_region_months(calls, years)
     if states is not None:
         m = m.where(F.col("cod_uf").isin(list(states)))
-    return with_prior_year(m, STATE_REGION, divisor).select(*_report_columns(STATE_REGION))
+    return with_prior_year(m, STATE_REGION, divisor).select(*report_columns(STATE_REGION))
 
 
 def wait_report_by_port(calls: DataFrame, years: Sequence[int] | None = DEFAULT_YEARS) -> DataFrame:
     """The wait-time report per reporting port instead of per state."""
     m = port_months(calls, years)
     return with_prior_year(m, ["cod_porto_informante"]).select(
-        *_report_columns(["cod_porto_informante"])
+        *report_columns(["cod_porto_informante"])
     )
 
 
@@ -205,7 +205,7 @@ def wait_report_name_joins(
     dated = calls.where(F.col("dt_atracacao").isNotNull())
     if years is not None:
         dated = dated.where(F.year("dt_atracacao").isin(list(years)))
-    pre = _month_sums(["municipio", "cod_porto_informante", *_berthing_month(dated)], dated)
+    pre = month_sums(["municipio", "cod_porto_informante", *_berthing_month(dated)], dated)
     port_rows = ports.groupBy("cod_porto_informante").agg(F.count(F.lit(1)).alias("port_rows"))
     loc = locations.select(
         F.col("municipio").alias("loc_municipio"), "cod_uf", "regiao_hidrografica"

@@ -24,9 +24,12 @@ from quayside.functions.weights import net_weight
 from quayside.operators import analytics as A
 from quayside.operators import dimensions as Dm
 from quayside.operators import facts as Fa
+from quayside.operators import forecast as Fo
 from quayside.operators import joins as J
 from quayside.operators import quality as Q
+from quayside.operators import queues as Qu
 from quayside.operators import report as R
+from quayside.operators import revisions as Rv
 from quayside.operators.normalize import normalize_berthing, normalize_cargo
 from quayside.operators.stage import editions, stage
 from quayside.plans.stage_load import StageTables, load_stage
@@ -217,6 +220,17 @@ def wait_report(spark, folder, run_date: dt.date | None = None):
     return spark.read.parquet(path)
 
 
+def report_revisions(spark, folder):
+    """What each publication of yearly files changed in the report for 2021-2023, and the
+    report as of every publication as the snapshot of its date."""
+    months = replace_table(Rv.edition_months(raw_calls(spark, folder)), _table(spark, folder, "analytics", "edition_months"))
+    history = replace_table(Rv.report_history(months), _table(spark, folder, "analytics", "report_history"))
+    for row in months.select("published_at").distinct().orderBy("published_at").collect():
+        published = row["published_at"].replace(tzinfo=dt.timezone.utc) if row["published_at"].tzinfo is None else row["published_at"]
+        write_snapshot(Rv.report_as_of(history, published), _table(spark, folder, "analytics", "tempo_espera_publicado"), published.date())
+    return Rv.report_revisions(history)
+
+
 def wait_report_by_port(spark, folder):
     """The monthly wait-time report per reporting port, 2021-2023."""
     return R.wait_report_by_port(atracacao(spark, folder))
@@ -435,6 +449,19 @@ def cargo_handling_rate(spark, folder):
     return A.cargo_handling_rate(carga(spark, folder), atracacao(spark, folder))
 
 
+def port_queue_daily(spark, folder):
+    """The most vessels waiting and at berth at once, per port and day, and the hours spent on each."""
+    return Qu.port_queue_daily(atracacao(spark, folder))
+
+
+def wait_time_forecast(spark, folder, year: int = 2023):
+    """How long each call of a year waits for a berth, by a model learnt from earlier years, saved and read back."""
+    calls = atracacao(spark, folder).where("tempo_espera_atracacao IS NOT NULL")
+    model = replace_table(Fo.learn_waits(calls.where(F.year("dt_atracacao") < year)), _table(spark, folder, "models", "waits"))
+    return Fo.forecast_waits(calls.where(F.year("dt_atracacao") == year), model).select(
+        "id_atracacao", "tempo_espera_atracacao", "previsao_espera")
+
+
 def wait_time_quantiles(spark, folder):
     """Approximate median and 90th percentile wait per state and month, 2021-2023."""
     return A.wait_time_quantiles(atracacao(spark, folder))

@@ -170,3 +170,62 @@ DECLARED = {
     "cargas_fato": CARGAS_FATO,
     "tempo_espera": TEMPO_ESPERA,
 }
+
+# Headers of the publisher's own text files, by raw column name.
+PUBLISHER_HEADERS = {
+    "atracacao": {
+        "id_atracacao": "IDAtracacao",
+        "cd_tup": "CDTUP",
+        "id_berco": "IDBerco",
+        "berco": "Berço",
+        "porto_atracacao": "Porto Atracação",
+        "apelido_instalacao_portuaria": "Apelido Instalação Portuária",
+        "complexo_portuario": "Complexo Portuário",
+        "tipo_autoridade_portuaria": "Tipo da Autoridade Portuária",
+        "data_atracacao": "Data Atracação",
+        "data_chegada": "Data Chegada",
+        "data_desatracacao": "Data Desatracação",
+        "data_inicio_operacao": "Data Início Operação",
+        "data_termino_operacao": "Data Término Operação",
+        "tipo_operacao": "Tipo de Operação",
+        "tipo_navegacao_atracacao": "Tipo de Navegação da Atracação",
+        "nacionalidade_armador": "Nacionalidade do Armador",
+        "flag_mc_operacao_atracacao": "FlagMCOperacaoAtracacao",
+        "terminal": "Terminal",
+        "municipio": "Município",
+        "uf": "UF",
+        "sg_uf": "SGUF",
+        "regiao_geografica": "Região Geográfica",
+        "nr_capitania": "Nº da Capitania",
+        "nr_imo": "Nº do IMO",
+    },
+    "carga": {
+        "id_carga": "IDCarga",
+        "id_atracacao": "IDAtracacao",
+        "origem": "Origem",
+        "destino": "Destino",
+        "cd_mercadoria": "CDMercadoria",
+        "tipo_operacao_carga": "Tipo Operação da Carga",
+        "carga_geral_acondicionamento": "Carga Geral Acondicionamento",
+        "conteiner_estado": "ConteinerEstado",
+        "tipo_navegacao": "Tipo Navegação",
+        "flag_autorizacao": "FlagAutorizacao",
+        "flag_cabotagem": "FlagCabotagem",
+        "flag_cabotagem_movimentacao": "FlagCabotagemMovimentacao",
+        "flag_conteiner_tamanho": "FlagConteinerTamanho",
+        "flag_longo_curso": "FlagLongoCurso",
+        "flag_mc_operacao_carga": "FlagMCOperacaoCarga",
+        "flag_offshore": "FlagOffshore",
+        "flag_transporte_via_interior": "FlagTransporteViaInterioir",
+        "percurso_vias_interiores": "Percurso Transporte em vias Interiores",
+        "percurso_interiores": "Percurso Transporte Interiores",
+        "st_natureza_carga": "STNaturezaCarga",
+        "st_sh2": "STSH2",
+        "st_sh4": "STSH4",
+        "natureza_carga": "Natureza da Carga",
+        "sentido": "Sentido",
+        "teu": "TEU",
+        "qt_carga": "QTCarga",
+        "vl_peso_carga_bruta": "VLPesoCargaBruta",
+    },
+}
