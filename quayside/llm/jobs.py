@@ -3,7 +3,7 @@
 ``folder`` holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``,
 ``n_chars``), ``labels.parquet`` (``doc_id``, ``quality``, ``toxic``),
 ``benchmark.parquet`` (``item_id``, ``text``) and ``pages.parquet`` (``page_id``,
-``url``, ``html``).  Every job works on all rows and whole texts.
+``url``, ``html``) and ``embeddings.parquet`` (``vec_id``, ``embedding``, ``label``).  Every job works on all rows and whole texts.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import (
-    bpe, decontamination, language_model, near_copies, passages, quality, repeated_lines, sharding, toxicity, urls,
-    word_baseline,
+    bpe, byte_tokens, decontamination, hard_negatives, language_model, near_copies, passages, quality, repeated_lines, sharding,
+    token_alignment, toxicity, urls, word_baseline,
 )
 
 
@@ -107,3 +107,33 @@ def filter_pages(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = _table(spark, folder, "pages").select("page_id", "url")
     return urls.filter_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def align_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a word-piece vocabulary line up in every document.
+
+    ``tokenizers`` is the folder with ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``, by
+    default the one that the environment variable ``TOKENIZER_DIR`` names."""
+    files = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    rated = token_alignment.rate_links(spark, aligned.withColumn("groups", digest))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def encode_by_ranks(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Token count and digests of the packed ids, and of the bytes they spell, of every document.
+
+    ``ranks`` is a rank file, by default ``byte_bpe_50k.tiktoken`` in the folder that the
+    environment variable ``TOKENIZER_DIR`` names."""
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokens = byte_tokens.encode(_table(spark, folder, "documents"), ranks, check=True)
+    return tokens.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector has its label moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = hard_negatives.whole_vectors(_table(spark, folder, "embeddings"), "vec_id", label, "embedding")
+    return hard_negatives.mine(spark, vectors, F.col("id") % 100 == 0)
