@@ -6,6 +6,8 @@ derived once: every byte has its letter, and a token's merge is the pair of earl
 tokens that its bytes come to when all earlier merges are made.  Tasks receive the
 finished tokenizer, whose size is that of the vocabulary.
 
+A word is encoded once per task and looked up from then on.
+
 Decoding goes the other way: it looks up each token's bytes and joins them, so a
 character that was split between tokens is whole again.
 """
@@ -15,7 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +30,12 @@ from quayside.llm.bpe import byte_letters
 
 #: The split into words that this kind of vocabulary is made for.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: A single space between word characters: every split into words cuts before it.
-CUT = re.compile(r"(?<=\w) (?=\w)")
-#: Characters handed to the library at once; a longer text is cut between words.
+#: A single space between other characters; every split into words cuts before it.
+CUT = re.compile(r" (?<=\S )(?=\S)")
+#: Characters that the library encodes at once, where it has a choice.
 PART = 1 << 16
+#: Tokens remembered by a task before it starts afresh.
+REMEMBERED = 2_000_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -66,58 +70,116 @@ def build_tokenizer(ranks: dict[bytes, int], words: str = WORDS) -> str:
     return tokenizer.to_str()
 
 
-def parts_of(text: str) -> Iterator[str]:
-    """The text in parts of about ``PART`` characters, cut only where a word ends before a single space."""
-    begin = 0
-    while len(text) - begin > PART:
-        cut = CUT.search(text, begin + PART)
-        if not cut:
-            break
-        yield text[begin: cut.start()]
-        begin = cut.start()
-    yield text[begin:]
+def load(content: str):
+    """The library's tokenizer from its JSON text; strings of special tokens are ordinary text to it."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+_words: dict[tuple[str, bool], Words] = {}
+
+
+def _known_words(content: str, table: pa.LargeBinaryArray, spans: bool) -> Words:
+    """One tokenizer and memory of words per Python worker."""
+    if (content, spans) not in _words:
+        _words.clear()
+        _words[content, spans] = Words(library_encoder(load(content), table, spans=spans))
+    return _words[content, spans]
+
+
+Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+
+
+def runs(rows: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``rows`` with the given begins and sizes, one after the other."""
+    ends = np.cumsum(sizes)
+    return rows[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+class Words:
+    """Tokens of the words met so far, so that a word is encoded once and not wherever it stands.
+
+    Each of the ``encoders`` gives the tokens of a list of words, a number or a row of
+    numbers each, and how many each word has."""
+
+    def __init__(self, *encoders: Encode):
+        self.encoders, self.place, self.held = encoders, {}, 0
+
+    def tokens(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """By encoder: tokens of all words in a row, and how many each word has."""
+        if not self.place or self.held > REMEMBERED:
+            self.place, self.known = {}, [(encode([])[0], np.zeros(1, np.int64)) for encode in self.encoders]
+        new = [w for w in dict.fromkeys(words) if w not in self.place]
+        if new:
+            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+            fresh = [encode(new) for encode in self.encoders]
+            self.known = [(np.concatenate([rows, more]), np.concatenate([at, at[-1] + np.cumsum(sizes)]))
+                          for (rows, at), (more, sizes) in zip(self.known, fresh)]
+            self.held = sum(len(rows) for rows, _ in self.known)
+        places = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        out = []
+        for rows, at in self.known:
+            sizes = at[places + 1] - at[places]
+            out.append((runs(rows, at[places], sizes), sizes))
+        return out
+
+
+def library_encoder(tokenizer, table: pa.LargeBinaryArray, before: str = "", spans: bool = False) -> Encode:
+    """Encodes words by a tokenizer of the library: each token's id, with ``spans`` also its begin and end in characters.
 
+    ``table`` holds the tokens' bytes.  The library has much to do per text, so words that
+    begin with a single space are encoded many at a time and told apart by their bytes."""
+    spelled = np.diff(np.frombuffer(table.buffers()[1], np.int64)[: len(table) + 1])
+    encode_batch = tokenizer.encode_batch if spans else tokenizer.encode_batch_fast
+    count = lambda values, n: np.fromiter(values, np.int64, n)
 
-_loaded: dict[str, object] = {}
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        texts, n = [before + w for w in words], len(words)
+        joins = np.fromiter([len(t) > 1 and t[0] == " " and not t[1].isspace() and not t[-1].isspace() for t in texts], bool, n)
+        order = np.argsort(~joins, kind="stable")
+        texts = [texts[i] for i in order.tolist()]
+        chars = count(map(len, texts), n)
+        # Words of one piece are encoded together; one that cannot be joined is a piece of its own.
+        piece = np.where(np.arange(n) < joins.sum(), np.cumsum(chars) // PART, chars.sum() + np.arange(n))
+        first = np.flatnonzero(np.diff(piece, prepend=-1))
+        last = np.append(first[1:], n) if n else first
+        found = encode_batch(["".join(texts[a:b]) for a, b in zip(first.tolist(), last.tolist())], add_special_tokens=False)
+        rows = np.concatenate([np.zeros(0, np.int32), *[np.array(e.ids, np.int32) for e in found]])
+        ends = np.cumsum(count(map(len, map(str.encode, texts)), n))
+        sizes = np.diff(np.searchsorted(np.cumsum(spelled[rows]), ends, "right"), prepend=0)
+        if spans:
+            within = np.cumsum(chars) - chars
+            shift = np.repeat(within - np.repeat(within[first], last - first), sizes)
+            where = np.concatenate([np.zeros((0, 2), np.int64), *[np.array(e.offsets).reshape(-1, 2) for e in found]])
+            rows = np.column_stack([rows, where - shift[:, None]]).astype(np.int32)
+        back = np.argsort(order)
+        return runs(rows, (np.cumsum(sizes) - sizes)[back], sizes[back]), sizes[back]
 
+    return encode
 
-def loaded(content: str):
-    """One tokenizer per Python worker and vocabulary."""
-    if content not in _loaded:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        from tokenizers import Tokenizer
 
-        _loaded.clear()
-        _loaded[content] = Tokenizer.from_str(content)
-        _loaded[content].encode_special_tokens = True
-    return _loaded[content]
+def sums(sizes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Running sum of ``sizes`` at the places ``at``, from 0."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[at]
 
 
-def encode_texts(tokenizer, texts: list[str], spans: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-    """Token ids of all texts in a row, where each text's begin (and the last ends), and their character spans."""
-    parts, begins, shifts = [], [0], []
+def encode_texts(known: Words, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """Token ids of all texts in a row, where each text's begin (and the last ends), and their character spans, if known."""
+    words, at = [], [0]
     for text in texts:
-        shift = 0
-        for part in parts_of(text):
-            parts.append(part)
-            shifts.append(shift)
-            shift += len(part)
-        begins.append(len(parts))
-    encode = tokenizer.encode_batch if spans else tokenizer.encode_batch_fast
-    ids, sizes, where = [np.zeros(0, np.int32)], [0], [np.zeros((0, 2), np.int32)]
-    group, n = [], 0
-    for i, part in enumerate(parts):
-        group.append(part)
-        n += len(part)
-        if n >= PART or i == len(parts) - 1:
-            for e, shift in zip(encode(group, add_special_tokens=False), shifts[i + 1 - len(group): i + 1]):
-                ids.append(np.array(e.ids, np.int32))
-                sizes.append(len(ids[-1]))
-                if spans:
-                    where.append(np.array(e.offsets, np.int32).reshape(-1, 2) + np.int32(shift))
-            group, n = [], 0
-    at = np.cumsum(sizes)[begins]
-    return np.concatenate(ids), at, np.concatenate(where) if spans else None
+        first, *more = CUT.split(text)
+        words += [first, *[" " + w for w in more]]
+        at.append(len(words))
+    (rows, sizes), = known.tokens(words)
+    if rows.ndim == 1:
+        return rows, sums(sizes, at), None
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    begins = np.cumsum(lengths) - lengths - np.repeat(sums(lengths, at[:-1]), np.diff(at))
+    return rows[:, 0], sums(sizes, at), rows[:, 1:] + np.repeat(begins, sizes)[:, None].astype(np.int32)
 
 
 def token_bytes(ranks: dict[bytes, int]) -> pa.LargeBinaryArray:
@@ -146,13 +208,13 @@ def encode(docs: DataFrame, ranks: str, text: str = "text", keep: tuple[str, ...
     one by one; a kept column with the name of an added one gives way to it."""
     with open(ranks, "rb") as f:
         known = read_ranks(f.read())
-    shared = docs.sparkSession.sparkContext.broadcast((build_tokenizer(known), token_bytes(known) if check else None))
+    shared = docs.sparkSession.sparkContext.broadcast((build_tokenizer(known), token_bytes(known)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, table = shared.value
-        tokenizer = loaded(content)
+        known = _known_words(content, table, spans)
         for batch in T.slices(batches, "_text", 1 << 20):
-            ids, at, where = encode_texts(tokenizer, [t or "" for t in batch.column("_text").to_pylist()], spans)
+            ids, at, where = encode_texts(known, [t or "" for t in batch.column("_text").to_pylist()])
             data = pa.py_buffer(ids.astype("<u4"))
             packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at * 4), data])
             out = {"_row": batch.column("_row"), "tokens": packed.cast(pa.binary())}

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import text as T
 from quayside.llm.bpe import byte_letters
-from quayside.llm.byte_tokens import encode_texts, join_tokens, loaded, parts_of
+from quayside.llm.byte_tokens import CUT, Words, join_tokens, library_encoder, load, sums
 from quayside.session import work_folder
 
 
@@ -32,28 +33,30 @@ class Sides:
     def __init__(self, a_content: str, b_content: bytes):
         import sentencepiece
 
-        self.a = loaded(a_content)
         byte = byte_letters()
         vocabulary = {i: t for t, i in json.loads(a_content)["model"]["vocab"].items()}
         self.a_bytes = _table({i: bytes(byte[c] for c in t) for i, t in vocabulary.items()})
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=b_content)
+        model = sentencepiece.SentencePieceProcessor(model_proto=b_content)
         self.b_bytes = _table({
-            i: bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
-            else b"" if self.b.is_control(i) or self.b.is_unknown(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
-            for i in range(self.b.get_piece_size())})
+            i: bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
+            else b"" if model.is_control(i) or model.is_unknown(i) else model.id_to_piece(i).replace("▁", " ").encode()
+            for i in range(model.get_piece_size())})
 
-    def tokens_a(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return encode_texts(self.a, [" " + t if t else "" for t in texts])[:2]
+        def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            ids = model.encode(words, num_threads=1)
+            return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
 
-    def tokens_b(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Long texts are cut before single spaces; the model puts each part's space back."""
-        ids, at = [np.zeros(0, np.int32)], [0]
-        for text in texts:
-            parts = list(parts_of(text)) if text else []
-            parts[1:] = [p[1:] for p in parts[1:]]
-            ids += [np.array(x, np.int32) for x in self.b.encode(parts, num_threads=1)]
-            at.append(at[-1] + sum(map(len, ids[len(ids) - len(parts):])))
-        return np.concatenate(ids), np.array(at)
+        self.words = Words(library_encoder(load(a_content), self.a_bytes, " "), encode)
+
+    def tokens(self, texts: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """Ids of both sides for all texts in a row, and where each text's begin (and the last ends).
+
+        Neither side has a token across a single space between other characters, so words
+        are encoded by themselves; both sides put the space before each word."""
+        parts = [CUT.split(t) if t else [] for t in texts]
+        at, words = np.cumsum([0, *map(len, parts)]), list(chain.from_iterable(parts))
+        (a, a_sizes), (b, b_sizes) = self.words.tokens(words)
+        return (a, sums(a_sizes, at)), (b, sums(b_sizes, at))
 
 
 def _table(spelled: dict[int, bytes]) -> pa.LargeBinaryArray:
@@ -129,7 +132,7 @@ def align(docs: DataFrame, a_file: str, b_file: str, text: str = "text", keep: t
 
 def _aligned(sides: Sides, marks: pa.LargeBinaryArray, batch: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
     texts = [t or "" for t in batch.column("_text").to_pylist()]
-    a, b = sides.tokens_a(texts), sides.tokens_b(texts)
+    a, b = sides.tokens(texts)
     spelled = zip(texts, join_tokens(sides.a_bytes, *a).to_pylist(), join_tokens(sides.b_bytes, *b).to_pylist())
     good = np.fromiter((bool(t) and x == y == b" " + t.encode() for t, x, y in spelled), bool, len(texts))
     (a, a_at), (b, b_at) = _only(*a, good), _only(*b, good)

@@ -60,12 +60,11 @@ def test_alignments_and_counts_equal_a_plain_walk(spark):
     assert A.rate_links(spark, A.align(documents(spark, []), A_FILE, B_FILE)).count() == 0
 
 
-def test_long_texts_are_cut_without_a_trace(spark):
+def test_long_texts_are_encoded_word_by_word_without_a_trace(spark):
     sides = A.Sides(open(A_FILE, encoding="utf-8").read(), open(B_FILE, "rb").read())
     text = prose(random.Random(1), 40_000)
-    assert len(text) > 2 * 2**16
-    assert sides.tokens_b([text])[0].tolist() == sides.b.encode(text)
-    whole = sides.a.encode(" " + text, add_special_tokens=False).ids
-    assert sides.tokens_a([text])[0].tolist() == whole
+    (a, _), (b, _) = sides.tokens([text])
+    assert a.tolist() == Tokenizer.from_file(A_FILE).encode(" " + text, add_special_tokens=False).ids
+    assert b.tolist() == sentencepiece.SentencePieceProcessor(model_file=B_FILE).encode(text)
     aligned = A.align(documents(spark, [text, "word " * 30_000, "x" * 300_000]), A_FILE, B_FILE).collect()
     assert [r["n_a"] > 0 for r in aligned] == [True] * 3
