@@ -43,6 +43,33 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+LETTERS = byte_letters()
+
+
+def _raw(token: str) -> bytes:
+    return bytes(map(LETTERS.__getitem__, token))
+
+
+def _vocabulary(path: str) -> tuple[dict, dict[bytes, int], dict[str, int]]:
+    """A byte-level BPE file with its ids by the tokens' bytes, and those of its added tokens."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    if spec["model"]["type"] != "BPE" or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+        raise ValueError(f"{path} holds no byte-level BPE vocabulary")
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"]):
+        raise ValueError(f"{path}: added tokens that depend on their surroundings are not supported")
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    return spec, {_raw(t): i for t, i in spec["model"]["vocab"].items() if t not in special}, special
+
+
+def _labels(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens in the order of their ids, one after the other, and each token's size."""
+    _, ids, special = _vocabulary(path)
+    spelled = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in special.items()}
+    labels = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+    return np.frombuffer(b"".join(labels), np.uint8), np.fromiter(map(len, labels), np.int64, len(labels))
+
+
 class Automaton:
     """Transitions of the token automaton, built merge by merge.
 
@@ -80,18 +107,9 @@ class Automaton:
     @classmethod
     def load(cls, path: str) -> Automaton:
         """Read a byte-level BPE file of the ``tokenizers`` library."""
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        if spec["model"]["type"] != "BPE" or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
-            raise ValueError(f"{path} holds no byte-level BPE vocabulary")
-        if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"]):
-            raise ValueError(f"{path}: added tokens that depend on their surroundings are not supported")
-        letters = byte_letters()
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        raw = lambda token: bytes(letters[c] for c in token)
-        ids = {raw(t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        spec, ids, special = _vocabulary(path)
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        return cls(ids, [(raw(a), raw(b)) for a, b in pairs], special)
+        return cls(ids, [(_raw(a), _raw(b)) for a, b in pairs], special)
 
     def follows(self, state: int, token: int) -> bool:
         """Whether the finished automaton has an arc for ``token`` behind ``state``."""
@@ -144,14 +162,17 @@ class Automaton:
 
 
 class _Known(dict):
-    """Ids of the pieces of text met before; emptied when it has grown large, to bound its memory."""
+    """Ids of the pieces of text met before.
+
+    It is emptied, with the words and arcs known so far, when any of them has grown to
+    ``most`` entries, to bound its memory."""
 
-    def __init__(self, automaton: Automaton, most: int = 600_000):
+    def __init__(self, automaton: Automaton, most: int = 200_000):
         super().__init__()
         self.automaton, self.most, self.words = automaton, most, {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= self.most:
+        if max(len(self), len(self.words), len(self.automaton.arcs)) >= self.most:
             self.clear()
             self.words.clear()
             self.automaton.arcs.clear()
@@ -224,10 +245,7 @@ def decode(tokens: DataFrame, tokenizer: str, ids: str = "ids", result: str = "t
     Bytes that are no UTF-8 become U+FFFD; no ids give an empty text."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = _encoder(tokenizer).automaton.labels
-        spelled = [labels.get(i, b"") for i in range(max(labels) + 1)]
-        data = np.frombuffer(b"".join(spelled), np.uint8)
-        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        data, sizes = _labels(tokenizer)
         begins = np.cumsum(sizes) - sizes
         for batch in T.slices(batches, "_ids", 1 << 20):
             lists = batch.column("_ids")
