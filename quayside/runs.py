@@ -225,9 +225,9 @@ def report_revisions(spark, folder):
     report as of every publication as the snapshot of its date."""
     months = replace_table(Rv.edition_months(raw_calls(spark, folder)), _table(spark, folder, "analytics", "edition_months"))
     history = replace_table(Rv.report_history(months), _table(spark, folder, "analytics", "report_history"))
-    for row in months.select("published_at").distinct().orderBy("published_at").collect():
-        published = row["published_at"].replace(tzinfo=dt.timezone.utc) if row["published_at"].tzinfo is None else row["published_at"]
-        write_snapshot(Rv.report_as_of(history, published), _table(spark, folder, "analytics", "tempo_espera_publicado"), published.date())
+    snapshots = _table(spark, folder, "analytics", "tempo_espera_publicado")
+    for published, day in months.select("published_at", F.to_date("published_at")).distinct().orderBy("published_at").collect():
+        write_snapshot(Rv.report_as_of(history, published), snapshots, day)
     return Rv.report_revisions(history)
 
 
@@ -390,6 +390,13 @@ def warehouse_build(spark, folder):
     return _warehouse_tables(spark, folder)[1]
 
 
+def warehouse_releases(spark, folder):
+    """Publish the warehouse as one release per publication and report the rows each table gained and lost."""
+    from quayside.plans.releases import release_changes
+
+    return release_changes(spark, raw_calls(spark, folder), raw_cargo(spark, folder), _table(spark, folder, "releases"))
+
+
 def load_audit(spark, folder):
     """Rows written per table by one stage load and warehouse build, counted while writing."""
     staged, built, _ = _warehouse_tables(spark, folder)
