@@ -30,6 +30,7 @@ from quayside.operators import quality as Q
 from quayside.operators import queues as Qu
 from quayside.operators import report as R
 from quayside.operators import revisions as Rv
+from quayside.operators import stays as St
 from quayside.operators.normalize import normalize_berthing, normalize_cargo
 from quayside.operators.stage import editions, stage
 from quayside.plans.stage_load import StageTables, load_stage
@@ -461,6 +462,16 @@ def port_queue_daily(spark, folder):
     return Qu.port_queue_daily(atracacao(spark, folder))
 
 
+def port_stays(spark, folder):
+    """A vessel's berthings during one visit to a port, joined into a single stay."""
+    return St.port_stays(atracacao(spark, folder))
+
+
+def wait_change_drivers(spark, folder):
+    """Why each state's waiting time changed against a year earlier: more calls, other ports or longer waits."""
+    return St.wait_change_drivers(atracacao(spark, folder))
+
+
 def wait_time_forecast(spark, folder, year: int = 2023):
     """How long each call of a year waits for a berth, by a model learnt from earlier years, saved and read back."""
     calls = atracacao(spark, folder).where("tempo_espera_atracacao IS NOT NULL")
@@ -695,8 +706,7 @@ def warehouse_export_jdbc(spark, folder):
 
 
 def year_republish_refresh(spark, folder):
-    """Build a year-partitioned atracacao from each year's earliest edition, then
-    apply later editions in publication order, replacing only their year."""
+    """Build a year-partitioned atracacao in which republished editions have replaced their years."""
     from quayside.plans.refresh import apply_editions
 
     return apply_editions(spark, raw_calls(spark, folder), run_folder(spark, "republish") + "/atracacao")

@@ -17,7 +17,9 @@ from quayside.operators import facts as Fa
 from quayside.operators import joins as J
 from quayside.operators import normalize as N
 from quayside.operators import quality as Q
+from quayside.operators import queues as Qu
 from quayside.operators import report as R
+from quayside.operators import stays as Sy
 from quayside.plans import stage_load as SL
 from quayside.plans import warehouse as W
 from quayside.plans import refresh as Rf
@@ -49,6 +51,8 @@ CASES = {
     "edition_changes": (runs.edition_changes, Q.EDITION_CHANGES_SQL),
     "port_congestion_index": (runs.port_congestion_index, A.PORT_CONGESTION_INDEX_SQL),
     "cargo_handling_rate": (runs.cargo_handling_rate, A.CARGO_HANDLING_RATE_SQL),
+    "port_queue_daily": (runs.port_queue_daily, Qu.PORT_QUEUE_DAILY_SQL),
+    "port_stays": (runs.port_stays, Sy.PORT_STAYS_SQL),
     "berth_overlaps": (runs.berth_overlaps, Q.BERTH_OVERLAPS_SQL),
     "column_quality_profile": (runs.column_quality_profile, Q.COLUMN_QUALITY_PROFILE_SQL),
     "monthly_totals": (runs.monthly_totals, R.MONTHLY_TOTALS_SQL),
@@ -200,3 +204,15 @@ def test_streams_match_sql(spark, scale, scratch_dir):
     con = duck(folder)
     assert_same_rows(spark.read.parquet(sink), con, STREAM_CASES["stream_berthing_intake"])
     assert_same_rows(spark.read.parquet(totals), con, STREAM_CASES["stream_monthly_totals"])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_change_drivers_match_sql(spark, scale):
+    folder = data_dir(scale)
+    key = lambda r: (r[0] or "", r[1], r[2])
+    got = sorted((tuple(r) for r in runs.wait_change_drivers(spark, folder).collect()), key=key)
+    want = sorted(duck(folder).execute(Sy.WAIT_CHANGE_DRIVERS_SQL).fetchall(), key=key)
+    assert [r[:3] for r in got] == [r[:3] for r in want] and got
+    for g, w in zip(got, want):
+        assert g[3:] == pytest.approx(w[3:], abs=1e-6)
+        assert g[3] == pytest.approx(sum(g[4:]), abs=0.004)

@@ -13,22 +13,17 @@ from quayside import runs
 from quayside.operators import forecast as Fo
 from quayside.operators import report as R
 from quayside.operators.normalize import normalize_berthing
-from quayside.operators.queues import PORT_QUEUE_DAILY_SQL, port_queue_daily
+from quayside.operators.queues import port_queue_daily
 from quayside.operators.revisions import edition_months, report_as_of, report_history, report_revisions
 from quayside.operators.stage import stage
 from quayside.session import tables_root
 from quayside.sources.sinks import read_snapshots
-from tests.conftest import assert_same_rows, data_dir, duck, rows_of
+from tests.conftest import data_dir, rows_of
 from tests.helpers import PUBLISHED, call_row, calls_df
 
 TEXT = "%d/%m/%Y %H:%M:%S"
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_queues_match_sql(spark, scale):
-    assert_same_rows(runs.port_queue_daily(spark, data_dir(scale)), duck(data_dir(scale)), PORT_QUEUE_DAILY_SQL)
-
-
 def test_queues_count_every_second(spark):
     rng, start = random.Random(3), dt.datetime(2022, 5, 1)
     at = lambda: start + dt.timedelta(hours=rng.choice([0, 6, 12, 24, 25, 48, 100, 120]))
