@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.llm import hard_negatives as H
 
 
-def _expected(rows, anchors, n_pos=5, n_neg=10):
+def plain_negatives(rows, anchors, n_pos=5, n_neg=10):
     clean = {i: (l, [math.floor(256 * x) for x in v]) for i, l, v in rows
              if None not in (i, l, v) and all(x is not None and math.isfinite(x) for x in v)}
     dot = lambda a, b: sum(x * y for x, y in zip(a, b))
@@ -36,7 +36,7 @@ def test_negatives_equal_a_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(H, "CHUNK", 7)
     got = H.mine(spark, H.whole_vectors(df.withColumn("id", F.lit("x")), "vec_id", "label", "embedding"), F.col("id") % 10 == 0)
     exact = [(i, l, v and [x if x is None else single(x) for x in v]) for i, l, v in rows]
-    assert sorted(map(tuple, got.collect())) == _expected(exact, lambda i: i % 10 == 0)
+    assert sorted(map(tuple, got.collect())) == plain_negatives(exact, lambda i: i % 10 == 0)
     assert H.mine(spark, H.whole_vectors(df.limit(0), "vec_id", "label", "embedding"), F.col("id") % 10 == 0).count() == 0
 
 

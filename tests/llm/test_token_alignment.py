@@ -6,6 +6,7 @@ import json
 import os
 import random
 from collections import Counter
+from itertools import accumulate
 
 import sentencepiece
 from tokenizers import Tokenizer
@@ -17,30 +18,39 @@ from tests.llm.helpers import ODD, documents, prose
 A_FILE, B_FILE = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 
 
-def _groups(text, a, b):
+def plain_groups(text, a, b):
     """Groups of both sides' ids, from plain lists of (id, bytes); none if they spell something else."""
     if not text or any(b"".join(t for _, t in side) != b" " + text.encode() for side in (a, b)):
         return []
-    ends = [[len(b"".join(t for _, t in side[: i + 1])) for i in range(len(side))] for side in (a, b)]
-    common, out, i, j = sorted(set(ends[0]) & set(ends[1])), [], 0, 0
-    for e in common:
-        k, m = ends[0].index(e) + 1, ends[1].index(e) + 1
+    ends = [{e: i + 1 for i, e in enumerate(accumulate(len(t) for _, t in side))} for side in (a, b)]
+    out, i, j = [], 0, 0
+    for e in sorted(ends[0].keys() & ends[1].keys()):
+        k, m = ends[0][e], ends[1][e]
         out.append(([x for x, _ in a[i:k]], [x for x, _ in b[j:m]]))
         i, j = k, m
     return out
 
 
-def test_alignments_and_counts_equal_a_plain_walk(spark):
-    rng = random.Random(2)
-    texts = [t for t in ODD if t is None or len(t) < 1000] + [prose(rng, 40) for _ in range(12)] + ["漢字 é😀", "naïve façade", " lead", "a  b", "<s> x", "<|endoftext|>"]
-    texts += ["".join(rng.choice("ab set1.é漢") for _ in range(30)) for _ in range(40)]
+def plain_alignments(texts):
+    """Groups of every text by both libraries alone."""
     byte, tok, sp = byte_letters(), Tokenizer.from_file(A_FILE), sentencepiece.SentencePieceProcessor(model_file=B_FILE)
     tok.encode_special_tokens = True
     with open(A_FILE, encoding="utf-8") as f:
         names = {i: t for t, i in json.load(f)["model"]["vocab"].items()}
     piece = lambda i: bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace("▁", " ").encode()
-    groups = [_groups(t, [(i, bytes(byte[c] for c in names[i])) for i in tok.encode(" " + (t or ""), add_special_tokens=False).ids],
-                      [(i, piece(i)) for i in sp.encode(t or "")]) for t in texts]
+    return [plain_groups(t, [(i, bytes(byte[c] for c in names[i])) for i in tok.encode(" " + (t or ""), add_special_tokens=False).ids],
+                         [(i, piece(i)) for i in sp.encode(t or "")]) for t in texts]
+
+
+def written(groups) -> str:
+    return ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+
+
+def test_alignments_and_counts_equal_a_plain_walk(spark):
+    rng = random.Random(2)
+    texts = [t for t in ODD if t is None or len(t) < 1000] + [prose(rng, 40) for _ in range(12)] + ["漢字 é😀", "naïve façade", " lead", "a  b", "<s> x", "<|endoftext|>"]
+    texts += ["".join(rng.choice("ab set1.é漢") for _ in range(30)) for _ in range(40)]
+    groups = plain_alignments(texts)
     links = [Counter((x, y) for a, b in g for x in a for y in b) for g in groups]
     counts = Counter(p for x in links for p in x)
     top = {}
@@ -51,7 +61,7 @@ def test_alignments_and_counts_equal_a_plain_walk(spark):
         assert len(got) == len(texts)
         for r in got:
             g, x = groups[r["doc_id"]], links[r["doc_id"]]
-            assert r["groups"] == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in g)
+            assert r["groups"] == written(g)
             assert (r["n_a"], r["n_b"], r["n_groups"], r["n_links"]) == (
                 sum(len(a) for a, _ in g), sum(len(b) for _, b in g), len(g), sum(x.values()))
             assert r["count_sum"] == sum(n * counts[p] for p, n in x.items())
