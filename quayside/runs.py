@@ -31,6 +31,7 @@ from quayside.operators import queues as Qu
 from quayside.operators import report as R
 from quayside.operators import revisions as Rv
 from quayside.operators import stays as St
+from quayside.operators import yearbook as Yb
 from quayside.operators.normalize import normalize_berthing, normalize_cargo
 from quayside.operators.stage import editions, stage
 from quayside.plans.stage_load import StageTables, load_stage
@@ -472,6 +473,16 @@ def wait_change_drivers(spark, folder):
     return St.wait_change_drivers(atracacao(spark, folder))
 
 
+def port_yearbook(spark, folder):
+    """Yearly calls, vessels, waiting hours and tonnes per port, with subtotals per state, region and country."""
+    return Yb.port_yearbook(carga(spark, folder), atracacao(spark, folder))
+
+
+def coastal_transit_times(spark, folder):
+    """For each arrival that unloads domestic cargo, the time since the vessel left the cargo's port of origin."""
+    return Yb.coastal_transit_times(carga(spark, folder), atracacao(spark, folder))
+
+
 def wait_time_forecast(spark, folder, year: int = 2023):
     """How long each call of a year waits for a berth, by a model learnt from earlier years, saved and read back."""
     calls = atracacao(spark, folder).where("tempo_espera_atracacao IS NOT NULL")

@@ -20,6 +20,7 @@ from quayside.operators import quality as Q
 from quayside.operators import queues as Qu
 from quayside.operators import report as R
 from quayside.operators import stays as Sy
+from quayside.operators import yearbook as Yb
 from quayside.plans import stage_load as SL
 from quayside.plans import warehouse as W
 from quayside.plans import refresh as Rf
@@ -52,6 +53,8 @@ CASES = {
     "port_congestion_index": (runs.port_congestion_index, A.PORT_CONGESTION_INDEX_SQL),
     "cargo_handling_rate": (runs.cargo_handling_rate, A.CARGO_HANDLING_RATE_SQL),
     "port_queue_daily": (runs.port_queue_daily, Qu.PORT_QUEUE_DAILY_SQL),
+    "port_yearbook": (runs.port_yearbook, Yb.PORT_YEARBOOK_SQL),
+    "coastal_transit_times": (runs.coastal_transit_times, Yb.COASTAL_TRANSIT_TIMES_SQL),
     "port_stays": (runs.port_stays, Sy.PORT_STAYS_SQL),
     "berth_overlaps": (runs.berth_overlaps, Q.BERTH_OVERLAPS_SQL),
     "column_quality_profile": (runs.column_quality_profile, Q.COLUMN_QUALITY_PROFILE_SQL),
