@@ -114,9 +114,9 @@ def refresh(spark: SparkSession, landing: str, lake: str, work: str, years: Sequ
     before = current_loads(spark, lake)
     new = new_versions(spark, landing, before, years)
     if new:
-        lines = expand(spark, Ar.archive_lines(Ar.landing_files(spark, landing, [x.path for x in new])), work)
+        lines = expand(spark, Ar.lines_in_place(Ar.landing_files(spark, landing, [x.path for x in new])), work)
         unreadable = {r["path"] for r in report_unreadable(lines, work).select("path").distinct().collect()}
-        new = [x for x in new if x.path not in unreadable]
+        new, lines = [x for x in new if x.path not in unreadable], lines.where(~F.col("path").isin(list(unreadable)))
     log.info("%d archive versions to load from %s", len(new), landing)
     if new:
         run = f"{len(matching(spark, f'{lake}/_loads/run=*')):08d}-{uuid.uuid4().hex[:8]}"

@@ -4,7 +4,8 @@ The landing zone is read as a ``binaryFile`` listing (path, modificationTime,
 length, content).  Paths are laid out ``<root>/year=Y/<dataset>/<state>/<file>``
 where state is ``downloaded`` until an archive is processed.  The catalogue
 and routing never touch ``content``, so the scan prunes it; only expansion
-reads the bytes, one archive at a time inside executor tasks.
+reads the bytes inside executor tasks: whole archives that a table holds, or single
+members of archives that lie in a folder.
 """
 
 from __future__ import annotations
@@ -120,77 +121,113 @@ def latest_per_path(versions: DataFrame) -> DataFrame:
     )
 
 
-def _zip_lines_fn(batch_rows: int):
-    """Build the executor-side archive reader.
+def _readers(batch_rows: int):
+    """Build the executor-side archive readers.
+
+    Everything they need is imported inside, so executors need only the Python
+    standard library and pyarrow.  Members are read as streams and given out in
+    Arrow batches of at most ``batch_rows`` rows: a row with line_number 0 holds a
+    member's header, and one with ``error`` names what could not be read."""
+
+    def member_rows(path, mtime, name, lines):
+        header, n = None, 0
+        for raw in lines:
+            if raw.endswith(b"\r\n"):
+                raw = raw[:-2]
+            elif raw.endswith(b"\n"):
+                raw = raw[:-1]
+            line = raw.decode("utf-8", errors="replace")
+            if header is None:
+                header = line[1:] if line.startswith("\ufeff") else line
+                yield path, mtime, name, header, 0, None, None
+            elif line:
+                n += 1
+                yield path, mtime, name, header, n, line, None
+        if header is None:
+            yield path, mtime, name, "", 0, None, None
+
+    def in_batches(rows):
+        from itertools import batched
 
-    Everything it needs is imported inside, so executors need only the
-    Python standard library and pyarrow.  Each archive is checked whole
-    (CRC of every member) before any row is emitted, then read member by
-    member as a stream, yielding Arrow batches of at most ``batch_rows`` rows.
-    One row per member carries its header with line_number 0; an unreadable
-    archive gives a single row with ``error`` set."""
+        import pyarrow as pa
+
+        names = ["path", "modificationTime", "member", "header", "line_number", "line", "error"]
+        types = [pa.string(), pa.timestamp("us", tz="UTC"), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string()]
+        for part in batched(rows, batch_rows):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], names=names)
+
+    def opened(path):
+        from urllib.parse import quote
+
+        from pyarrow import fs
 
-    def read_archives(batches):
+        if path.startswith("file:") or "://" not in path:
+            return fs.LocalFileSystem().open_input_file("/" + path.removeprefix("file:").lstrip("/"))
+        system, name = fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+        return system.open_input_file(name)
+
+    def whole_archives(batches):
+        """Archives whose bytes are given; each is checked whole before any of its rows is."""
         import io
         import zipfile
 
-        import pyarrow as pa
+        def rows():
+            for batch in batches:
+                cols = batch.to_pydict()
+                for path, mtime, content in zip(cols["path"], cols["modificationTime"], cols["content"]):
+                    try:
+                        archive = zipfile.ZipFile(io.BytesIO(content))
+                        broken = archive.testzip()
+                        if broken is not None:
+                            raise zipfile.BadZipFile(f"bad checksum in member {broken}")
+                    except Exception as exc:
+                        yield path, mtime, None, None, None, None, f"{type(exc).__name__}: {exc}"
+                        continue
+                    for info in archive.infolist():
+                        if not info.is_dir():
+                            with archive.open(info) as lines:
+                                yield from member_rows(path, mtime, info.filename, lines)
 
-        names = ["path", "modificationTime", "member", "header", "line_number", "line", "error"]
-        types = [pa.string(), pa.timestamp("us", tz="UTC"), pa.string(), pa.string(),
-                 pa.int64(), pa.string(), pa.string()]
-        buf = {n: [] for n in names}
+        return in_batches(rows())
 
-        def add(*values):
-            for n, v in zip(names, values):
-                buf[n].append(v)
+    def directories(batches):
+        """The members of archives, found without reading them; or why there are none."""
+        import zipfile
 
-        def flush():
-            batch = pa.RecordBatch.from_arrays([pa.array(buf[n], t) for n, t in zip(names, types)], names=names)
-            for n in names:
-                buf[n].clear()
-            return batch
+        import pyarrow as pa
 
         for batch in batches:
-            cols = batch.to_pydict()
-            for path, mtime, content in zip(cols["path"], cols["modificationTime"], cols["content"]):
+            out = []
+            for row in batch.to_pylist():
                 try:
-                    archive = zipfile.ZipFile(io.BytesIO(content))
-                    broken = archive.testzip()
-                    if broken is not None:
-                        raise zipfile.BadZipFile(f"bad checksum in member {broken}")
+                    with opened(row["path"]) as file:
+                        out += [{**row, "place": i, "error": None} for i, x in enumerate(zipfile.ZipFile(file).infolist()) if not x.is_dir()]
                 except Exception as exc:
-                    add(path, mtime, None, None, None, None, f"{type(exc).__name__}: {exc}")
-                    continue
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    with archive.open(info) as fh:
-                        header, n = None, 0
-                        for raw in fh:
-                            if raw.endswith(b"\r\n"):
-                                raw = raw[:-2]
-                            elif raw.endswith(b"\n"):
-                                raw = raw[:-1]
-                            line = raw.decode("utf-8", errors="replace")
-                            if header is None:
-                                header = line[1:] if line.startswith("\ufeff") else line
-                                add(path, mtime, info.filename, header, 0, None, None)
-                                continue
-                            if line == "":
-                                continue
-                            n += 1
-                            add(path, mtime, info.filename, header, n, line, None)
-                            if len(buf["path"]) >= batch_rows:
-                                yield flush()
-                        if header is None:
-                            add(path, mtime, info.filename, "", 0, None, None)
-                    if len(buf["path"]) >= batch_rows:
-                        yield flush()
-        if buf["path"]:
-            yield flush()
-
-    return read_archives
+                    out.append({**row, "place": None, "error": f"{type(exc).__name__}: {exc}"})
+            yield pa.RecordBatch.from_pylist(out, pa.schema([*batch.schema, ("place", pa.int64()), ("error", pa.string())]))
+
+    def single_members(batches):
+        """Members by their place in archives that are opened where they lie."""
+        import zipfile
+
+        def rows():
+            for row in (r for batch in batches for r in batch.to_pylist()):
+                path, mtime, error = row["path"], row["modificationTime"], row["error"]
+                if error is None:
+                    try:
+                        with opened(path) as file:
+                            archive = zipfile.ZipFile(file)
+                            info = archive.infolist()[row["place"]]
+                            with archive.open(info) as lines:
+                                yield from member_rows(path, mtime, info.filename, lines)
+                    except Exception as exc:
+                        error = f"{type(exc).__name__}: {exc}"
+                if error is not None:
+                    yield path, mtime, None, None, None, None, error
+
+        return in_batches(rows())
+
+    return whole_archives, directories, single_members
 
 
 def archive_lines(versions: DataFrame, batch_rows: int = 8192) -> DataFrame:
@@ -198,13 +235,29 @@ def archive_lines(versions: DataFrame, batch_rows: int = 8192) -> DataFrame:
 
     Output follows ``LINES_SCHEMA``: a line_number 0 row per member holding its
     header, then one row per non-empty data line numbered from 1, and one row
-    with ``error`` for each unreadable archive.  ZIPs cannot be split, so an
-    archive is one unit of work; archives spread over the scan's tasks.  Input
-    batches reaching Python are capped in bytes by
-    ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), and
+    with ``error`` for each unreadable archive.  An archive is one unit of work;
+    archives spread over the scan's tasks.  Input batches reaching Python are capped
+    in bytes by ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), and
     output batches hold at most ``batch_rows`` lines."""
     src = versions.select("path", "modificationTime", "content")
-    return src.mapInArrow(_zip_lines_fn(batch_rows), LINES_SCHEMA)
+    return src.mapInArrow(_readers(batch_rows)[0], LINES_SCHEMA)
+
+
+def lines_in_place(versions: DataFrame, batch_rows: int = 8192) -> DataFrame:
+    """``archive_lines`` of archives that tasks open by their ``path``, one member at a time.
+
+    No archive is held in memory or sent to a task: its directory is read first, and
+    every member is then a task of its own.  Paths may be local to a folder that all
+    executors share, or on storage that ``pyarrow.fs`` opens (S3, HDFS, GCS).  A
+    damaged member is noticed only where it breaks, so lines of an archive that also has
+    an ``error`` row may be there and should be left out."""
+    _, directories, single_members = _readers(batch_rows)
+    found = versions.select("path", "modificationTime").mapInArrow(
+        directories, "path string, modificationTime timestamp, place long, error string")
+    members = found.collect()
+    spark = versions.sparkSession
+    return (spark.createDataFrame(members, found.schema).repartition(max(len(members), 1))
+            .mapInArrow(single_members, LINES_SCHEMA))
 
 
 def chosen_lines(landed: DataFrame, versions: DataFrame) -> DataFrame:

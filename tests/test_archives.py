@@ -17,6 +17,7 @@ from quayside.plans.intake import archive_intake, full_refresh, read_stage_text
 from quayside.schemas import BERTHING_RAW, CARGO_RAW
 from quayside.sources import archives as Ar
 from quayside.sources.published import read_current
+from tests.conftest import rows_of
 
 ROOT = "s3a://lake/landing/shard=000"
 T0 = dt.datetime(2024, 1, 10, 9, 0, tzinfo=dt.timezone.utc)
@@ -201,3 +202,18 @@ def test_lines_lose_exactly_one_line_ending(spark):
     lines = Ar.archive_lines(Ar.catalog(landed, with_content=True)).orderBy("line_number").collect()
     assert lines[0]["header"] == "a;b" and lines[0]["line_number"] == 0
     assert [(r["line_number"], r["line"]) for r in lines[1:]] == [(1, "x\r;1"), (2, "y;2"), (3, "z;3")]
+
+
+def test_members_read_in_place_equal_those_of_whole_archives(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "year=2022", "carga", "downloaded")
+    os.makedirs(folder)
+    whole = _zip({"a.txt": _cargo_text(3), "b b.txt": _cargo_text(20), "empty.txt": b"", "dir/": b""})
+    for name, data in {"2022Carga.zip": whole, "2021 Carga.ZIP": _zip({"c.txt": _calls_text(2021, 4, bom=True, crlf=True)}),
+                       "2020Carga.zip": whole[:60], "note.txt": b"x"}.items():  # one is cut off for the test
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    files = Ar.landing_files(spark, scratch_dir)
+    place, bytes_ = Ar.lines_in_place(files, batch_rows=4), Ar.archive_lines(files)
+    assert rows_of(place.drop("error")) == rows_of(bytes_.drop("error"))
+    assert [r["path"][-13:] for r in Ar.unreadable(place).collect()] == ["2020Carga.zip"]
+    assert place.where("line_number = 0").rdd.getNumPartitions() == 5  # one task per member, and one for the bad archive
