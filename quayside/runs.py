@@ -399,6 +399,13 @@ def warehouse_releases(spark, folder):
     return release_changes(spark, raw_calls(spark, folder), raw_cargo(spark, folder), _table(spark, folder, "releases"))
 
 
+def yearly_facts(spark, folder):
+    """Store the stage by call id and both facts by berthing year, and count the facts' rows per year."""
+    from quayside.plans.yearly_facts import yearly_facts as store
+
+    return store(spark, atracacao(spark, folder), carga(spark, folder), _table(spark, folder, "yearly"))
+
+
 def load_audit(spark, folder):
     """Rows written per table by one stage load and warehouse build, counted while writing."""
     staged, built, _ = _warehouse_tables(spark, folder)

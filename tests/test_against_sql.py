@@ -25,6 +25,7 @@ from quayside.plans import stage_load as SL
 from quayside.plans import warehouse as W
 from quayside.plans import refresh as Rf
 from quayside.plans import views as V
+from quayside.plans.yearly_facts import YEARLY_FACTS_SQL
 from quayside.sources import archives as Ar
 from quayside.sources import jdbc as Jd
 from quayside.streaming import berthing as St
@@ -103,6 +104,7 @@ CASES = {
     "stage_load": (runs.stage_load, SL.STAGE_LOAD_SQL),
     "warehouse_build": (runs.warehouse_build, W.WAREHOUSE_BUILD_SQL),
     "load_audit": (runs.load_audit, W.LOAD_AUDIT_SQL),
+    "yearly_facts": (runs.yearly_facts, YEARLY_FACTS_SQL),
     "sql_views": (runs.sql_views, V.SQL_VIEWS_SQL),
     "snapshot_sink": (runs.snapshot_sink, R.SNAPSHOT_SINK_SQL),
     "year_republish_refresh": (runs.year_republish_refresh, Rf.YEAR_REPUBLISH_REFRESH_SQL),
