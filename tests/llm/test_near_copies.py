@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,21 @@ def test_long_lists_are_compared_block_by_block(spark, monkeypatch):
     assert result(near_copies.near_copy_groups(spark, documents(spark, texts))) == groups_by_comparing_all(dict(enumerate(texts)))
 
 
+def test_a_large_group_of_changed_copies_is_searched_in_little_time():
+    rng = random.Random(9)
+    base = prose(rng, 400)
+    texts = [changed(rng, base, rng.choice((0.01, 0.02, 0.03, 0.05, 0.07))) for _ in range(700)]
+    hashes, at = text.shingles_of(pa.array(texts), 5)
+    parts = np.split(hashes.view(np.int64), at[1:-1])
+    sets = [(i, len(x), x, np.ones(len(x), np.int32)) for i, x in enumerate(parts)]
+    started = time.process_time()
+    links = near_copies.link_group(sets, 0.75)
+    assert time.process_time() - started < 8
+    overlap = lambda a, b: len(np.intersect1d(parts[a], parts[b], assume_unique=True))
+    assert all(7 * overlap(a, b) >= 3 * (len(parts[a]) + len(parts[b])) for a, b in links)
+    assert len(links) > 200 and len({frozenset(x) for x in links}) == len(links)
+
+
 def test_words_and_shingles_match_plain_python():
     rng = random.Random(5)
     texts = ODD + [prose(rng, n) for n in (1, 4, 5, 6, 50)]
