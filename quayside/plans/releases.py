@@ -9,6 +9,7 @@ a release again replaces only that one.  Earlier releases stay readable.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,27 +60,34 @@ def read_release(spark: SparkSession, root: str, name: str | None = None) -> dic
     return {t: spark.read.schema(DECLARED[t]).parquet(f"{run}/{t}") for t in RELEASE_TABLES}
 
 
-def row_changes(new: DataFrame, old: DataFrame | None) -> DataFrame:
-    """One row: how many rows ``new`` gained (``added``) and lost (``removed``) against ``old``.
+def row_changes(releases: list[DataFrame]) -> list[tuple[int, int]]:
+    """How many rows each release of a table gained and lost against the one before, the first against an empty table.
 
-    Rows are compared over all columns, NULL equal to NULL, and counted with repeats."""
-    sides = new.withColumn("_n", F.lit(1))
-    if old is not None:
-        sides = sides.unionByName(old.withColumn("_n", F.lit(-1)))
-    net = sides.groupBy(*new.columns).agg(F.sum("_n").alias("_n"))
-    return net.agg(*[F.coalesce(F.sum(F.greatest(F.col("_n") * sign, F.lit(0))), F.lit(0)).alias(name)
-                     for name, sign in (("added", 1), ("removed", -1))])
+    Rows are compared over all columns, NULL equal to NULL, and counted with repeats.
+    They are told apart by 128 bits of fingerprint, so that only these are shuffled,
+    once for each release that has the row."""
+    def marked(df: DataFrame, release: int) -> DataFrame:
+        # A fingerprint passes over NULLs, so it also takes in where they are.
+        values = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
+        return df.select(*[F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (1, 2)], F.lit(release).alias("release"))
+
+    rows = reduce(DataFrame.unionByName, [marked(df, i) for i, df in enumerate(releases)])
+    held = [F.count_if(F.col("release") == i).alias(f"n{i}") for i in range(len(releases))]
+    gained = [F.col(f"n{i}") - (F.col(f"n{i - 1}") if i else 0) for i in range(len(releases))]
+    sums = rows.groupBy("h1", "h2").agg(*held).agg(*[
+        F.coalesce(F.sum(F.greatest(n * sign, F.lit(0))), F.lit(0)) for n in gained for sign in (1, -1)]).first()
+    return list(zip(sums[::2], sums[1::2]))
 
 
 def release_changes(spark: SparkSession, calls_feed: DataFrame, cargo_feed: DataFrame, root: str) -> DataFrame:
     """Build the release of every publication, oldest first, and report what each changed.
 
     One row per release and table: published_at, table_name, rows, added, removed."""
-    report, before = [], {}
-    for published_at, name in publications(calls_feed, cargo_feed):
-        rows = build_release(spark, calls_feed, cargo_feed, root, published_at, name)
-        tables = read_release(spark, root, name)
-        changes = run_together({t: (lambda t=t: tuple(row_changes(tables[t], before.get(t)).first())) for t in RELEASE_TABLES})
-        report += [(published_at, t, rows[t], *changes[t]) for t in RELEASE_TABLES]
-        before = tables
+    moments = publications(calls_feed, cargo_feed)
+    rows, tables = [], []
+    for published_at, name in moments:
+        rows.append(build_release(spark, calls_feed, cargo_feed, root, published_at, name))
+        tables.append(read_release(spark, root, name))
+    changes = run_together({t: (lambda t=t: row_changes([r[t] for r in tables])) for t in RELEASE_TABLES}) if moments else {}
+    report = [(moment, t, rows[i][t], *changes[t][i]) for i, (moment, _) in enumerate(moments) for t in RELEASE_TABLES]
     return spark.createDataFrame(report, "published_at timestamp, table_name string, rows bigint, added bigint, removed bigint")

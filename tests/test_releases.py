@@ -36,6 +36,22 @@ def test_changes_equal_a_plain_comparison_of_the_releases(spark, scratch_dir):
     assert rows_of(Re.release_changes(spark, calls, cargo, scratch_dir)) == got
 
 
+def test_changes_count_repeats_and_tell_where_nulls_are(spark):
+    kind = "a string, b string"
+    releases = [spark.createDataFrame(rows, kind) for rows in (
+        [("x", None), ("x", None)], [(None, "x"), ("x", None), ("x", None), ("x", None)], [], [("", None), (None, None)])]
+    assert Re.row_changes(releases) == [(2, 0), (2, 0), (0, 4), (2, 0)]
+
+
+def test_rows_are_compared_without_shuffling_their_text(spark, monkeypatch):
+    plans, kind = [], type(spark.range(1))
+    first = kind.first
+    monkeypatch.setattr(kind, "first", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or first(df))
+    Re.row_changes([spark.createDataFrame([("long text",)], "a string")] * 2)
+    shuffles = [line for plan in plans for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffles and all("h1" in line and "h2" in line for line in shuffles)
+
+
 def test_a_failed_build_leaves_the_current_release(spark, scratch_dir, monkeypatch):
     calls, cargo = _feeds(spark)
     (first, first_name), (second, second_name) = Re.publications(calls, cargo)
