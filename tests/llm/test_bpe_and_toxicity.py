@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from quayside.llm import bpe, toxicity
@@ -23,6 +24,21 @@ def test_ids_match_the_tokenizers_library_and_decode_to_the_text(spark):
     assert bpe.encode(documents(spark, []), FILE).count() == 0
 
 
+def test_words_are_encoded_once_and_common_ones_stay_known():
+    rng = random.Random(8)
+    automaton, library = bpe.Automaton.load(FILE), Tokenizer.from_file(FILE)
+    encoder, encode, met = bpe.Encoder(automaton), automaton.encode_words, []
+    automaton.encode_words = lambda words: encode(met.append(w) or w for w in words)
+    encoder.known.most = 100
+    for _ in range(30):
+        texts = [f"common words {prose(rng, 10)} stay, known\n" for _ in range(5)]
+        encoder.known.learn(texts)
+        for text in texts:
+            assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 2 * encoder.known.most
+    assert [met.count(w) for w in (b" words", b" stay", b" known")] == [1, 1, 1]
+
+
 def test_ids_that_spell_no_utf8_decode_to_replacement_characters(spark):
     known = Tokenizer.from_file(FILE)
     half = known.encode("漢", add_special_tokens=False).ids[:1]
