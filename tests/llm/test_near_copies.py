@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,24 @@ def test_a_large_group_of_changed_copies_is_searched_in_little_time():
     assert len(links) > 200 and len({frozenset(x) for x in links}) == len(links)
 
 
+def test_shared_shingles_are_counted_in_little_more_memory_than_they_take():
+    rng = np.random.default_rng(4)
+    n, per_set = 4_000, 250
+    hashes = rng.integers(0, 256, (n * per_set, near_copies.KEPT), np.uint8)
+    hashes[-3 * per_set: -2 * per_set] = hashes[:per_set]  # one set has all shingles of the first
+    hashes[-1] = hashes[per_set]  # the last set has one of the second
+    sizes = np.full(n, per_set, np.int32)
+    columns = {"sets": np.arange(1, n + 1, dtype=np.uint64), "sizes": sizes, "known": np.zeros(n, np.int32),
+               "singles": sizes, "hashes": hashes, "common": hashes[2 * per_set: 2 * per_set + 2]}
+    rows = pa.table({name: pa.array([x.tobytes()], pa.binary()) for name, x in columns.items()})
+    tracemalloc.start()
+    sets, _, shared = near_copies.count_shared(rows)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(sets.tolist(), shared.tolist())) == {1: per_set, 2: 1, 3: 2, n - 2: per_set, n: 1}
+    assert most < 4 * hashes.nbytes
+
+
 def test_words_and_shingles_match_plain_python():
     rng = random.Random(5)
     texts = ODD + [prose(rng, n) for n in (1, 4, 5, 6, 50)]
